@@ -13,8 +13,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxitrace.operators import fleet, points, trips
-from taxitrace.sources import read_named
+from taxitrace import schemas
+from taxitrace.operators import diagnostics, enrich, fleet, points, polyline, trips, wire
+from taxitrace.plans import batch_jobs
+from taxitrace.sources import new_run_dir, read_named, read_table, sub, table_path
 
 
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,9 +33,9 @@ def complete_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The point log as a keyed table, latest write per (trip, timestamp), written compacted."""
-    from taxitrace.plans import batch_jobs
-
-    return batch_jobs.compact_point_table(spark, _points(spark, base_dir))
+    out = sub(new_run_dir(spark, "upsert_latest"), "points")
+    report = batch_jobs.compact_points(spark, _points(spark, base_dir), out)
+    return batch_jobs.point_table(spark, out).read_version(report.version)
 
 
 def trip_legs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,9 +107,196 @@ def point_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return points.point_quality_report(_points(spark, base_dir))
 
 
-# Cut-off used by the incremental and as-of analyses over the sample tables.
+def timestamp_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    return diagnostics.timestamp_ties(_points(spark, base_dir))
+
+
+def mixed_taxi_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return diagnostics.mixed_taxi_trips(_points(spark, base_dir))
+
+
+def out_of_order_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return diagnostics.out_of_order_points(_points(spark, base_dir))
+
+
+# ---------------------------------------------------------------- wire lines
+
+
+def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_named(spark, base_dir, "gps_messages")
+
+
+def parse_positional(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.parse_messages(_messages(spark, base_dir), "positional")
+
+
+def parse_sanitized(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.parse_messages(_messages(spark, base_dir), "sanitized")
+
+
+def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected lines per dialect, written to a quarantine table and read back."""
+    out = sub(new_run_dir(spark, "ingest_rejects"), "rejects")
+    batch_jobs.quarantine_rejects(spark, table_path(base_dir, "gps_messages"), out)
+    return spark.read.parquet(out)
+
+
+def message_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.message_dedup(_messages(spark, base_dir))
+
+
+def parse_dialect_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.parse_dialect_diff(_messages(spark, base_dir))
+
+
+def encode_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wire.encode_points(_points(spark, base_dir))
+
+
+# ---------------------------------------------------------------- whole-trip records
+
+
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_named(spark, base_dir, "trip_records")
+
+
+def polyline_first_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    return polyline.polyline_first_point(_records(spark, base_dir))
+
+
+def polyline_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return polyline.polyline_points(_records(spark, base_dir))
+
+
+def polyline_trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return polyline.polyline_trip_distance(_records(spark, base_dir))
+
+
+def polyline_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return polyline.polyline_taxi_avg_distance(_records(spark, base_dir))
+
+
+# ---------------------------------------------------------------- enrichment
+
+
+def _lookup(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return read_named(spark, base_dir, name)
+
+
+def enrich_call_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.attach_description(
+        _points(spark, base_dir), _lookup(spark, base_dir, "call_type"), "call_id", "call_description"
+    )
+
+
+def enrich_day_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.attach_description(
+        _points(spark, base_dir), _lookup(spark, base_dir, "day_type"), "day_id", "day_description"
+    )
+
+
+def enrich_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.enrich_points(
+        _points(spark, base_dir), _lookup(spark, base_dir, "call_type"), _lookup(spark, base_dir, "day_type")
+    )
+
+
+def enrich_points_legacy_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.enrich_points(
+        _points(spark, base_dir),
+        _lookup(spark, base_dir, "call_type"),
+        _lookup(spark, base_dir, "day_type"),
+        legacy_layout=True,
+    )
+
+
+# Moment used by the as-of and incremental analyses over the sample tables.
 DEFAULT_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
-def _lit_ts(moment: datetime):
-    return F.lit(moment)
+def lookup_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.lookup_as_of(read_named(spark, base_dir, "lookup_changes"), DEFAULT_CUTOFF)
+
+
+def enrich_points_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill of the enriched point table with the descriptions in force at each write."""
+    out = sub(new_run_dir(spark, "enrich_points_as_of"), "enriched_points")
+    batch_jobs.backfill_enriched_points(
+        spark, table_path(base_dir, "gps_points"), table_path(base_dir, "lookup_changes"), out
+    )
+    return read_table(spark, out, schemas.POINT_LOG)
+
+
+def unknown_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.unknown_codes(
+        _points(spark, base_dir), _lookup(spark, base_dir, "call_type"), _lookup(spark, base_dir, "day_type")
+    )
+
+
+# ---------------------------------------------------------------- batch jobs
+
+
+def job_trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip table written from the keyed point table, read back."""
+    trips_path = sub(new_run_dir(spark, "job_trip_distance"), "trips")
+    batch_jobs.run_trip_distance(spark, table_path(base_dir, "gps_points"), trips_path)
+    return batch_jobs.trip_table(spark, trips_path).read()
+
+
+def job_trip_distance_last_wins(spark: SparkSession, base_dir: str) -> DataFrame:
+    trips_path = sub(new_run_dir(spark, "job_trip_distance_last_wins"), "trips")
+    batch_jobs.run_trip_distance(spark, table_path(base_dir, "gps_points"), trips_path, semantics="last")
+    return batch_jobs.trip_table(spark, trips_path).read()
+
+
+def job_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "job_taxi_avg_distance")
+    taxis_path = sub(run, "taxis")
+    batch_jobs.run_taxi_avg_distance(
+        spark, table_path(base_dir, "gps_points"), taxis_path, trips_path=sub(run, "trips")
+    )
+    return batch_jobs.taxi_table(spark, taxis_path).read()
+
+
+def job_taxi_avg_distance_last_wins(spark: SparkSession, base_dir: str) -> DataFrame:
+    taxis_path = sub(new_run_dir(spark, "job_taxi_avg_distance_last_wins"), "taxis")
+    batch_jobs.run_taxi_avg_distance(spark, table_path(base_dir, "gps_points"), taxis_path, semantics="last")
+    return batch_jobs.taxi_table(spark, taxis_path).read()
+
+
+def result_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows the trip and taxi jobs produce: trips, and taxis with a null taxi as one group."""
+    per_taxi = fleet.taxi_trip_count(trips.keyed_trip_distance(_points(spark, base_dir)))
+    return per_taxi.agg(
+        F.coalesce(F.sum("trip_count"), F.lit(0)).cast("long").alias("trips"),
+        F.count(F.lit(1)).alias("taxis"),
+    )
+
+
+def _merged_trip_table(spark: SparkSession, base_dir: str, label: str) -> str:
+    trips_path = sub(new_run_dir(spark, label), "trips")
+    batch_jobs.import_trips(spark, read_named(spark, base_dir, "stored_trips"), trips_path, version=0)
+    batch_jobs.merge_trip_distances(spark, table_path(base_dir, "gps_points"), trips_path, version=1)
+    return trips_path
+
+
+def merge_trip_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fresh trip lengths upserted into the stored trip table."""
+    return batch_jobs.trip_table(spark, _merged_trip_table(spark, base_dir, "merge_trip_distances")).read()
+
+
+def trip_distance_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Only trips written to after the cut-off are recomputed and merged."""
+    trips_path = sub(new_run_dir(spark, "trip_distance_incremental"), "trips")
+    batch_jobs.import_trips(spark, read_named(spark, base_dir, "stored_trips"), trips_path, version=0)
+    batch_jobs.trip_distance_incremental(
+        spark, table_path(base_dir, "gps_points"), trips_path, DEFAULT_CUTOFF, version=1
+    )
+    return batch_jobs.trip_table(spark, trips_path).read()
+
+
+def taxi_avg_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    trips_path = _merged_trip_table(spark, base_dir, "taxi_avg_after_merge")
+    taxis_path = trips_path.rsplit("/", 1)[0] + "/taxis"
+    batch_jobs.taxi_stats_from_trip_table(spark, trips_path, taxis_path, version=1)
+    return batch_jobs.taxi_table(spark, taxis_path, schemas.TAXI_COUNT_AVG).read()

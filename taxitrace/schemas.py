@@ -73,6 +73,14 @@ TAXI_AVG = T.StructType(
     ]
 )
 
+TAXI_COUNT_AVG = T.StructType(
+    [
+        T.StructField("taxi_id", T.StringType()),
+        T.StructField("trip_count", T.LongType()),
+        T.StructField("avg_distance", T.DoubleType()),
+    ]
+)
+
 LOOKUP = T.StructType(
     [
         T.StructField("id", T.StringType()),

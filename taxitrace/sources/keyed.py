@@ -73,6 +73,13 @@ class KeyedTable:
         )
         return int(obs.get["rows"] or 0)
 
+    def read_version(self, version: int) -> DataFrame:
+        """Rows written as one version (deletions excluded), without reducing the log."""
+        path = f"{self.path.rstrip('/')}/{VERSION}={version}"
+        stored = T.StructType([f for f in self._stored.fields if f.name != VERSION])
+        rows = self.spark.read.schema(stored).parquet(path)
+        return rows.where(~F.col(DELETED)).select(*self.schema.fieldNames())
+
     def log(self) -> DataFrame | None:
         """Every stored row of every version, or None before the first write."""
         try:
