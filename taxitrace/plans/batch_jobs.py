@@ -179,3 +179,41 @@ def backfill_enriched_points(
     obs = Observation("enriched")
     enriched.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(out_path)
     return JobReport({"enriched": out_path}, {"enriched": int(obs.get["rows"] or 0)})
+
+
+def run_end_to_end(
+    spark: SparkSession,
+    messages_path: str,
+    points_path: str,
+    trips_path: str,
+    taxis_path: str,
+    *,
+    version: int | None = None,
+) -> JobReport:
+    """Raw wire messages to trip count and mean trip length per taxi, in one run.
+
+    Lines are parsed positionally (failures dropped) and keyed by
+    ``(trip_id, timestamp_trip_id)``, the latest message by arrival winning;
+    that point table is written, then trips are measured over its complete
+    points -- credited to the taxi of the earliest-arrived one -- and written,
+    and the taxi table is built from the trips just written.
+    """
+    from taxitrace.streaming.ingest import ARRIVAL, stream_point_table
+
+    version = new_version() if version is None else version
+    msgs = read_table(spark, messages_path, schemas.MESSAGES)
+    parsed = wire.parse_messages(msgs, "positional", "drop", keep=ARRIVAL)
+    keyed = points.latest_by_key(parsed, points.POINT_KEY, ARRIVAL, schemas.STREAM_POINTS.fieldNames())
+    ptable = stream_point_table(spark, points_path)
+    report = JobReport(version=version)
+    report.rows["points"] = ptable.write(keyed, version)
+    stored = ptable.read_version(version).where(points.is_complete())
+    arrival = stored.withColumn("seq", F.struct(*ARRIVAL))
+    trip_rows = trips.measure_trips(arrival, ties="unique").select("trip_id", "taxi_id", "distance")
+    ttable = trip_table(spark, trips_path)
+    report.rows["trips"] = ttable.write(trip_rows, version)
+    taxis = fleet.taxi_count_avg(ttable.read_version(version))
+    report.rows["taxis"] = taxi_table(spark, taxis_path, schemas.TAXI_COUNT_AVG).write(taxis, version)
+    report.tables.update(points=points_path, trips=trips_path, taxis=taxis_path)
+    log.info("end-to-end run: %s", report.rows)
+    return report

@@ -17,6 +17,9 @@ from taxitrace import schemas
 from taxitrace.operators import diagnostics, enrich, fleet, points, polyline, trips, wire
 from taxitrace.plans import batch_jobs
 from taxitrace.sources import new_run_dir, read_named, read_table, sub, table_path
+from taxitrace.streaming import ingest as stream_ingest_jobs
+from taxitrace.streaming import trips as stream_trip_jobs
+from taxitrace.streaming.sources import message_stream, point_stream
 
 
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,3 +303,130 @@ def taxi_avg_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     taxis_path = trips_path.rsplit("/", 1)[0] + "/taxis"
     batch_jobs.taxi_stats_from_trip_table(spark, trips_path, taxis_path, version=1)
     return batch_jobs.taxi_table(spark, taxis_path, schemas.TAXI_COUNT_AVG).read()
+
+
+def end_to_end_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wire messages to per-taxi trip count and mean length, writing all three tables."""
+    run = new_run_dir(spark, "end_to_end_taxi_avg_distance")
+    batch_jobs.run_end_to_end(
+        spark,
+        table_path(base_dir, "gps_messages"),
+        sub(run, "points"),
+        sub(run, "trips"),
+        sub(run, "taxis"),
+    )
+    return batch_jobs.taxi_table(spark, sub(run, "taxis"), schemas.TAXI_COUNT_AVG).read()
+
+
+# ---------------------------------------------------------------- streaming jobs
+#
+# Each runs the streaming query over the table file as a file stream with an
+# available-now trigger (drain, then stop) and returns the table it keeps.
+
+
+def _file_options(name: str) -> dict[str, str]:
+    return {"pathGlobFilter": f"{name}.parquet"}
+
+
+def _run_ingest(spark: SparkSession, base_dir: str, label: str, **kw) -> str:
+    run = new_run_dir(spark, label)
+    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    query = stream_ingest_jobs.start_ingest(
+        msgs, sub(run, "points"), sub(run, "_checkpoint"), trigger={"availableNow": True}, **kw
+    )
+    query.awaitTermination()
+    return run
+
+
+def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _run_ingest(spark, base_dir, "stream_ingest")
+    return stream_ingest_jobs.stream_point_table(spark, sub(run, "points")).read()
+
+
+def stream_ingest_sanitized(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _run_ingest(spark, base_dir, "stream_ingest_sanitized", dialect="sanitized")
+    return stream_ingest_jobs.stream_point_table(spark, sub(run, "points")).read()
+
+
+def _lookups(base_dir: str) -> stream_ingest_jobs.Lookups:
+    return stream_ingest_jobs.Lookups(
+        call_type=table_path(base_dir, "call_type"), day_type=table_path(base_dir, "day_type")
+    )
+
+
+def stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw and enriched point tables from one stream; returns the enriched table."""
+    label = "stream_enrich"
+    run = new_run_dir(spark, label)
+    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    query = stream_ingest_jobs.start_ingest(
+        msgs,
+        sub(run, "points"),
+        sub(run, "_checkpoint"),
+        enriched_path=sub(run, "enriched"),
+        lookups=_lookups(base_dir),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return stream_ingest_jobs.stream_point_table(spark, sub(run, "enriched")).read()
+
+
+def stream_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One pass to console preview, raw table and enriched table; reports rows per table."""
+    run = new_run_dir(spark, "stream_fanout")
+    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    query = stream_ingest_jobs.start_ingest(
+        msgs,
+        sub(run, "points"),
+        sub(run, "_checkpoint"),
+        enriched_path=sub(run, "enriched"),
+        lookups=_lookups(base_dir),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    raw = stream_ingest_jobs.stream_point_table(spark, sub(run, "points")).read()
+    enriched = stream_ingest_jobs.stream_point_table(spark, sub(run, "enriched")).read()
+    return raw.select(F.lit("raw").alias("table_name"), "*").unionByName(
+        enriched.select(F.lit("enriched").alias("table_name"), "*")
+    )
+
+
+def stream_lookup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrichment against the lookup states in force when each message arrived."""
+    run = new_run_dir(spark, "stream_lookup_refresh")
+    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    query = stream_ingest_jobs.start_ingest(
+        msgs,
+        sub(run, "points"),
+        sub(run, "_checkpoint"),
+        enriched_path=sub(run, "enriched"),
+        lookups=stream_ingest_jobs.Lookups(changes=table_path(base_dir, "lookup_changes")),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return stream_ingest_jobs.stream_point_table(spark, sub(run, "enriched")).read()
+
+
+def _run_trip_maintenance(spark: SparkSession, base_dir: str, label: str, with_taxis: bool) -> str:
+    run = new_run_dir(spark, label)
+    pts = point_stream(spark, base_dir, options=_file_options("gps_points"))
+    query = stream_trip_jobs.start_trip_maintenance(
+        pts,
+        sub(run, "points"),
+        sub(run, "trips"),
+        sub(run, "_checkpoint"),
+        taxis_path=sub(run, "taxis") if with_taxis else None,
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return run
+
+
+def stream_trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _run_trip_maintenance(spark, base_dir, "stream_trip_distance", with_taxis=False)
+    return batch_jobs.trip_table(spark, sub(run, "trips")).read()
+
+
+def stream_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _run_trip_maintenance(spark, base_dir, "stream_taxi_avg_distance", with_taxis=True)
+    return batch_jobs.taxi_table(spark, sub(run, "taxis")).read()

@@ -40,6 +40,18 @@ POINT_LOG = T.StructType(
 )
 POINT_LOG_COLUMNS = [f.name for f in POINT_LOG.fields]
 
+# Point table kept by the ingest jobs: the eight point columns plus the
+# arrival position of the message that wrote the row.
+ARRIVAL_COLUMNS = ["kafka_ts", "kafka_partition", "kafka_offset"]
+STREAM_POINTS = T.StructType(
+    POINT_FIELDS
+    + [
+        T.StructField("kafka_ts", T.TimestampType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+    ]
+)
+
 # Whole-trip export: every field is text.
 TRIP_RECORDS = T.StructType(
     [

@@ -16,6 +16,7 @@ writes that reduced view to a fresh table when the log grows long.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -62,7 +63,7 @@ class KeyedTable:
                 ]
             ).withColumn(DELETED, F.lit(True))
             data = data.unionByName(tomb)
-        obs = Observation(f"write_{VERSION}_{version}")
+        obs = Observation(f"keyed_write_{uuid.uuid4().hex}")
         (
             data.withColumn(VERSION, F.lit(version).cast("long"))
             .observe(obs, F.count_if(~F.col(DELETED)).alias("rows"))
@@ -89,11 +90,17 @@ class KeyedTable:
                 return None
             raise
 
-    def read(self) -> DataFrame:
-        """The current table: per key the last row by the order columns, deletions applied."""
+    def read(self, before_version: int | None = None) -> DataFrame:
+        """The current table: per key the last row by the order columns, deletions applied.
+
+        ``before_version`` reads the table as it stood before that version was
+        written, which keeps a replayed write deterministic.
+        """
         log = self.log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
+        if before_version is not None:
+            log = log.where(F.col(VERSION) < F.lit(before_version))
         rest = [c for c in self._stored.fieldNames() if c not in self.keys and c not in self.order_by]
         latest = log.groupBy(*self.keys).agg(F.max(F.struct(*self.order_by, *rest)).alias("_row"))
         return latest.where(~F.col(f"_row.{DELETED}")).select(
