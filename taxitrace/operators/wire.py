@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxitrace.functions.text import parse_decimal, parse_long
+from taxitrace.functions.text import decimal_from_trimmed, long_from_trimmed, strip_control_edges
 from taxitrace.schemas import POINT_COLUMNS
 
 DIALECTS = ("positional", "sanitized")
@@ -36,48 +36,68 @@ ON_ERROR = ("drop", "fail")
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset"]
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+def classify(messages: DataFrame, dialect: str = "positional", prefix: str = "") -> DataFrame:
+    """Add the eight point columns and a reject ``reason`` (null when the line parses).
 
-
-def parse_line(value: Column, dialect: str = "positional") -> tuple[Column, Column]:
-    """``(point struct, reject reason)`` for a wire-line column.
-
-    The reason is null when the line is a point: ``too_few_tokens`` /
-    ``wrong_token_count``, else ``bad_timestamp``, else ``bad_coordinate``.
+    The reason is ``too_few_tokens`` / ``wrong_token_count``, else
+    ``bad_timestamp``, else ``bad_coordinate``.  The work is staged in three
+    projections -- tokens, trimmed tokens, typed values -- each referenced
+    several times by the next, so the optimizer keeps them apart and every
+    line is split and every token trimmed exactly once.
     """
     if dialect not in DIALECTS:
         raise ValueError(f"dialect must be one of {DIALECTS}, got {dialect!r}")
-    line = F.coalesce(value, F.lit(""))
+    p = prefix
+    line = F.coalesce(F.col("value"), F.lit(""))
+    if dialect == "sanitized":
+        line = F.translate(line, '"[]', "")
+    tokens = messages.withColumn(f"{p}_tok", F.split(F.rtrim(line, F.lit(",")), ",", -1))
+    t = F.col(f"{p}_tok")
     if dialect == "positional":
-        tokens = _tokens(line)
-        n = F.size(tokens)
-        lon = parse_decimal(F.translate(F.get(tokens, 8), '"[]', " "))
-        lat = parse_decimal(F.translate(F.get(tokens, 9), '"[]', " "))
-        shape_reason, bad_shape = "too_few_tokens", n < 10
+        lon_raw = F.translate(F.get(t, 8), '"[]', " ")
+        lat_raw = F.translate(F.get(t, 9), '"[]', " ")
+        shape_reason, bad_shape = "too_few_tokens", F.size(t) < 10
     else:
-        tokens = _tokens(F.translate(line, '"[]', ""))
-        n = F.size(tokens)
-        lon = parse_decimal(F.get(tokens, 8))
-        lat = parse_decimal(F.get(tokens, 9))
-        shape_reason, bad_shape = "wrong_token_count", n != 10
-    ts = parse_long(F.get(tokens, 5))
-    point = F.struct(
-        F.get(tokens, 0).alias("trip_id"),
-        F.get(tokens, 1).alias("call_id"),
-        F.get(tokens, 4).alias("taxi_id"),
-        ts.alias("timestamp_trip_id"),
-        F.get(tokens, 6).alias("day_id"),
-        F.get(tokens, 7).alias("missing_data"),
-        lon.alias("lon"),
-        lat.alias("lat"),
+        lon_raw, lat_raw = F.get(t, 8), F.get(t, 9)
+        shape_reason, bad_shape = "wrong_token_count", F.size(t) != 10
+    fields = tokens.withColumns(
+        {
+            f"{p}trip_id": F.get(t, 0),
+            f"{p}call_id": F.get(t, 1),
+            f"{p}taxi_id": F.get(t, 4),
+            f"{p}_ts_s": strip_control_edges(F.get(t, 5)),
+            f"{p}day_id": F.get(t, 6),
+            f"{p}missing_data": F.get(t, 7),
+            f"{p}_lon_s": strip_control_edges(lon_raw),
+            f"{p}_lat_s": strip_control_edges(lat_raw),
+            f"{p}_bad_shape": bad_shape,
+        }
+    ).drop(f"{p}_tok")
+    typed = fields.withColumns(
+        {
+            f"{p}timestamp_trip_id": long_from_trimmed(F.col(f"{p}_ts_s")),
+            f"{p}lon": decimal_from_trimmed(F.col(f"{p}_lon_s")),
+            f"{p}lat": decimal_from_trimmed(F.col(f"{p}_lat_s")),
+        }
     )
     reason = (
-        F.when(bad_shape, F.lit(shape_reason))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(lon.isNull() | lat.isNull(), F.lit("bad_coordinate"))
+        F.when(F.col(f"{p}_bad_shape"), F.lit(shape_reason))
+        .when(F.col(f"{p}timestamp_trip_id").isNull(), F.lit("bad_timestamp"))
+        .when(F.col(f"{p}lon").isNull() | F.col(f"{p}lat").isNull(), F.lit("bad_coordinate"))
     )
-    return point, reason
+    out = typed.withColumn(f"{p}reason", reason)
+    return out.drop(f"{p}_ts_s", f"{p}_lon_s", f"{p}_lat_s", f"{p}_bad_shape")
+
+
+def keep_rows(df: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Written as a generator rather than ``where``: a plain filter would be
+    pushed below the staged parse projections with every parse expression
+    inlined into it, evaluating the whole parse a second time per line.
+    """
+    row = F.struct(*[F.col(c).alias(c) for c in columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: condition)))
 
 
 def parse_messages(
@@ -94,20 +114,17 @@ def parse_messages(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
-    point, reason = parse_line(F.col("value"), dialect)
-    staged = messages.select(point.alias("_p"), reason.alias("_reason"), "value", *keep)
+    staged = classify(messages.select("value", *keep), dialect)
+    reason = F.col("reason")
     if on_error == "drop":
-        kept = staged.where(F.col("_reason").isNull())
+        ok = reason.isNull()
     else:
-        silent = F.col("_reason") == F.lit("wrong_token_count")
-        kept = staged.where(
-            F.when(F.col("_reason").isNull(), F.lit(True))
-            .when(silent, F.lit(False))
-            .otherwise(
-                F.raise_error(F.concat(F.lit("malformed wire line ("), F.col("_reason"), F.lit("): "), F.col("value")))
-            )
+        ok = (
+            F.when(reason.isNull(), F.lit(True))
+            .when(reason == F.lit("wrong_token_count"), F.lit(False))
+            .otherwise(F.raise_error(F.concat(F.lit("malformed wire line ("), reason, F.lit("): "), F.col("value"))))
         )
-    return kept.select(*[F.col(f"_p.{c}").alias(c) for c in POINT_COLUMNS], *keep)
+    return keep_rows(staged, ok, [*POINT_COLUMNS, *keep])
 
 
 def ingest_rejects(messages: DataFrame) -> DataFrame:
@@ -115,17 +132,20 @@ def ingest_rejects(messages: DataFrame) -> DataFrame:
 
     Both dialects are evaluated in one pass over the messages.
     """
-    _, pos_reason = parse_line(F.col("value"), "positional")
-    _, san_reason = parse_line(F.col("value"), "sanitized")
-    tagged = messages.select(
+    both = classify(
+        classify(messages.select("kafka_partition", "kafka_offset", "value"), "positional", "p_"),
+        "sanitized",
+        "s_",
+    )
+    tagged = both.select(
         "kafka_partition",
         "kafka_offset",
         "value",
         F.explode(
             F.filter(
                 F.array(
-                    F.struct(F.lit("positional").alias("dialect"), pos_reason.alias("reason")),
-                    F.struct(F.lit("sanitized").alias("dialect"), san_reason.alias("reason")),
+                    F.struct(F.lit("positional").alias("dialect"), F.col("p_reason").alias("reason")),
+                    F.struct(F.lit("sanitized").alias("dialect"), F.col("s_reason").alias("reason")),
                 ),
                 lambda r: r["reason"].isNotNull(),
             )
@@ -136,33 +156,32 @@ def ingest_rejects(messages: DataFrame) -> DataFrame:
 
 def parse_dialect_diff(messages: DataFrame) -> DataFrame:
     """Lines on which the two dialects disagree: one parses and the other not, or values differ."""
-    pos, pos_reason = parse_line(F.col("value"), "positional")
-    san, san_reason = parse_line(F.col("value"), "sanitized")
-    staged = messages.select(
-        "kafka_partition",
-        "kafka_offset",
-        "value",
-        pos.alias("_pos"),
-        san.alias("_san"),
-        pos_reason.isNull().alias("positional_ok"),
-        san_reason.isNull().alias("sanitized_ok"),
+    both = classify(
+        classify(messages.select("kafka_partition", "kafka_offset", "value"), "positional", "p_"),
+        "sanitized",
+        "s_",
     )
     differing = F.filter(
-        F.array(
-            *[
-                F.when(~F.col(f"_pos.{c}").eqNullSafe(F.col(f"_san.{c}")), F.lit(c))
-                for c in POINT_COLUMNS
-            ]
-        ),
+        F.array(*[F.when(~F.col(f"p_{c}").eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in POINT_COLUMNS]),
         lambda c: c.isNotNull(),
     )
-    both = F.col("positional_ok") & F.col("sanitized_ok")
+    staged = both.select(
+        "kafka_partition",
+        "kafka_offset",
+        "value",
+        F.col("p_reason").isNull().alias("positional_ok"),
+        F.col("s_reason").isNull().alias("sanitized_ok"),
+        differing.alias("_diff"),
+    )
+    pos_ok, san_ok = F.col("positional_ok"), F.col("sanitized_ok")
     diffs = staged.withColumn(
-        "diff_columns", F.when(both, differing).otherwise(F.array().cast("array<string>"))
+        "diff_columns", F.when(pos_ok & san_ok, F.col("_diff")).otherwise(F.array().cast("array<string>"))
+    )
+    return keep_rows(
+        diffs,
+        (pos_ok != san_ok) | (pos_ok & san_ok & (F.size("diff_columns") > 0)),
+        ["kafka_partition", "kafka_offset", "value", "positional_ok", "sanitized_ok", "diff_columns"],
     )
-    return diffs.where(
-        (F.col("positional_ok") != F.col("sanitized_ok")) | (both & (F.size("diff_columns") > 0))
-    ).select("kafka_partition", "kafka_offset", "value", "positional_ok", "sanitized_ok", "diff_columns")
 
 
 def message_dedup(messages: DataFrame) -> DataFrame:
