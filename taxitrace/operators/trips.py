@@ -116,7 +116,11 @@ def _slice_window() -> Window:
 def _measure(track: DataFrame, carry: Sequence[str], **leg_opts) -> DataFrame:
     w = _slice_window()
     here = F.struct("lon", "lat")
-    legs = track.withColumn("_km", leg_km(F.lag(here).over(w), here, **leg_opts))
+    # The previous point is one window column; the leg formula then reads it
+    # as a plain column instead of re-evaluating the window per reference.
+    legs = track.withColumn("_prev", F.lag(here).over(w)).withColumn(
+        "_km", leg_km(F.col("_prev"), here, **leg_opts)
+    )
     point = F.struct(TS, "seq", "lon", "lat")
     slices = legs.groupBy("trip_id", "_slice").agg(
         F.sum("_km").alias("_km"),
@@ -125,7 +129,9 @@ def _measure(track: DataFrame, carry: Sequence[str], **leg_opts) -> DataFrame:
         F.min("_first").alias("_first"),
     )
     w2 = Window.partitionBy("trip_id").orderBy("_slice")
-    stitched = slices.withColumn("_bridge", leg_km(F.lag("_tail").over(w2), F.col("_head"), **leg_opts))
+    stitched = slices.withColumn("_before", F.lag("_tail").over(w2)).withColumn(
+        "_bridge", leg_km(F.col("_before"), F.col("_head"), **leg_opts)
+    )
     trips = stitched.groupBy("trip_id").agg(
         (F.coalesce(F.sum("_km"), F.lit(0.0)) + F.coalesce(F.sum("_bridge"), F.lit(0.0))).alias("distance"),
         F.min("_first").alias("_first"),
