@@ -61,7 +61,7 @@ def trip_distance_swapped_axes(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.trip_distance(_points(spark, base_dir), swap_axes=True)
 
 
-def trip_distance_reference_compat(spark: SparkSession, base_dir: str) -> DataFrame:
+def trip_distance_legacy_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.trip_distance(_points(spark, base_dir), ties="last", swap_axes=True, fold_obtuse=True)
 
 
