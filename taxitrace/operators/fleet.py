@@ -40,6 +40,26 @@ def taxi_avg_distance(trips: DataFrame) -> DataFrame:
     return trips.groupBy("taxi_id").agg(F.avg("distance").alias("avg_distance"))
 
 
+def taxi_daily_distance(summary: DataFrame) -> DataFrame:
+    """Per taxi and UTC day of trip start: trips, total km and mean km.
+
+    Takes ``trips.trip_summary`` output.  The day is counted from the epoch
+    seconds of the first fix, so it does not depend on the session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("first_ts") / F.lit(86400)).cast("int"))
+    return (
+        summary.groupBy("taxi_id", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("distance").alias("total_distance"))
+        .select(
+            "taxi_id",
+            "day",
+            "trip_count",
+            "total_distance",
+            (F.col("total_distance") / F.col("trip_count")).alias("avg_distance"),
+        )
+    )
+
+
 def taxi_count_avg(trips: DataFrame) -> DataFrame:
     """Trip count and mean trip length per taxi."""
     return trips.groupBy("taxi_id").agg(

@@ -113,7 +113,7 @@ def _slice_window() -> Window:
     return Window.partitionBy("trip_id", "_slice").orderBy(TS, "seq")
 
 
-def _measure(track: DataFrame, carry: Sequence[str], **leg_opts) -> DataFrame:
+def _measure(track: DataFrame, carry: Sequence[str], extent: bool = False, **leg_opts) -> DataFrame:
     w = _slice_window()
     here = F.struct("lon", "lat")
     # The previous point is one window column; the leg formula then reads it
@@ -127,6 +127,7 @@ def _measure(track: DataFrame, carry: Sequence[str], **leg_opts) -> DataFrame:
         F.min(point).alias("_head"),
         F.max(point).alias("_tail"),
         F.min("_first").alias("_first"),
+        F.sum("_copies").alias("_n"),
     )
     w2 = Window.partitionBy("trip_id").orderBy("_slice")
     stitched = slices.withColumn("_before", F.lag("_tail").over(w2)).withColumn(
@@ -135,11 +136,16 @@ def _measure(track: DataFrame, carry: Sequence[str], **leg_opts) -> DataFrame:
     trips = stitched.groupBy("trip_id").agg(
         (F.coalesce(F.sum("_km"), F.lit(0.0)) + F.coalesce(F.sum("_bridge"), F.lit(0.0))).alias("distance"),
         F.min("_first").alias("_first"),
+        F.sum("_n").alias("n_points"),
+        F.min(F.col(f"_head.{TS}")).alias("first_ts"),
+        F.max(F.col(f"_tail.{TS}")).alias("last_ts"),
     )
+    extent_cols = ["n_points", "first_ts", "last_ts"] if extent else []
     return trips.select(
         "trip_id",
         *[F.col(f"_first.{c}").alias(c) for c in carry],
         "distance",
+        *extent_cols,
     )
 
 
@@ -152,6 +158,7 @@ def measure_trips(
     swap_axes: bool = False,
     radius_km: float = EARTH_RADIUS_KM,
     slice_seconds: int = SLICE_SECONDS,
+    extent: bool = False,
 ) -> DataFrame:
     """Length of each trip over already-filtered trajectory points.
 
@@ -161,11 +168,12 @@ def measure_trips(
     per timestamp, ``"unique"`` promises one row per timestamp already.  The
     carried attributes (the taxi by default) come from the trip's point with
     the smallest seq, chosen before any tie is dropped.  A one-point trip is
-    0.0 km.
+    0.0 km.  ``extent=True`` adds the number of visited points and the first
+    and last fix time, from the same aggregates.
     """
     track = _track(points, ties, carry, slice_seconds)
     return _measure(
-        track, list(carry), fold_obtuse=fold_obtuse, swap_axes=swap_axes, radius_km=radius_km
+        track, list(carry), extent, fold_obtuse=fold_obtuse, swap_axes=swap_axes, radius_km=radius_km
     )
 
 
@@ -178,6 +186,29 @@ def trip_distance(points: DataFrame, **opts) -> DataFrame:
     )
 
 
+def trip_summary(points: DataFrame, **opts) -> DataFrame:
+    """Per trip with a complete point: taxi, size, time span, length and mean speed.
+
+    Columns: trip_id, taxi_id (first seen), n_points (complete points),
+    first_ts, last_ts, duration_s, distance (km) and avg_speed_kmh, which is
+    null when the trip spans no time.  Everything comes from the aggregates
+    that measure the length, so the summary costs no extra pass.
+    """
+    cols = ["trip_id", TS, "seq", "lon", "lat", "taxi_id"]
+    m = measure_trips(complete_points(points, cols), extent=True, **opts)
+    duration = F.col("last_ts") - F.col("first_ts")
+    return m.select(
+        "trip_id",
+        "taxi_id",
+        "n_points",
+        "first_ts",
+        "last_ts",
+        duration.alias("duration_s"),
+        "distance",
+        F.when(duration > 0, F.col("distance") * F.lit(3600.0) / duration).alias("avg_speed_kmh"),
+    )
+
+
 def keyed_trip_distance(points: DataFrame, **opts) -> DataFrame:
     """Trip lengths over the keyed view of the point log.
 
@@ -258,6 +289,52 @@ def trip_legs(
     return inner_legs.unionByName(bridges)
 
 
+# Fastest plausible taxi speed; a leg implying more is a position glitch.
+MAX_TAXI_KMH = 250.0
+
+
+def speed_outliers(
+    points: DataFrame,
+    *,
+    max_kmh: float = MAX_TAXI_KMH,
+    slice_seconds: int = SLICE_SECONDS,
+) -> DataFrame:
+    """Legs between consecutive complete points that no taxi can drive.
+
+    A leg is flagged when it moves (positive length) with no time elapsed
+    (``reason = 'no_time'``) or when its implied speed exceeds ``max_kmh``
+    (``'too_fast'``).  Legs are the ones ``trip_legs`` numbers, found with the
+    same slice windows but without numbering them: repeated rows only add
+    zero-length legs, which are never flagged, so they stay collapsed.
+    """
+    track = _track(complete_points(points), "all", ("taxi_id",), slice_seconds)
+    w = _slice_window()
+    point = F.struct(TS, "seq", "lon", "lat")
+    t = track.withColumn("_prev", F.lag(point).over(w)).withColumn("_here", point)
+    inner = t.where(F.col("_prev").isNotNull()).select("trip_id", "_prev", "_here")
+    slices = t.groupBy("trip_id", "_slice").agg(F.min(point).alias("_head"), F.max(point).alias("_tail"))
+    w2 = Window.partitionBy("trip_id").orderBy("_slice")
+    bridges = (
+        slices.withColumn("_prev", F.lag("_tail").over(w2))
+        .where(F.col("_prev").isNotNull())
+        .select("trip_id", "_prev", F.col("_head").alias("_here"))
+    )
+    legs = inner.unionByName(bridges).select(
+        "trip_id",
+        F.col(f"_prev.{TS}").alias("from_ts"),
+        F.col(f"_here.{TS}").alias("to_ts"),
+        F.col("_prev.seq").alias("from_seq"),
+        F.col("_here.seq").alias("to_seq"),
+        leg_km(F.col("_prev"), F.col("_here")).alias("leg_km"),
+    )
+    seconds = F.col("to_ts") - F.col("from_ts")
+    speed = F.when(seconds > 0, F.col("leg_km") * F.lit(3600.0) / seconds)
+    flagged = legs.select("*", seconds.alias("seconds"), speed.alias("speed_kmh")).where(
+        (F.col("leg_km") > 0) & ((F.col("seconds") == 0) | (F.col("speed_kmh") > F.lit(max_kmh)))
+    )
+    return flagged.withColumn("reason", F.when(F.col("seconds") == 0, F.lit("no_time")).otherwise(F.lit("too_fast")))
+
+
 def trip_trajectory(points: DataFrame) -> DataFrame:
     """Each trip as its time-ordered list of complete points.
 

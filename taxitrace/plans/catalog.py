@@ -72,6 +72,21 @@ def trip_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- taxi roll-ups
 
 
+def trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trip: first-seen taxi, complete points, time span, length and mean speed."""
+    return trips.trip_summary(_points(spark, base_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Legs implying an impossible taxi speed (position glitches)."""
+    return trips.speed_outliers(_points(spark, base_dir))
+
+
+def taxi_daily_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips and km per taxi per UTC day of trip start."""
+    return fleet.taxi_daily_distance(trips.trip_summary(_points(spark, base_dir)))
+
+
 def taxi_total_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return fleet.taxi_total_distance(trips.trip_distance(_points(spark, base_dir)))
 

@@ -315,3 +315,39 @@ def test_quality_report_has_every_check(spark):
 
 def test_trip_table_columns(trip_points):
     assert trips.trip_distance(trip_points).columns == ["trip_id", "taxi_id", "distance"]
+
+
+# ------------------------------------------------------------------ summaries and glitches
+
+GLITCH_ROWS = [
+    # seq, trip_id, taxi_id, timestamp_trip_id, missing_data, lon, lat
+    (1, "g1", "x1", 100, "False", -8.61, 41.14),
+    (2, "g1", "x1", 110, "False", -8.61, 41.15),  # 1.11 km in 10 s: 400 km/h
+    (3, "g1", "x1", 110, "False", -8.60, 41.15),  # moves within the same second
+    (4, "g1", "x1", 4000, "False", -8.60, 41.16),  # slow leg across a slice boundary
+    (5, "g1", "x1", 4000, "False", -8.60, 41.16),  # replayed write: zero-length leg
+    (6, "g1", "x1", 4010, "True", 0.0, 0.0),  # incomplete: ignored
+    (7, "g2", None, 500, "False", -8.61, 41.14),  # one point, no taxi
+]
+
+
+@pytest.mark.parametrize("slice_seconds", [3600, 10])
+def test_speed_outliers(spark, slice_seconds):
+    got = trips.speed_outliers(point_log(spark, GLITCH_ROWS), slice_seconds=slice_seconds).collect()
+    by_seq = {(r.from_seq, r.to_seq): r for r in got}
+    assert set(by_seq) == {(1, 2), (2, 3)}
+    assert by_seq[(1, 2)].reason == "too_fast" and close(by_seq[(1, 2)].speed_kmh, 1.112124 * 360, 1e-3)
+    assert by_seq[(2, 3)].reason == "no_time" and by_seq[(2, 3)].speed_kmh is None
+    assert by_seq[(2, 3)].seconds == 0
+
+
+def test_trip_summary_and_daily(spark):
+    summary = trips.trip_summary(point_log(spark, GLITCH_ROWS), slice_seconds=10)
+    rows = {r.trip_id: r for r in summary.collect()}
+    g1, g2 = rows["g1"], rows["g2"]
+    assert (g1.taxi_id, g1.n_points, g1.first_ts, g1.last_ts, g1.duration_s) == ("x1", 5, 100, 4000, 3900)
+    assert close(g1.avg_speed_kmh, g1.distance * 3600 / 3900)
+    assert (g2.taxi_id, g2.n_points, g2.distance, g2.avg_speed_kmh) == (None, 1, 0.0, None)
+    daily = {r.taxi_id: r for r in fleet.taxi_daily_distance(summary).collect()}
+    assert str(daily["x1"].day) == "1970-01-01" and daily["x1"].trip_count == 1
+    assert daily[None].trip_count == 1 and daily[None].avg_distance == 0.0
