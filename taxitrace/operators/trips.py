@@ -63,7 +63,7 @@ def leg_km(
 
 
 def _with_slice(points: DataFrame, slice_seconds: int) -> DataFrame:
-    return points.withColumn("_slice", F.floor(F.col(TS) / F.lit(float(slice_seconds))).cast("long"))
+    return points.withColumn("_slice", fix_slice(slice_seconds))
 
 
 def _track(points: DataFrame, ties: str, carry: Sequence[str], slice_seconds: int) -> DataFrame:
@@ -113,7 +113,8 @@ def _slice_window() -> Window:
     return Window.partitionBy("trip_id", "_slice").orderBy(TS, "seq")
 
 
-def _measure(track: DataFrame, carry: Sequence[str], extent: bool = False, **leg_opts) -> DataFrame:
+def _slice_summaries(track: DataFrame, **leg_opts) -> DataFrame:
+    """Per (trip_id, _slice): legs inside the slice, first and last point, first-seen attributes."""
     w = _slice_window()
     here = F.struct("lon", "lat")
     # The previous point is one window column; the leg formula then reads it
@@ -122,13 +123,17 @@ def _measure(track: DataFrame, carry: Sequence[str], extent: bool = False, **leg
         "_km", leg_km(F.col("_prev"), here, **leg_opts)
     )
     point = F.struct(TS, "seq", "lon", "lat")
-    slices = legs.groupBy("trip_id", "_slice").agg(
+    return legs.groupBy("trip_id", "_slice").agg(
         F.sum("_km").alias("_km"),
         F.min(point).alias("_head"),
         F.max(point).alias("_tail"),
         F.min("_first").alias("_first"),
         F.sum("_copies").alias("_n"),
     )
+
+
+def _stitch(slices: DataFrame, carry: Sequence[str], extent: bool = False, **leg_opts) -> DataFrame:
+    """Trip lengths from slice summaries: inner legs plus one bridge per slice boundary."""
     w2 = Window.partitionBy("trip_id").orderBy("_slice")
     stitched = slices.withColumn("_before", F.lag("_tail").over(w2)).withColumn(
         "_bridge", leg_km(F.col("_before"), F.col("_head"), **leg_opts)
@@ -149,6 +154,53 @@ def _measure(track: DataFrame, carry: Sequence[str], extent: bool = False, **leg
     )
 
 
+def _measure(track: DataFrame, carry: Sequence[str], extent: bool = False, **leg_opts) -> DataFrame:
+    return _stitch(_slice_summaries(track, **leg_opts), carry, extent, **leg_opts)
+
+
+# Columns of a stored slice summary; ``first`` is struct(seq, taxi_id).
+SLICE_COLUMNS = ("trip_id", "fix_slice", "km", "head", "tail", "first", "n_points")
+
+
+def fix_slice(slice_seconds: int = SLICE_SECONDS) -> Column:
+    """The slice (span of fix time) a point belongs to."""
+    return F.floor(F.col(TS) / F.lit(float(slice_seconds))).cast("long")
+
+
+def slice_summaries(points: DataFrame, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Per (trip, slice) of keyed, complete points: what a trip length needs from it.
+
+    ``points`` holds one row per (trip_id, timestamp_trip_id), as the keyed
+    view of a point log does.  A trip's length is ``trips_from_slices`` over
+    all its slice summaries, so when points arrive only the slices they fall
+    in have to be measured again.
+    """
+    track = _track(points, "unique", ("taxi_id",), slice_seconds)
+    return _slice_summaries(track).select(
+        "trip_id",
+        F.col("_slice").alias("fix_slice"),
+        F.col("_km").alias("km"),
+        F.col("_head").alias("head"),
+        F.col("_tail").alias("tail"),
+        F.col("_first").alias("first"),
+        F.col("_n").alias("n_points"),
+    )
+
+
+def trips_from_slices(slices: DataFrame) -> DataFrame:
+    """trip_id, taxi_id, distance from the slice summaries of whole trips."""
+    renamed = slices.select(
+        "trip_id",
+        F.col("fix_slice").alias("_slice"),
+        F.col("km").alias("_km"),
+        F.col("head").alias("_head"),
+        F.col("tail").alias("_tail"),
+        F.col("first").alias("_first"),
+        F.col("n_points").alias("_n"),
+    )
+    return _stitch(renamed, ["taxi_id"])
+
+
 def measure_trips(
     points: DataFrame,
     *,

@@ -439,9 +439,9 @@ def _run_trip_maintenance(spark: SparkSession, base_dir: str, label: str, with_t
 
 def stream_trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run_trip_maintenance(spark, base_dir, "stream_trip_distance", with_taxis=False)
-    return batch_jobs.trip_table(spark, sub(run, "trips")).read()
+    return stream_trip_jobs.trip_table(spark, sub(run, "trips")).read()
 
 
 def stream_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run_trip_maintenance(spark, base_dir, "stream_taxi_avg_distance", with_taxis=True)
-    return batch_jobs.taxi_table(spark, sub(run, "taxis")).read()
+    return stream_trip_jobs.taxi_table(spark, sub(run, "taxis")).read().select("taxi_id", "avg_distance")

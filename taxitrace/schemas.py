@@ -85,6 +85,45 @@ TAXI_AVG = T.StructType(
     ]
 )
 
+# Taxi table kept by the streaming jobs: totals are updated by differences.
+TAXI_TOTALS = T.StructType(
+    [
+        T.StructField("taxi_id", T.StringType()),
+        T.StructField("trip_count", T.LongType()),
+        T.StructField("total_distance", T.DoubleType()),
+        T.StructField("avg_distance", T.DoubleType()),
+    ]
+)
+
+# Point log kept by the streaming trip jobs: the point log plus the fix-time
+# slice each point falls in, stored as a folder so reads can prune by slice.
+SLICED_POINT_LOG = T.StructType(POINT_LOG.fields + [T.StructField("fix_slice", T.LongType())])
+
+# Per (trip, slice of fix time): the length of the legs inside the slice, its
+# first and last point, the first-arrived point's taxi and the point count.
+_SLICE_POINT = T.StructType(
+    [
+        T.StructField("timestamp_trip_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()),
+    ]
+)
+TRIP_SLICES = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("fix_slice", T.LongType()),
+        T.StructField("km", T.DoubleType()),
+        T.StructField("head", _SLICE_POINT),
+        T.StructField("tail", _SLICE_POINT),
+        T.StructField(
+            "first",
+            T.StructType([T.StructField("seq", T.LongType()), T.StructField("taxi_id", T.StringType())]),
+        ),
+        T.StructField("n_points", T.LongType()),
+    ]
+)
+
 TAXI_COUNT_AVG = T.StructType(
     [
         T.StructField("taxi_id", T.StringType()),

@@ -9,9 +9,13 @@ table's order columns (the version by default).  A row flagged ``_deleted``
 removes its key.  Rows of keys absent from a write are kept untouched, which
 a plain overwrite of the table would lose.
 
-Reading reduces the whole log per key, with map-side partial aggregation so
-a key written many times is combined before the shuffle; ``compact_into``
-writes that reduced view to a fresh table when the log grows long.
+Reading reduces the log per key, with map-side partial aggregation so a key
+written many times is combined before the shuffle; ``compact_into`` writes
+that reduced view to a fresh table when the log grows long.  A table can also
+be partitioned by columns that the key determines (a time slice of a
+timestamp key, say): a reader that needs only some keys then filters on them
+and Parquet partition pruning skips the rest of the log, and ``restrict``
+semi-joins the log with the wanted keys before the reduction.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,12 +42,15 @@ class KeyedTable:
         schema: T.StructType,
         keys: Sequence[str],
         order_by: Sequence[str] = (VERSION,),
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.order_by = list(order_by)
+        # Columns determined by the key, stored as folders below the version.
+        self.partition_by = list(partition_by)
         self._stored = T.StructType(
             list(schema.fields)
             + [T.StructField(DELETED, T.BooleanType()), T.StructField(VERSION, T.LongType())]
@@ -69,7 +76,7 @@ class KeyedTable:
             .observe(obs, F.count_if(~F.col(DELETED)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
+            .partitionBy(VERSION, *self.partition_by)
             .parquet(self.path)
         )
         return int(obs.get["rows"] or 0)
@@ -90,17 +97,33 @@ class KeyedTable:
                 return None
             raise
 
-    def read(self, before_version: int | None = None) -> DataFrame:
+    def read(
+        self,
+        before_version: int | None = None,
+        *,
+        where: Column | None = None,
+        restrict: DataFrame | None = None,
+    ) -> DataFrame:
         """The current table: per key the last row by the order columns, deletions applied.
 
         ``before_version`` reads the table as it stood before that version was
-        written, which keeps a replayed write deterministic.
+        written, which keeps a replayed write deterministic.  ``where`` is a
+        filter on columns the key determines (partition columns prune whole
+        folders); ``restrict`` keeps the keys matching its rows, whose columns
+        must be key columns or determined by the key.  Nulls match nulls.
+        Both apply to the log before the reduction, so only the wanted keys
+        are shuffled.
         """
         log = self.log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
         if before_version is not None:
             log = log.where(F.col(VERSION) < F.lit(before_version))
+        if where is not None:
+            log = log.where(where)
+        if restrict is not None:
+            cond = [log[c].eqNullSafe(restrict[c]) for c in restrict.columns]
+            log = log.join(restrict, cond, "left_semi")
         rest = [c for c in self._stored.fieldNames() if c not in self.keys and c not in self.order_by]
         latest = log.groupBy(*self.keys).agg(F.max(F.struct(*self.order_by, *rest)).alias("_row"))
         return latest.where(~F.col(f"_row.{DELETED}")).select(

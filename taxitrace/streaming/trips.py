@@ -1,71 +1,154 @@
 """Trip and taxi tables kept current while points stream in.
 
-Late points and re-written keys change trips that were already measured, so
-each micro-batch
-
-1. upserts its rows into a keyed point table (latest ``seq`` per
-   ``(trip_id, timestamp_trip_id)``), as ``version=<batch_id>``;
-2. re-measures every trip the batch touched, from *all* its stored points;
-3. upserts those trips into the trip table, and deletes touched trips that no
-   longer have a complete point;
-4. optionally recomputes the taxis affected -- the touched trips' previous and
-   new taxis -- and upserts / deletes them in the taxi table.
-
-The "previous" state is read as of the versions before the current batch, and
-every write replaces ``version=<batch_id>``, so a batch replayed after a crash
-computes and writes exactly the same rows.  Once the stream has caught up,
-the trip table equals the batch job over the whole point log, independent of
-how the stream was cut into batches.
+Late points and re-written keys change trips that were already measured.  The
+work of a micro-batch grows with what it touched, not with what is stored:
+
+1. its rows are upserted into a keyed point log (latest ``seq`` per
+   ``(trip_id, timestamp_trip_id)``), stored per batch and per *slice* of fix
+   time (an hour by default);
+2. the slices it touched are measured again from their stored points only --
+   the read is pruned to the touched slices' folders and semi-joined with the
+   touched ``(trip_id, slice)`` pairs -- and upserted into a slice table that
+   keeps, per trip and slice, the length inside the slice, its first and last
+   point and the first-arrived taxi;
+3. each touched trip is restitched from its slice summaries (one row per trip
+   and hour, read with the touched trips semi-joined before the per-key
+   reduction) and upserted into the trip table; touched trips left without a
+   complete point are deleted;
+4. optionally the taxi table -- trip count and total km per taxi -- is moved
+   by the difference between the touched trips' previous and new rows, so a
+   trip whose first-seen taxi changes leaves the old taxi and joins the new.
+
+Every write replaces ``version=<batch_id>`` and every "previous" state is read
+as of the versions before the current batch, so a batch replayed after a
+crash computes and writes exactly the same rows.  Once the stream has caught
+up, the trip table equals the batch job over the whole point log, independent
+of how the stream was cut into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxitrace import schemas
-from taxitrace.operators import fleet, trips
-from taxitrace.operators.points import latest_by_key
+from taxitrace.operators import trips
+from taxitrace.operators.points import is_complete, latest_by_key
 from taxitrace.sources import KeyedTable
 
 KEY = ["trip_id", "timestamp_trip_id"]
+SLICE_KEY = ["trip_id", "fix_slice"]
+# Most distinct slices of one micro-batch that are turned into a partition
+# filter on the stored points; a batch spanning more relies on the semi-join.
+MAX_PRUNED_SLICES = 10_000
+
+
+def point_log_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Keyed point log of the trip jobs, partitioned by batch and fix-time slice."""
+    return KeyedTable(
+        spark, path, schemas.SLICED_POINT_LOG, KEY, order_by=["seq"], partition_by=["fix_slice"]
+    )
+
+
+def slice_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schemas.TRIP_SLICES, SLICE_KEY)
+
+
+def trip_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schemas.TRIPS, ["trip_id"])
+
+
+def taxi_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, schemas.TAXI_TOTALS, ["taxi_id"])
 
 
 class TripMaintenance:
     """The ``foreachBatch`` function that keeps the trip (and taxi) tables current."""
 
-    def __init__(self, spark: SparkSession, points_path: str, trips_path: str, taxis_path: str | None = None):
-        self.points = KeyedTable(spark, points_path, schemas.POINT_LOG, KEY, order_by=["seq"])
-        self.trips = KeyedTable(spark, trips_path, schemas.TRIPS, ["trip_id"])
-        self.taxis = KeyedTable(spark, taxis_path, schemas.TAXI_AVG, ["taxi_id"]) if taxis_path else None
+    def __init__(
+        self,
+        spark: SparkSession,
+        points_path: str,
+        trips_path: str,
+        taxis_path: str | None = None,
+        *,
+        slices_path: str | None = None,
+        slice_seconds: int = trips.SLICE_SECONDS,
+    ):
+        self.slice_seconds = slice_seconds
+        self.points = point_log_table(spark, points_path)
+        self.slices = slice_table(spark, slices_path or points_path.rstrip("/") + "_slices")
+        self.trips = trip_table(spark, trips_path)
+        self.taxis = taxi_table(spark, taxis_path) if taxis_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        keyed = latest_by_key(batch, KEY, ["seq"], schemas.POINT_LOG_COLUMNS)
-        self.points.write(keyed, batch_id)
+        keyed = latest_by_key(batch, KEY, ["seq"], schemas.POINT_LOG_COLUMNS).withColumn(
+            "fix_slice", trips.fix_slice(self.slice_seconds)
+        )
+        keyed = keyed.persist()
+        touched = None
+        try:
+            self.points.write(keyed, batch_id)
+            touched = keyed.select(*SLICE_KEY).distinct().persist()
+            # The batch's slices, a set bounded by the span of fix time it
+            # covers, become a partition filter on the stored points.
+            slices = [r[0] for r in touched.select("fix_slice").distinct().limit(MAX_PRUNED_SLICES + 1).collect()]
+            if not slices:
+                return
+            prune = F.col("fix_slice").isin(slices) if len(slices) <= MAX_PRUNED_SLICES else None
+            self._update(touched, prune, batch_id)
+        finally:
+            if touched is not None:
+                touched.unpersist()
+            keyed.unpersist()
 
-        touched = keyed.select("trip_id").distinct()
-        stored = self.points.log().select(*schemas.POINT_LOG_COLUMNS)
-        fresh = trips.keyed_trip_distance(stored.join(touched, "trip_id", "left_semi")).persist()
+    def _update(self, touched: DataFrame, prune, batch_id: int) -> None:
+        stored = self.points.read(where=prune, restrict=touched)
+        fresh_slices = trips.slice_summaries(stored.where(is_complete()), slice_seconds=self.slice_seconds).persist()
+        fresh = None
         try:
-            gone = touched.join(fresh, "trip_id", "left_anti")
+            gone_slices = touched.join(fresh_slices, SLICE_KEY, "left_anti")
+            self.slices.write(fresh_slices, batch_id, deleted_keys=gone_slices)
+
+            touched_trips = touched.select("trip_id").distinct()
+            fresh = trips.trips_from_slices(self.slices.read(restrict=touched_trips)).persist()
+            gone = touched_trips.join(fresh, "trip_id", "left_anti")
             if self.taxis is not None:
-                self._update_taxis(touched, fresh, batch_id)
+                self._update_taxis(touched_trips, fresh, batch_id)
             self.trips.write(fresh, batch_id, deleted_keys=gone)
         finally:
-            fresh.unpersist()
-
-    def _update_taxis(self, touched: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        before = self.trips.read(before_version=batch_id)
-        affected = (
-            before.join(touched, "trip_id", "left_semi").select("taxi_id")
-            .unionByName(fresh.select("taxi_id"))
-            .distinct()
+            fresh_slices.unpersist()
+            if fresh is not None:
+                fresh.unpersist()
+
+    def _update_taxis(self, touched_trips: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        """Move each affected taxi's count and total by its trips' old and new rows."""
+        before = self.trips.read(before_version=batch_id, restrict=touched_trips)
+        delta = (
+            before.select("taxi_id", (-F.col("distance")).alias("_km"), F.lit(-1).cast("long").alias("_n"))
+            .unionByName(fresh.select("taxi_id", F.col("distance").alias("_km"), F.lit(1).cast("long").alias("_n")))
+            .groupBy("taxi_id")
+            .agg(F.sum("_km").alias("_km"), F.sum("_n").alias("_n"))
         )
-        after = before.join(touched, "trip_id", "left_anti").unionByName(fresh)
-        same_taxi = after["taxi_id"].eqNullSafe(affected["taxi_id"])
-        current = fleet.taxi_avg_distance(after.join(affected, same_taxi, "left_semi"))
-        gone = affected.join(current, affected["taxi_id"].eqNullSafe(current["taxi_id"]), "left_anti")
-        self.taxis.write(current, batch_id, deleted_keys=gone)
+        old = self.taxis.read(before_version=batch_id, restrict=delta.select("taxi_id"))
+        moved = delta.join(old, delta["taxi_id"].eqNullSafe(old["taxi_id"]), "left").select(
+            delta["taxi_id"],
+            (F.coalesce(old["trip_count"], F.lit(0)) + F.col("_n")).alias("trip_count"),
+            # Lengths are never negative; the clamp only removes rounding left
+            # over when every remaining trip of a taxi is zero km.
+            F.greatest(F.coalesce(old["total_distance"], F.lit(0.0)) + F.col("_km"), F.lit(0.0)).alias(
+                "total_distance"
+            ),
+        ).persist()
+        try:
+            current = moved.where(F.col("trip_count") > 0).withColumn(
+                "avg_distance", F.col("total_distance") / F.col("trip_count")
+            )
+            gone = moved.where(F.col("trip_count") <= 0).select("taxi_id")
+            self.taxis.write(current, batch_id, deleted_keys=gone)
+        finally:
+            moved.unpersist()
 
 
 def start_trip_maintenance(
@@ -75,10 +158,15 @@ def start_trip_maintenance(
     checkpoint_path: str,
     *,
     taxis_path: str | None = None,
+    slices_path: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the query that keeps the trip (and optionally taxi) tables current."""
-    fn = TripMaintenance(points.sparkSession, points_path, trips_path, taxis_path)
+    """Start the query that keeps the trip (and optionally taxi) tables current.
+
+    ``slices_path`` holds the per-slice summaries (next to the point log by
+    default).
+    """
+    fn = TripMaintenance(points.sparkSession, points_path, trips_path, taxis_path, slices_path=slices_path)
     return (
         points.writeStream.foreachBatch(fn)
         .option("checkpointLocation", checkpoint_path)

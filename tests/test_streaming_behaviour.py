@@ -209,3 +209,51 @@ def test_batch_job_equals_reference_on_sample(spark):
     con = duck(sample_dir())
     expected = len(con.execute(reference_sql.load("job_trip_distance")).fetchall())
     assert trips.keyed_trip_distance(pts).count() == expected
+
+
+def test_slice_state_follows_late_points_and_taxi_moves(spark, run_dir):
+    """Batches fed straight to the maintenance function, 10-second slices.
+
+    After every batch the trip and taxi tables equal the batch computation
+    over all rows seen so far, and the slice table holds only the slices the
+    batch touched in its own version.  All rows are made up for the test.
+    """
+    from taxitrace.operators import fleet
+
+    def rows(items):
+        return [(t, "C", x, ts, "A", flag, lon, lat, seq, None) for seq, t, x, ts, flag, lon, lat in items]
+
+    batches = [
+        # a trip over three slices and a one-point trip
+        [(1, "t1", "x1", 100, "False", -8.61, 41.14), (2, "t1", "x9", 125, "False", -8.60, 41.15),
+         (3, "t1", "x9", 141, "False", -8.59, 41.15), (4, "t2", "x2", 100, "False", -8.61, 41.14)],
+        # late point inside the first slice of t1, and a new point for t2
+        [(5, "t1", "x9", 105, "False", -8.62, 41.16), (6, "t2", "x2", 300, "False", -8.50, 41.10)],
+        # t1's first-arrived point turns incomplete: t1 moves to the taxi of seq 2
+        [(7, "t1", "x1", 100, "True", 0.0, 0.0), (8, "t1", "x9", 125, "False", -8.60, 41.16)],
+        # every key of t2 turns incomplete: t2 and taxi x2 disappear
+        [(9, "t2", "x2", 100, "True", 0.0, 0.0), (10, "t2", "x2", 300, "True", 0.0, 0.0)],
+    ]
+    fn = stream_trips.TripMaintenance(
+        spark, os.path.join(run_dir, "points"), os.path.join(run_dir, "trips"),
+        os.path.join(run_dir, "taxis"), slice_seconds=10,
+    )
+    seen = []
+    for batch_id, items in enumerate(batches):
+        seen += items
+        fn(spark.createDataFrame(rows(items), schemas.POINT_LOG), batch_id)
+        everything = spark.createDataFrame(rows(seen), schemas.POINT_LOG)
+        expected = {r.trip_id: (r.taxi_id, r.distance) for r in trips.keyed_trip_distance(everything).collect()}
+        got = {r.trip_id: (r.taxi_id, r.distance) for r in fn.trips.read().collect()}
+        assert set(got) == set(expected), batch_id
+        for trip_id, (taxi, km) in expected.items():
+            assert got[trip_id][0] == taxi and abs(got[trip_id][1] - km) < 1e-9, (batch_id, trip_id)
+        want_taxis = {r.taxi_id: r.avg_distance for r in fleet.taxi_avg_distance(trips.keyed_trip_distance(everything)).collect()}
+        got_taxis = {r.taxi_id: r.avg_distance for r in fn.taxis.read().collect()}
+        assert set(got_taxis) == set(want_taxis), batch_id
+        assert all(abs(got_taxis[k] - v) < 1e-9 for k, v in want_taxis.items())
+        written = {(r.trip_id, r.fix_slice) for r in fn.slices.log().where(f"version = {batch_id}").collect()}
+        assert written == {(t, ts // 10) for _, t, _, ts, *_ in items}, batch_id
+        if batch_id == 1:
+            assert set(got_taxis) == {"x1", "x2"}
+    assert set(got_taxis) == {"x9"}
