@@ -188,8 +188,12 @@ def slice_summaries(points: DataFrame, *, slice_seconds: int = SLICE_SECONDS) ->
 
 
 def trips_from_slices(slices: DataFrame) -> DataFrame:
-    """trip_id, taxi_id, distance from the slice summaries of whole trips."""
-    renamed = slices.select(
+    """trip_id, taxi_id, distance from the slice summaries of whole trips.
+
+    Summaries of slices without a complete point are skipped; a trip with none
+    left has no row.
+    """
+    renamed = slices.where(F.col("n_points") > 0).select(
         "trip_id",
         F.col("fix_slice").alias("_slice"),
         F.col("km").alias("_km"),

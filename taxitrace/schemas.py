@@ -95,12 +95,17 @@ TAXI_TOTALS = T.StructType(
     ]
 )
 
-# Point log kept by the streaming trip jobs: the point log plus the fix-time
-# slice each point falls in, stored as a folder so reads can prune by slice.
-SLICED_POINT_LOG = T.StructType(POINT_LOG.fields + [T.StructField("fix_slice", T.LongType())])
+# Point log kept by the streaming trip jobs: the point log plus the slice
+# (an hour) and the block (a day) of fix time each point falls in; blocks are
+# stored as folders so that reads of late data can skip the other blocks.
+BLOCKED_POINT_LOG = T.StructType(
+    POINT_LOG.fields + [T.StructField("fix_slice", T.LongType()), T.StructField("fix_block", T.LongType())]
+)
 
-# Per (trip, slice of fix time): the length of the legs inside the slice, its
-# first and last point, the first-arrived point's taxi and the point count.
+# Per (trip, slice of fix time) with a stored point: the length of the legs
+# between its complete points, its first and last complete point, the
+# first-arrived complete point's taxi, the number of complete points and the
+# highest arrival seq stored in the slice (complete or not).
 _SLICE_POINT = T.StructType(
     [
         T.StructField("timestamp_trip_id", T.LongType()),
@@ -121,6 +126,7 @@ TRIP_SLICES = T.StructType(
             T.StructType([T.StructField("seq", T.LongType()), T.StructField("taxi_id", T.StringType())]),
         ),
         T.StructField("n_points", T.LongType()),
+        T.StructField("max_seq", T.LongType()),
     ]
 )
 

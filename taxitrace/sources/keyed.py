@@ -71,27 +71,46 @@ class KeyedTable:
             ).withColumn(DELETED, F.lit(True))
             data = data.unionByName(tomb)
         obs = Observation(f"keyed_write_{uuid.uuid4().hex}")
+        data = data.withColumn(VERSION, F.lit(version).cast("long"))
+        if self.partition_by:
+            # One file per partition folder and write, with hot partitions
+            # split by adaptive execution, instead of one per task and folder.
+            data = data.hint("rebalance", *self.partition_by)
         (
-            data.withColumn(VERSION, F.lit(version).cast("long"))
-            .observe(obs, F.count_if(~F.col(DELETED)).alias("rows"))
+            data.observe(obs, F.count_if(~F.col(DELETED)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION, *self.partition_by)
+            .partitionBy(*self.partition_by, VERSION)
             .parquet(self.path)
         )
         return int(obs.get["rows"] or 0)
 
     def read_version(self, version: int) -> DataFrame:
         """Rows written as one version (deletions excluded), without reducing the log."""
+        if self.partition_by:
+            log = self.log()
+            if log is None:
+                return self.spark.createDataFrame([], self.schema)
+            return log.where((F.col(VERSION) == F.lit(version)) & ~F.col(DELETED)).select(*self.schema.fieldNames())
         path = f"{self.path.rstrip('/')}/{VERSION}={version}"
         stored = T.StructType([f for f in self._stored.fields if f.name != VERSION])
         rows = self.spark.read.schema(stored).parquet(path)
         return rows.where(~F.col(DELETED)).select(*self.schema.fieldNames())
 
-    def log(self) -> DataFrame | None:
-        """Every stored row of every version, or None before the first write."""
+    def log(self, partition_values: Sequence | None = None) -> DataFrame | None:
+        """Every stored row of every version, or None before the first write.
+
+        ``partition_values`` (for a table with one partition column) reads only
+        those partitions' folders, so neither listing nor scanning touches the
+        rest of the table; every value must have been written.
+        """
+        base = self.path.rstrip("/")
+        paths = [base]
+        if partition_values is not None:
+            (column,) = self.partition_by
+            paths = [f"{base}/{column}={v}" for v in partition_values]
         try:
-            return self.spark.read.schema(self._stored).option("basePath", self.path).parquet(self.path)
+            return self.spark.read.schema(self._stored).option("basePath", base).parquet(*paths)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
@@ -103,6 +122,7 @@ class KeyedTable:
         *,
         where: Column | None = None,
         restrict: DataFrame | None = None,
+        partition_values: Sequence | None = None,
     ) -> DataFrame:
         """The current table: per key the last row by the order columns, deletions applied.
 
@@ -112,9 +132,10 @@ class KeyedTable:
         folders); ``restrict`` keeps the keys matching its rows, whose columns
         must be key columns or determined by the key.  Nulls match nulls.
         Both apply to the log before the reduction, so only the wanted keys
-        are shuffled.
+        are shuffled.  ``partition_values`` reads only those partitions (see
+        ``log``).
         """
-        log = self.log()
+        log = self.log(partition_values)
         if log is None:
             return self.spark.createDataFrame([], self.schema)
         if before_version is not None:

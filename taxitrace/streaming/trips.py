@@ -4,13 +4,18 @@ Late points and re-written keys change trips that were already measured.  The
 work of a micro-batch grows with what it touched, not with what is stored:
 
 1. its rows are upserted into a keyed point log (latest ``seq`` per
-   ``(trip_id, timestamp_trip_id)``), stored per batch and per *slice* of fix
-   time (an hour by default);
-2. the slices it touched are measured again from their stored points only --
-   the read is pruned to the touched slices' folders and semi-joined with the
-   touched ``(trip_id, slice)`` pairs -- and upserted into a slice table that
-   keeps, per trip and slice, the length inside the slice, its first and last
-   point and the first-arrived taxi;
+   ``(trip_id, timestamp_trip_id)``), stored per block of fix time (a day)
+   and per batch;
+2. a slice table keeps, per trip and *slice* of fix time (an hour), the
+   length of the legs inside the slice, its first and last complete point,
+   the first-arrived taxi, the point count and the highest stored ``seq``.
+   A touched slice whose new points all come after its stored points -- later
+   in fix time than its last complete point and later in arrival than
+   anything stored in it -- is extended from the batch alone, without reading
+   the point log: the usual case of a live feed.  Any other touched slice
+   (late points, rewritten keys) is measured again from its stored points,
+   reading only the folders of the blocks those slices fall in, semi-joined
+   with the slices before the per-key reduction;
 3. each touched trip is restitched from its slice summaries (one row per trip
    and hour, read with the touched trips semi-joined before the per-key
    reduction) and upserted into the trip table; touched trips left without a
@@ -37,17 +42,20 @@ from taxitrace.operators import trips
 from taxitrace.operators.points import is_complete, latest_by_key
 from taxitrace.sources import KeyedTable
 
-KEY = ["trip_id", "timestamp_trip_id"]
+TS = trips.TS
+KEY = ["trip_id", TS]
 SLICE_KEY = ["trip_id", "fix_slice"]
-# Most distinct slices of one micro-batch that are turned into a partition
-# filter on the stored points; a batch spanning more relies on the semi-join.
-MAX_PRUNED_SLICES = 10_000
+# Span of fix time, in seconds, stored in one folder of the point log.
+LOG_BLOCK_SECONDS = 86400
+# Most distinct blocks of late data in one micro-batch whose folders of the
+# point log are read by name; a batch spanning more reads the whole log.
+MAX_PRUNED_BLOCKS = 10_000
 
 
 def point_log_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Keyed point log of the trip jobs, partitioned by batch and fix-time slice."""
+    """Keyed point log of the trip jobs, partitioned by block of fix time and batch."""
     return KeyedTable(
-        spark, path, schemas.SLICED_POINT_LOG, KEY, order_by=["seq"], partition_by=["fix_slice"]
+        spark, path, schemas.BLOCKED_POINT_LOG, KEY, order_by=["seq"], partition_by=["fix_block"]
     )
 
 
@@ -63,6 +71,10 @@ def taxi_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.TAXI_TOTALS, ["taxi_id"])
 
 
+def _block(seconds: int):
+    return F.floor(F.col(TS) / F.lit(float(seconds))).cast("long")
+
+
 class TripMaintenance:
     """The ``foreachBatch`` function that keeps the trip (and taxi) tables current."""
 
@@ -75,53 +87,115 @@ class TripMaintenance:
         *,
         slices_path: str | None = None,
         slice_seconds: int = trips.SLICE_SECONDS,
+        block_seconds: int = LOG_BLOCK_SECONDS,
     ):
+        if block_seconds % slice_seconds:
+            raise ValueError("block_seconds must be a multiple of slice_seconds")
         self.slice_seconds = slice_seconds
+        self.block_seconds = block_seconds
         self.points = point_log_table(spark, points_path)
         self.slices = slice_table(spark, slices_path or points_path.rstrip("/") + "_slices")
         self.trips = trip_table(spark, trips_path)
         self.taxis = taxi_table(spark, taxis_path) if taxis_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        keyed = latest_by_key(batch, KEY, ["seq"], schemas.POINT_LOG_COLUMNS).withColumn(
-            "fix_slice", trips.fix_slice(self.slice_seconds)
+        keyed = (
+            latest_by_key(batch, KEY, ["seq"], schemas.POINT_LOG_COLUMNS)
+            .withColumn("fix_block", _block(self.block_seconds))
+            .withColumn("fix_slice", trips.fix_slice(self.slice_seconds))
+            .persist()
         )
-        keyed = keyed.persist()
-        touched = None
+        arrived = None
         try:
             self.points.write(keyed, batch_id)
-            touched = keyed.select(*SLICE_KEY).distinct().persist()
-            # The batch's slices, a set bounded by the span of fix time it
-            # covers, become a partition filter on the stored points.
-            slices = [r[0] for r in touched.select("fix_slice").distinct().limit(MAX_PRUNED_SLICES + 1).collect()]
-            if not slices:
+            # Per touched slice: where the batch's points start, in fix time
+            # and in arrival order.
+            arrived = (
+                keyed.groupBy(*SLICE_KEY)
+                .agg(
+                    F.min(TS).alias("_min_ts"),
+                    F.min("seq").alias("_min_seq"),
+                    F.max("seq").alias("_max_seq"),
+                    F.min("fix_block").alias("fix_block"),
+                )
+                .persist()
+            )
+            if arrived.isEmpty():
                 return
-            prune = F.col("fix_slice").isin(slices) if len(slices) <= MAX_PRUNED_SLICES else None
-            self._update(touched, prune, batch_id)
+            self._update(keyed, arrived, batch_id)
         finally:
-            if touched is not None:
-                touched.unpersist()
+            if arrived is not None:
+                arrived.unpersist()
             keyed.unpersist()
 
-    def _update(self, touched: DataFrame, prune, batch_id: int) -> None:
-        stored = self.points.read(where=prune, restrict=touched)
-        fresh_slices = trips.slice_summaries(stored.where(is_complete()), slice_seconds=self.slice_seconds).persist()
+    def _update(self, keyed: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        before = self.slices.read(before_version=batch_id, restrict=arrived.select(*SLICE_KEY))
+        after_stored = F.col("max_seq").isNull() | (
+            (F.col("_min_seq") > F.col("max_seq"))
+            & (F.col("tail").isNull() | (F.col("_min_ts") > F.col(f"tail.{TS}")))
+        )
+        plan = arrived.join(before, SLICE_KEY, "left").withColumn("_append", after_stored).persist()
         fresh = None
         try:
-            gone_slices = touched.join(fresh_slices, SLICE_KEY, "left_anti")
-            self.slices.write(fresh_slices, batch_id, deleted_keys=gone_slices)
-
-            touched_trips = touched.select("trip_id").distinct()
+            parts = [self._appended(keyed, plan.where(F.col("_append")))]
+            redone = self._remeasured(plan.where(~F.col("_append")))
+            if redone is not None:
+                parts.append(redone)
+            fresh_slices = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            self.slices.write(fresh_slices, batch_id)
+
+            touched_trips = arrived.select("trip_id").distinct()
             fresh = trips.trips_from_slices(self.slices.read(restrict=touched_trips)).persist()
             gone = touched_trips.join(fresh, "trip_id", "left_anti")
             if self.taxis is not None:
                 self._update_taxis(touched_trips, fresh, batch_id)
             self.trips.write(fresh, batch_id, deleted_keys=gone)
         finally:
-            fresh_slices.unpersist()
+            plan.unpersist()
             if fresh is not None:
                 fresh.unpersist()
 
+    def _appended(self, keyed: DataFrame, plan: DataFrame) -> DataFrame:
+        """Stored summaries extended by the batch's points that follow them."""
+        complete = keyed.where(is_complete()).join(plan.select(*SLICE_KEY), SLICE_KEY, "left_semi")
+        new = trips.slice_summaries(complete, slice_seconds=self.slice_seconds).select(
+            *SLICE_KEY, *[F.col(c).alias(f"_new_{c}") for c in ("km", "head", "tail", "first", "n_points")]
+        )
+        j = plan.join(new, SLICE_KEY, "left")
+        bridge = trips.leg_km(F.col("tail"), F.col("_new_head"))
+        return j.select(
+            *SLICE_KEY,
+            (F.coalesce("km", F.lit(0.0)) + F.coalesce("_new_km", F.lit(0.0)) + F.coalesce(bridge, F.lit(0.0))).alias(
+                "km"
+            ),
+            F.coalesce("head", "_new_head").alias("head"),
+            F.coalesce("_new_tail", "tail").alias("tail"),
+            F.least("first", "_new_first").alias("first"),
+            (F.coalesce("n_points", F.lit(0)) + F.coalesce("_new_n_points", F.lit(0))).cast("long").alias("n_points"),
+            F.greatest("max_seq", "_max_seq").alias("max_seq"),
+        )
+
+    def _remeasured(self, plan: DataFrame) -> DataFrame | None:
+        """Summaries of late or rewritten slices, measured again from the stored points."""
+        blocks = [r[0] for r in plan.select("fix_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
+        if not blocks:
+            return None
+        stored = self.points.read(
+            partition_values=blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None,
+            restrict=plan.select(*SLICE_KEY),
+        )
+        measured = trips.slice_summaries(stored.where(is_complete()), slice_seconds=self.slice_seconds)
+        seqs = stored.groupBy(*SLICE_KEY).agg(F.max("seq").alias("max_seq"))
+        return seqs.join(measured, SLICE_KEY, "left").select(
+            *SLICE_KEY,
+            F.coalesce("km", F.lit(0.0)).alias("km"),
+            "head",
+            "tail",
+            "first",
+            F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
+            "max_seq",
+        )
+
     def _update_taxis(self, touched_trips: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         """Move each affected taxi's count and total by its trips' old and new rows."""
         before = self.trips.read(before_version=batch_id, restrict=touched_trips)

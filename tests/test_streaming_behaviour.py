@@ -233,6 +233,11 @@ def test_slice_state_follows_late_points_and_taxi_moves(spark, run_dir):
         [(7, "t1", "x1", 100, "True", 0.0, 0.0), (8, "t1", "x9", 125, "False", -8.60, 41.16)],
         # every key of t2 turns incomplete: t2 and taxi x2 disappear
         [(9, "t2", "x2", 100, "True", 0.0, 0.0), (10, "t2", "x2", 300, "True", 0.0, 0.0)],
+        # delivered out of arrival order: the stored seq 20 outranks seq 15
+        [(20, "t3", "x7", 500, "True", 0.0, 0.0)],
+        [(15, "t3", "x7", 500, "False", -8.61, 41.14), (16, "t3", "x7", 503, "False", -8.61, 41.15)],
+        # in order after a slice that holds only an incomplete point
+        [(30, "t3", "x7", 507, "False", -8.60, 41.15)],
     ]
     fn = stream_trips.TripMaintenance(
         spark, os.path.join(run_dir, "points"), os.path.join(run_dir, "trips"),
@@ -256,4 +261,6 @@ def test_slice_state_follows_late_points_and_taxi_moves(spark, run_dir):
         assert written == {(t, ts // 10) for _, t, _, ts, *_ in items}, batch_id
         if batch_id == 1:
             assert set(got_taxis) == {"x1", "x2"}
-    assert set(got_taxis) == {"x9"}
+        if batch_id == 3:
+            assert set(got_taxis) == {"x9"}
+    assert set(got_taxis) == {"x9", "x7"}
