@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxitrace import schemas
+from taxitrace import schemas, sources
 from taxitrace.operators import diagnostics, enrich, fleet, points, polyline, trips, wire
 from taxitrace.plans import batch_jobs
 from taxitrace.sources import new_run_dir, read_named, read_table, sub, table_path
@@ -29,6 +29,11 @@ def _points(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- points & trips
 
 
+def scan_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The point table bound by name, read with the eight point columns."""
+    return sources.scan_points(spark, table_path(base_dir, "gps_points"))
+
+
 def complete_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete points projected to the trajectory columns."""
     return points.complete_points(_points(spark, base_dir))

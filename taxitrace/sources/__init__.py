@@ -8,6 +8,7 @@ from taxitrace.sources.tables import (
     read_named,
     read_points,
     read_table,
+    scan_points,
     table_path,
 )
 from taxitrace.sources.workspace import new_run_dir, shared_dir, sub
@@ -21,6 +22,7 @@ __all__ = [
     "read_named",
     "read_points",
     "read_table",
+    "scan_points",
     "shared_dir",
     "sub",
     "table_path",

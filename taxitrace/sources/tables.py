@@ -46,6 +46,16 @@ def read_points(spark: SparkSession, path: str, **kw) -> DataFrame:
     return read_table(spark, path, schemas.POINT_LOG, **kw)
 
 
+def scan_points(
+    spark: SparkSession, path: str, columns: list[str] | tuple[str, ...] = tuple(schemas.POINT_COLUMNS), **kw
+) -> DataFrame:
+    """Every row of the point table, with an explicit column list.
+
+    Only the listed columns are read: the projection reaches the scan.
+    """
+    return read_points(spark, path, **kw).select(*columns)
+
+
 def read_messages(spark: SparkSession, path: str, **kw) -> DataFrame:
     """Stored topic messages: key, wire line, partition, offset and arrival time."""
     return read_table(spark, path, schemas.MESSAGES, **kw)
