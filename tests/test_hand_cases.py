@@ -351,3 +351,23 @@ def test_trip_summary_and_daily(spark):
     daily = {r.taxi_id: r for r in fleet.taxi_daily_distance(summary).collect()}
     assert str(daily["x1"].day) == "1970-01-01" and daily["x1"].trip_count == 1
     assert daily[None].trip_count == 1 and daily[None].avg_distance == 0.0
+
+
+def test_daily_distance_ignores_session_time_zone(spark):
+    # Made-up trips starting just before and just after midnight UTC.
+    rows = [
+        (1, "d1", "x1", 86399, "False", -8.61, 41.14),
+        (2, "d1", "x1", 86460, "False", -8.61, 41.15),
+        (3, "d2", "x1", 86400, "False", -8.61, 41.14),
+    ]
+    summary = trips.trip_summary(point_log(spark, rows))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        days = {}
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            days[tz] = sorted((str(r.day), r.trip_count) for r in fleet.taxi_daily_distance(summary).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days["UTC"] == [("1970-01-01", 1), ("1970-01-02", 1)]
+    assert days["America/Los_Angeles"] == days["UTC"] == days["Asia/Tokyo"]
