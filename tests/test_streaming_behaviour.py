@@ -264,3 +264,33 @@ def test_slice_state_follows_late_points_and_taxi_moves(spark, run_dir):
         if batch_id == 3:
             assert set(got_taxis) == {"x9"}
     assert set(got_taxis) == {"x9", "x7"}
+
+
+def test_trip_maintenance_survives_a_crash_before_the_trip_write(spark, run_dir):
+    """Batch 2 crashes after its point, slice and taxi writes; the replay must not extend twice."""
+    src = split_table("gps_points", 4, os.path.join(run_dir, "src"), sort_by=[("seq", "ascending")])
+    marker = os.path.join(run_dir, "crashed")
+    paths = [os.path.join(run_dir, t) for t in ("points", "trips", "taxis")]
+
+    class CrashOnce(stream_trips.TripMaintenance):
+        def _update_taxis(self, touched_trips, fresh, batch_id):
+            super()._update_taxis(touched_trips, fresh, batch_id)
+            if batch_id == 2 and not os.path.exists(marker):
+                open(marker, "w").close()
+                raise RuntimeError("simulated crash before the trip write")
+
+    def start(fn):
+        return (
+            point_stream(spark, src, options=ONE_FILE)
+            .writeStream.foreachBatch(fn)
+            .option("checkpointLocation", os.path.join(run_dir, "ckpt"))
+            .trigger(**DRAIN)
+            .start()
+        )
+
+    with pytest.raises(Exception, match="simulated crash"):
+        start(CrashOnce(spark, *paths)).awaitTermination()
+    start(stream_trips.TripMaintenance(spark, *paths)).awaitTermination()
+    assert_same(stream_trips.trip_table(spark, paths[1]).read(), sample_dir(), "job_trip_distance")
+    taxis = stream_trips.taxi_table(spark, paths[2]).read().select("taxi_id", "avg_distance")
+    assert_same(taxis, sample_dir(), "job_taxi_avg_distance")
