@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from taxitrace.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from taxitrace.operators.points import complete_points, is_complete, latest_by_key
+from taxitrace.sources.workspace import cut_lineage
 
 TS = "timestamp_trip_id"
 # Span of fix time, in seconds, handled by one window partition of a trip.
@@ -299,6 +300,9 @@ def trip_legs(
     t = track.withColumn(
         "_end", F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn("_prev", F.lag(point).over(w))
+    # The numbered rows, the slice offsets and the slice bridges all read t;
+    # stored once, the scan and its two shuffles run once instead of three times.
+    t = cut_lineage(t.select("trip_id", "_slice", TS, "seq", "lon", "lat", "_copies", "_end", "_prev"))
 
     slices = t.groupBy("trip_id", "_slice").agg(
         F.max("_end").alias("_n"), F.min(point).alias("_head"), F.max(point).alias("_tail")
