@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxitrace.sources.workspace import cut_lineage
+
 TS = "timestamp_trip_id"
 # Width, in seq values, of one window partition of a trip's arrival order.
 SEQ_SLICE = 1 << 20
@@ -61,7 +63,9 @@ def out_of_order_points(points: DataFrame, seq_slice: int = SEQ_SLICE) -> DataFr
     )
     copies = rows.groupBy("trip_id", "_s", "seq", TS).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("trip_id", "_s").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    copies = copies.withColumn("_before_in", F.max(TS).over(w))
+    # Both the rows and the slice maxima read the windowed copies; stored
+    # once, the scan and its shuffles are not run twice.
+    copies = cut_lineage(copies.withColumn("_before_in", F.max(TS).over(w)))
     slices = copies.groupBy("trip_id", "_s").agg(F.max(TS).alias("_smax"))
     w2 = Window.partitionBy("trip_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("trip_id", "_s", F.max("_smax").over(w2).alias("_before_slices"))

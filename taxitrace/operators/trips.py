@@ -370,7 +370,8 @@ def speed_outliers(
     track = _track(complete_points(points), "all", ("taxi_id",), slice_seconds)
     w = _slice_window()
     point = F.struct(TS, "seq", "lon", "lat")
-    t = track.withColumn("_prev", F.lag(point).over(w)).withColumn("_here", point)
+    # Inner legs and slice bridges both read the windowed rows: stored once.
+    t = cut_lineage(track.withColumn("_prev", F.lag(point).over(w)).withColumn("_here", point))
     inner = t.where(F.col("_prev").isNotNull()).select("trip_id", "_prev", "_here")
     slices = t.groupBy("trip_id", "_slice").agg(F.min(point).alias("_head"), F.max(point).alias("_tail"))
     w2 = Window.partitionBy("trip_id").orderBy("_slice")
