@@ -294,3 +294,18 @@ def test_trip_maintenance_survives_a_crash_before_the_trip_write(spark, run_dir)
     assert_same(stream_trips.trip_table(spark, paths[1]).read(), sample_dir(), "job_trip_distance")
     taxis = stream_trips.taxi_table(spark, paths[2]).read().select("taxi_id", "avg_distance")
     assert_same(taxis, sample_dir(), "job_taxi_avg_distance")
+
+
+def test_console_preview_shows_at_most_ten_records_per_batch(spark, run_dir):
+    src = split_table("gps_messages", 3, os.path.join(run_dir, "src"))
+    shown = []
+    fn = ingest.IngestBatch(spark, os.path.join(run_dir, "points"), show=lambda df, n: shown.append(len(df.take(n))))
+    q = (
+        message_stream(spark, src, options=ONE_FILE)
+        .writeStream.foreachBatch(fn)
+        .option("checkpointLocation", os.path.join(run_dir, "ckpt"))
+        .trigger(**DRAIN)
+        .start()
+    )
+    q.awaitTermination()
+    assert len(shown) == 3 and all(0 < n <= 10 for n in shown)
