@@ -309,3 +309,41 @@ def test_console_preview_shows_at_most_ten_records_per_batch(spark, run_dir):
     )
     q.awaitTermination()
     assert len(shown) == 3 and all(0 < n <= 10 for n in shown)
+
+
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_slice_state_matches_batch_on_random_deliveries(spark, run_dir, seed):
+    """Random made-up points: rewrites, incomplete versions, seq out of delivery order."""
+    import random
+
+    from taxitrace.operators import fleet
+
+    rnd = random.Random(seed)
+    rows = []
+    for seq in range(60):
+        trip = f"r{rnd.randrange(3)}"
+        flag = "True" if rnd.random() < 0.2 else "False"
+        # Fix time mostly follows arrival; some points are late or repeat a time.
+        ts = max(0, seq + rnd.choice([0, 0, 0, 1, -1, -4, -25]))
+        rows.append((trip, "C", f"x{rnd.randrange(3)}", ts, "A", flag,
+                     -8.6 + rnd.random() / 50, 41.1 + rnd.random() / 50, seq, None))
+    # Mostly in seq order, with some rows delivered a few places late.
+    order = sorted(range(len(rows)), key=lambda i: i + rnd.choice([0, 0, 0, 7, 15]))
+    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
+    batches = [[rows[i] for i in order[a:b]] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+    fn = stream_trips.TripMaintenance(
+        spark, os.path.join(run_dir, "points"), os.path.join(run_dir, "trips"),
+        os.path.join(run_dir, "taxis"), slice_seconds=10, block_seconds=20,
+    )
+    seen = []
+    for batch_id, batch in enumerate(batches):
+        seen += batch
+        fn(spark.createDataFrame(batch, schemas.POINT_LOG), batch_id)
+        measured = trips.keyed_trip_distance(spark.createDataFrame(seen, schemas.POINT_LOG))
+        expected = {r.trip_id: (r.taxi_id, r.distance) for r in measured.collect()}
+        got = {r.trip_id: (r.taxi_id, r.distance) for r in fn.trips.read().collect()}
+        assert got.keys() == expected.keys(), (seed, batch_id)
+        assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-9 for k, v in expected.items()), (seed, batch_id)
+        want = {r.taxi_id: r.avg_distance for r in fleet.taxi_avg_distance(measured).collect()}
+        have = {r.taxi_id: r.avg_distance for r in fn.taxis.read().collect()}
+        assert have.keys() == want.keys() and all(abs(have[k] - v) < 1e-9 for k, v in want.items()), (seed, batch_id)
