@@ -136,11 +136,12 @@ class TripMaintenance:
         )
         plan = arrived.join(before, SLICE_KEY, "left").withColumn("_append", after_stored).persist()
         fresh = None
+        stored = None
         try:
             parts = [self._appended(keyed, plan.where(F.col("_append")))]
-            redone = self._remeasured(plan.where(~F.col("_append")))
-            if redone is not None:
-                parts.append(redone)
+            stored = self._stored_points(plan.where(~F.col("_append")))
+            if stored is not None:
+                parts.append(self._remeasured(stored))
             fresh_slices = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
             self.slices.write(fresh_slices, batch_id)
 
@@ -152,8 +153,9 @@ class TripMaintenance:
             self.trips.write(fresh, batch_id, deleted_keys=gone)
         finally:
             plan.unpersist()
-            if fresh is not None:
-                fresh.unpersist()
+            for df in (stored, fresh):
+                if df is not None:
+                    df.unpersist()
 
     def _appended(self, keyed: DataFrame, plan: DataFrame) -> DataFrame:
         """Stored summaries extended by the batch's points that follow them."""
@@ -175,15 +177,18 @@ class TripMaintenance:
             F.greatest("max_seq", "_max_seq").alias("max_seq"),
         )
 
-    def _remeasured(self, plan: DataFrame) -> DataFrame | None:
-        """Summaries of late or rewritten slices, measured again from the stored points."""
+    def _stored_points(self, plan: DataFrame) -> DataFrame | None:
+        """The keyed stored points of the slices in ``plan`` (persisted), or None if there are none."""
         blocks = [r[0] for r in plan.select("fix_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
         if not blocks:
             return None
-        stored = self.points.read(
+        return self.points.read(
             partition_values=blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None,
             restrict=plan.select(*SLICE_KEY),
-        )
+        ).persist()
+
+    def _remeasured(self, stored: DataFrame) -> DataFrame:
+        """Summaries of late or rewritten slices, measured again from their stored points."""
         measured = trips.slice_summaries(stored.where(is_complete()), slice_seconds=self.slice_seconds)
         seqs = stored.groupBy(*SLICE_KEY).agg(F.max("seq").alias("max_seq"))
         return seqs.join(measured, SLICE_KEY, "left").select(
