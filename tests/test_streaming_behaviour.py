@@ -347,3 +347,20 @@ def test_slice_state_matches_batch_on_random_deliveries(spark, run_dir, seed):
         want = {r.taxi_id: r.avg_distance for r in fleet.taxi_avg_distance(measured).collect()}
         have = {r.taxi_id: r.avg_distance for r in fn.taxis.read().collect()}
         assert have.keys() == want.keys() and all(abs(have[k] - v) < 1e-9 for k, v in want.items()), (seed, batch_id)
+
+
+def test_late_points_read_only_their_block_of_the_point_log(spark, run_dir):
+    # Made-up points of one trip over three 20-second blocks.
+    rows = [("b1", "C", "x1", ts, "A", "False", -8.6 + ts / 1e4, 41.1, seq, None) for seq, ts in enumerate(range(0, 60, 5))]
+    fn = stream_trips.TripMaintenance(
+        spark, os.path.join(run_dir, "points"), os.path.join(run_dir, "trips"), slice_seconds=10, block_seconds=20
+    )
+    fn(spark.createDataFrame(rows, schemas.POINT_LOG), 0)
+    late = spark.createDataFrame([("b1", 2, 1)], "trip_id string, fix_slice long, fix_block long")
+    files = fn.points.read(partition_values=[1], restrict=late.select("trip_id", "fix_slice")).inputFiles()
+    assert files and all("/fix_block=1/" in f for f in files)
+    stored = fn._stored_points(late)
+    try:
+        assert {r.timestamp_trip_id for r in stored.collect()} == {20, 25}
+    finally:
+        stored.unpersist()
