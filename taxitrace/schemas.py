@@ -105,7 +105,8 @@ BLOCKED_POINT_LOG = T.StructType(
 # Per (trip, slice of fix time) with a stored point: the length of the legs
 # between its complete points, its first and last complete point, the
 # first-arrived complete point's taxi, the number of complete points and the
-# highest arrival seq stored in the slice (complete or not).
+# highest arrival seq stored in the slice (complete or not), and the block of
+# fix time the slice lies in (stored as a folder).
 _SLICE_POINT = T.StructType(
     [
         T.StructField("timestamp_trip_id", T.LongType()),
@@ -127,6 +128,7 @@ TRIP_SLICES = T.StructType(
         ),
         T.StructField("n_points", T.LongType()),
         T.StructField("max_seq", T.LongType()),
+        T.StructField("fix_block", T.LongType()),
     ]
 )
 

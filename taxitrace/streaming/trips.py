@@ -60,7 +60,8 @@ def point_log_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def slice_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, schemas.TRIP_SLICES, SLICE_KEY)
+    """Per (trip, slice) summaries, partitioned by block of fix time and batch."""
+    return KeyedTable(spark, path, schemas.TRIP_SLICES, SLICE_KEY, partition_by=["fix_block"])
 
 
 def trip_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -129,7 +130,13 @@ class TripMaintenance:
             keyed.unpersist()
 
     def _update(self, keyed: DataFrame, arrived: DataFrame, batch_id: int) -> None:
-        before = self.slices.read(before_version=batch_id, restrict=arrived.select(*SLICE_KEY))
+        # A slice's summary lies in the block of its fix time, so the previous
+        # summaries are read from the batch's blocks only.
+        blocks = self._blocks(arrived)
+        in_blocks = F.col("fix_block").isin(blocks) if blocks is not None else None
+        before = self.slices.read(
+            before_version=batch_id, where=in_blocks, restrict=arrived.select(*SLICE_KEY)
+        ).drop("fix_block")
         after_stored = F.col("max_seq").isNull() | (
             (F.col("_min_seq") > F.col("max_seq"))
             & (F.col("tail").isNull() | (F.col("_min_ts") > F.col(f"tail.{TS}")))
@@ -175,22 +182,28 @@ class TripMaintenance:
             F.least("first", "_new_first").alias("first"),
             (F.coalesce("n_points", F.lit(0)) + F.coalesce("_new_n_points", F.lit(0))).cast("long").alias("n_points"),
             F.greatest("max_seq", "_max_seq").alias("max_seq"),
+            "fix_block",
         )
 
+    @staticmethod
+    def _blocks(slices: DataFrame) -> list | None:
+        """The distinct blocks of ``slices``, or None when there are more than the bound."""
+        blocks = [r[0] for r in slices.select("fix_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
+        return blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None
+
     def _stored_points(self, plan: DataFrame) -> DataFrame | None:
         """The keyed stored points of the slices in ``plan`` (persisted), or None if there are none."""
-        blocks = [r[0] for r in plan.select("fix_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
-        if not blocks:
+        if plan.isEmpty():
             return None
         return self.points.read(
-            partition_values=blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None,
+            partition_values=self._blocks(plan),
             restrict=plan.select(*SLICE_KEY),
         ).persist()
 
     def _remeasured(self, stored: DataFrame) -> DataFrame:
         """Summaries of late or rewritten slices, measured again from their stored points."""
         measured = trips.slice_summaries(stored.where(is_complete()), slice_seconds=self.slice_seconds)
-        seqs = stored.groupBy(*SLICE_KEY).agg(F.max("seq").alias("max_seq"))
+        seqs = stored.groupBy(*SLICE_KEY).agg(F.max("seq").alias("max_seq"), F.min("fix_block").alias("fix_block"))
         return seqs.join(measured, SLICE_KEY, "left").select(
             *SLICE_KEY,
             F.coalesce("km", F.lit(0.0)).alias("km"),
@@ -199,6 +212,7 @@ class TripMaintenance:
             "first",
             F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
             "max_seq",
+            "fix_block",
         )
 
     def _update_taxis(self, touched_trips: DataFrame, fresh: DataFrame, batch_id: int) -> None:
