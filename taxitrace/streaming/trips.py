@@ -121,19 +121,19 @@ class TripMaintenance:
                 )
                 .persist()
             )
-            if arrived.isEmpty():
+            blocks = self._blocks(arrived)
+            if not blocks:
                 return
-            self._update(keyed, arrived, batch_id)
+            self._update(keyed, arrived, blocks, batch_id)
         finally:
             if arrived is not None:
                 arrived.unpersist()
             keyed.unpersist()
 
-    def _update(self, keyed: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+    def _update(self, keyed: DataFrame, arrived: DataFrame, blocks: list, batch_id: int) -> None:
         # A slice's summary lies in the block of its fix time, so the previous
         # summaries are read from the batch's blocks only.
-        blocks = self._blocks(arrived)
-        in_blocks = F.col("fix_block").isin(blocks) if blocks is not None else None
+        in_blocks = F.col("fix_block").isin(blocks) if len(blocks) <= MAX_PRUNED_BLOCKS else None
         before = self.slices.read(
             before_version=batch_id, where=in_blocks, restrict=arrived.select(*SLICE_KEY)
         ).drop("fix_block")
@@ -186,17 +186,17 @@ class TripMaintenance:
         )
 
     @staticmethod
-    def _blocks(slices: DataFrame) -> list | None:
-        """The distinct blocks of ``slices``, or None when there are more than the bound."""
-        blocks = [r[0] for r in slices.select("fix_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
-        return blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None
+    def _blocks(slices: DataFrame) -> list:
+        """The distinct blocks of ``slices``; more than ``MAX_PRUNED_BLOCKS`` means too many to name."""
+        return [r[0] for r in slices.select("fix_block").distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()]
 
     def _stored_points(self, plan: DataFrame) -> DataFrame | None:
         """The keyed stored points of the slices in ``plan`` (persisted), or None if there are none."""
-        if plan.isEmpty():
+        blocks = self._blocks(plan)
+        if not blocks:
             return None
         return self.points.read(
-            partition_values=self._blocks(plan),
+            partition_values=blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None,
             restrict=plan.select(*SLICE_KEY),
         ).persist()
 
