@@ -135,9 +135,27 @@ class KeyedTable:
         are shuffled.  ``partition_values`` reads only those partitions (see
         ``log``).
         """
-        log = self.log(partition_values)
+        log = self.select_log(before_version, where=where, restrict=restrict, partition_values=partition_values)
         if log is None:
             return self.spark.createDataFrame([], self.schema)
+        return self.reduce(log)
+
+    def select_log(
+        self,
+        before_version: int | None = None,
+        *,
+        where: Column | None = None,
+        restrict: DataFrame | None = None,
+        partition_values: Sequence | None = None,
+    ) -> DataFrame | None:
+        """The stored rows ``read`` would reduce (same arguments), not yet reduced.
+
+        Lets one filtered read of the log serve several reductions, such as
+        the table before and after a version.
+        """
+        log = self.log(partition_values)
+        if log is None:
+            return None
         if before_version is not None:
             log = log.where(F.col(VERSION) < F.lit(before_version))
         if where is not None:
@@ -145,6 +163,10 @@ class KeyedTable:
         if restrict is not None:
             cond = [log[c].eqNullSafe(restrict[c]) for c in restrict.columns]
             log = log.join(restrict, cond, "left_semi")
+        return log
+
+    def reduce(self, log: DataFrame) -> DataFrame:
+        """Per key the last stored row of ``log`` by the order columns, deletions applied."""
         rest = [c for c in self._stored.fieldNames() if c not in self.keys and c not in self.order_by]
         latest = log.groupBy(*self.keys).agg(F.max(F.struct(*self.order_by, *rest)).alias("_row"))
         return latest.where(~F.col(f"_row.{DELETED}")).select(

@@ -21,8 +21,10 @@ work of a micro-batch grows with what it touched, not with what is stored:
    reduction) and upserted into the trip table; touched trips left without a
    complete point are deleted;
 4. optionally the taxi table -- trip count and total km per taxi -- is moved
-   by the difference between the touched trips' previous and new rows, so a
-   trip whose first-seen taxi changes leaves the old taxi and joins the new.
+   by the difference between the touched trips' previous and new rows (the
+   previous rows restitched from the same read of the slice log, as of the
+   versions before the batch), so a trip whose first-seen taxi changes leaves
+   the old taxi and joins the new.
 
 Every write replaces ``version=<batch_id>`` and every "previous" state is read
 as of the versions before the current batch, so a batch replayed after a
@@ -41,6 +43,7 @@ from taxitrace import schemas
 from taxitrace.operators import trips
 from taxitrace.operators.points import is_complete, latest_by_key
 from taxitrace.sources import KeyedTable
+from taxitrace.sources.keyed import VERSION
 
 TS = trips.TS
 KEY = ["trip_id", TS]
@@ -142,8 +145,7 @@ class TripMaintenance:
             & (F.col("tail").isNull() | (F.col("_min_ts") > F.col(f"tail.{TS}")))
         )
         plan = arrived.join(before, SLICE_KEY, "left").withColumn("_append", after_stored).persist()
-        fresh = None
-        stored = None
+        fresh = stored = trip_log = None
         try:
             parts = [self._appended(keyed, plan.where(F.col("_append")))]
             stored = self._stored_points(plan.where(~F.col("_append")))
@@ -152,15 +154,22 @@ class TripMaintenance:
             fresh_slices = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
             self.slices.write(fresh_slices, batch_id)
 
+            # One read of the touched trips' slice log serves both the new
+            # trip rows and, for the taxi differences, the previous ones
+            # (a trip row is always the stitch of its slices as then stored).
             touched_trips = arrived.select("trip_id").distinct()
-            fresh = trips.trips_from_slices(self.slices.read(restrict=touched_trips)).persist()
+            trip_log = self.slices.select_log(restrict=touched_trips).persist()
+            fresh = trips.trips_from_slices(self.slices.reduce(trip_log)).persist()
             gone = touched_trips.join(fresh, "trip_id", "left_anti")
             if self.taxis is not None:
-                self._update_taxis(touched_trips, fresh, batch_id)
+                previous = trips.trips_from_slices(
+                    self.slices.reduce(trip_log.where(F.col(VERSION) < F.lit(batch_id)))
+                )
+                self._update_taxis(previous, fresh, batch_id)
             self.trips.write(fresh, batch_id, deleted_keys=gone)
         finally:
             plan.unpersist()
-            for df in (stored, fresh):
+            for df in (stored, fresh, trip_log):
                 if df is not None:
                     df.unpersist()
 
@@ -215,11 +224,10 @@ class TripMaintenance:
             "fix_block",
         )
 
-    def _update_taxis(self, touched_trips: DataFrame, fresh: DataFrame, batch_id: int) -> None:
-        """Move each affected taxi's count and total by its trips' old and new rows."""
-        before = self.trips.read(before_version=batch_id, restrict=touched_trips)
+    def _update_taxis(self, previous: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        """Move each affected taxi's count and total by its trips' previous and new rows."""
         delta = (
-            before.select("taxi_id", (-F.col("distance")).alias("_km"), F.lit(-1).cast("long").alias("_n"))
+            previous.select("taxi_id", (-F.col("distance")).alias("_km"), F.lit(-1).cast("long").alias("_n"))
             .unionByName(fresh.select("taxi_id", F.col("distance").alias("_km"), F.lit(1).cast("long").alias("_n")))
             .groupBy("taxi_id")
             .agg(F.sum("_km").alias("_km"), F.sum("_n").alias("_n"))
