@@ -371,3 +371,22 @@ def test_daily_distance_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert days["UTC"] == [("1970-01-01", 1), ("1970-01-02", 1)]
     assert days["America/Los_Angeles"] == days["UTC"] == days["Asia/Tokyo"]
+
+
+def test_compacted_keyed_table_sorts_before_a_new_run(spark, scratch_dir):
+    import os
+    import uuid
+
+    from taxitrace.sources import KeyedTable
+
+    # Made-up trip rows.
+    base = os.path.join(scratch_dir, f"keyed-{uuid.uuid4().hex[:8]}")
+    old = KeyedTable(spark, os.path.join(base, "old"), schemas.TRIPS, ["trip_id"])
+    old.write(spark.createDataFrame([("a", "x1", 1.0), ("b", "x1", 2.0)], schemas.TRIPS), 7)
+    old.write(spark.createDataFrame([("a", "x1", 1.5)], schemas.TRIPS), 8)
+    new = KeyedTable(spark, os.path.join(base, "new"), schemas.TRIPS, ["trip_id"])
+    assert old.compact_into(new, -1) == 2
+    new.write(spark.createDataFrame([("b", "x2", 2.5)], schemas.TRIPS), 0)
+    got = {r.trip_id: (r.taxi_id, r.distance) for r in new.read().collect()}
+    assert got == {"a": ("x1", 1.5), "b": ("x2", 2.5)}
+    assert {r.trip_id for r in new.read(before_version=0).collect()} == {"a", "b"}
