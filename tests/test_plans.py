@@ -73,3 +73,24 @@ def test_polyline_lengths_need_no_window(tables):
     plan = plan_of(polyline.polyline_trip_distance(tables["trip_records"]))
     assert "Window" not in plan
     assert exchanges(plan) == 1  # the distinct of whole records
+
+
+@pytest.mark.parametrize("build", ["legs", "outliers", "late"])
+def test_branching_reports_scan_the_points_once(tables, build):
+    """Reports whose plans branch on one windowed intermediate read the points once.
+
+    The single scan runs when the intermediate is stored; every branch of the
+    returned plan then reads the stored copy, never the table.
+    """
+    from taxitrace.operators import diagnostics
+
+    pts = tables["gps_points"]
+    df = {
+        "legs": lambda: trips.trip_legs(pts),
+        "outliers": lambda: trips.speed_outliers(pts),
+        "late": lambda: diagnostics.out_of_order_points(pts),
+    }[build]()
+    plan = plan_of(df)
+    assert re.findall(r"Scan parquet [^\n]*", plan) == []
+    assert "Scan ExistingRDD" in plan
+    df.count()
