@@ -53,8 +53,10 @@ def _phrase_rows(keys: list[np.ndarray], ids: list[np.ndarray], words: list[np.n
         settled = np.bincount(group)[group] > 1 if len(key) else first
         travels = ~first
     own = mix(key + mix(doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)))
+    # Back in the order of the texts, in which neighbouring rows compress well.
+    back = np.argsort(order)
     return pa.RecordBatch.from_arrays(
-        [as_long(np.where(travels, own, key)), pa.array(doc), pa.array(word), pa.array(settled)],
+        [as_long(np.where(travels, own, key)[back]), pa.array(doc[back]), pa.array(word[back]), pa.array(settled[back])],
         ["key", "doc_id", "word", "settled"],
     )
 
@@ -130,15 +132,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     Returns doc_id, n_words (before), n_removed and text: the words that stay,
     joined by one space.  What is removed depends only on the given texts, not
     on what remains of them.  A null or blank text has no words and gives an
-    empty text.  Documents without a doc_id, or with fewer words than a window,
-    lose nothing.  An empty table gives no rows.
+    empty text.  Documents with fewer words than a window lose nothing.  Rows
+    without a doc_id are left out.  An empty table gives no rows.
     """
     if window < PERIOD + 1:
         raise ValueError(f"a window needs more than {PERIOD} words")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Both joins below read the texts dealt by doc_id; alike to the last filter, they share one shuffle.
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     of_phrase = Window.partitionBy("key")
     shared = (
-        texts.filter("doc_id is not null and text is not null")
+        texts.filter("text is not null")
         .mapInArrow(_anchors(window), _PHRASES)
         .withColumn("n", F.count("*").over(of_phrase))
         .filter("settled or n > 1")
