@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxitrace.llm import exact_dedup, near_dedup, passages
+from taxitrace.llm import exact_dedup, mixing, near_dedup, packing, passages
 from taxitrace.sources import table_path
 
 
+# Byte-level BPE vocabulary in the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_50k.tiktoken"
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 
@@ -28,3 +34,16 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stands for each text, and how many have it."""
     return exact_dedup.exact_duplicates(read_documents(spark, base_dir))
+
+
+def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a digest of its token ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return packing.pack_documents(read_documents(spark, base_dir), vocabulary).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corpus with small sources repeated and large ones thinned, in random order."""
+    return mixing.mix_sources(read_documents(spark, base_dir))
