@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxitrace.llm import exact_dedup, mixing, near_dedup, packing, passages
+from taxitrace.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, toxicity
 from taxitrace.sources import table_path
 
 
@@ -19,6 +19,10 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 
 
+def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, "labels"))
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words removed from each document because an earlier one has the same passage, with a digest of the rest."""
     return passages.remove_repeated_passages(read_documents(spark, base_dir)).select(
@@ -47,3 +51,13 @@ def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus with small sources repeated and large ones thinned, in random order."""
     return mixing.mix_sources(read_documents(spark, base_dir))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.toxicity_scores(read_documents(spark, base_dir), read_labels(spark, base_dir))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is good enough to train on."""
+    return quality.quality_scores(read_documents(spark, base_dir), read_labels(spark, base_dir))
