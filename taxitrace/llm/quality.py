@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from taxitrace.llm.labels import held_out, training_texts
 from taxitrace.llm.text import as_long, mix, phrase_hashes, texts_of
+from taxitrace.sources import broadcast_if_small
 
 DIMENSIONS = 64
 HIDDEN = 32
@@ -32,6 +33,7 @@ MAX_TRAINING = 20_000
 THRESHOLD = 0.3
 FOLDS, HELD_OUT_FOLD = 5, 0
 BLOCK_WORDS = 1 << 18
+BROADCAST_IDS = 1_000_000
 
 # Lower case (also every byte of other letters), upper case, digits; other characters stand for themselves.
 _KINDS = np.arange(256, dtype=np.uint64)
@@ -208,7 +210,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     that repeat or lack a doc_id (held_out is then null).
     """
     forms = form_vectors(docs)
-    sample = training_texts(docs, labels, "quality", FOLDS, HELD_OUT_FOLD).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING)
+    sample = training_texts(docs, labels, "quality", FOLDS, HELD_OUT_FOLD, MAX_TRAINING)
     rows = sample.select("text", "label").mapInArrow(_pool(forms), "label int, vector binary").toPandas()
     x = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, DIMENSIONS + 1).astype(np.float64)
     network = train_network(x, rows["label"].to_numpy(np.float64))
@@ -223,3 +225,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .mapInArrow(score, "doc_id long, score double")
         .select("doc_id", held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
     )
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that the classifier rejects; columns and texts unchanged.
+
+    Rows without a doc_id go with the rejected ones.
+    """
+    good = quality_scores(docs, labels).filter("predicted = 1").select("doc_id").distinct()
+    return docs.join(broadcast_if_small(good, BROADCAST_IDS), "doc_id", "left_semi")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxitrace.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, toxicity
+from taxitrace.llm import exact_dedup, mixing, near_dedup, packing, passages, personal_data, quality, toxicity
 from taxitrace.sources import table_path
 
 
@@ -61,3 +61,21 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is good enough to train on."""
     return quality.quality_scores(read_documents(spark, base_dir), read_labels(spark, base_dir))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much personal data of each kind each document has, and where."""
+    found = personal_data.find_personal_data(read_documents(spark, base_dir))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed("sure"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

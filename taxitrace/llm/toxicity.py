@@ -182,8 +182,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         np.append(telling["expression"].to_numpy(np.uint64), np.uint64(2**63)),
         np.vstack((telling[["difference", "less_toxic", "less_ordinary"]].to_numpy(float), np.zeros(3))),
     )
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING).select("text", "label")
-    rows = sample.mapInArrow(_gather(model, "label"), "label int, overall double, strongest double").toPandas()
+    sample = training_texts(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD, MAX_TRAINING)
+    rows = sample.select("text", "label").mapInArrow(_gather(model, "label"), "label int, overall double, strongest double").toPandas()
     weights = fit_logistic(rows[["overall", "strongest"]].to_numpy(float), rows["label"].to_numpy(float))
     margin = F.lit(float(weights[2])) + F.col("overall") * float(weights[0]) + F.col("strongest") * float(weights[1])
     return (
