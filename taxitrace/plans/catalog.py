@@ -344,13 +344,19 @@ def end_to_end_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFram
 # available-now trigger (drain, then stop) and returns the table it keeps.
 
 
-def _file_options(name: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"{name}.parquet"}
+# Files in one micro-batch at most, so a first run over a large backlog takes several.
+BACKLOG = {"maxFilesPerTrigger": "1000"}
+
+
+def _stream_path(base_dir: str, name: str) -> str:
+    """A pattern that matches a table stored as one file and as a folder of part files."""
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _run_ingest(spark: SparkSession, base_dir: str, label: str, **kw) -> str:
     run = new_run_dir(spark, label)
-    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    msgs = message_stream(spark, _stream_path(base_dir, "gps_messages"), options=BACKLOG)
     query = stream_ingest_jobs.start_ingest(
         msgs, sub(run, "points"), sub(run, "_checkpoint"), trigger={"availableNow": True}, **kw
     )
@@ -378,7 +384,7 @@ def stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw and enriched point tables from one stream; returns the enriched table."""
     label = "stream_enrich"
     run = new_run_dir(spark, label)
-    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    msgs = message_stream(spark, _stream_path(base_dir, "gps_messages"), options=BACKLOG)
     query = stream_ingest_jobs.start_ingest(
         msgs,
         sub(run, "points"),
@@ -394,7 +400,7 @@ def stream_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """One pass to console preview, raw table and enriched table; reports rows per table."""
     run = new_run_dir(spark, "stream_fanout")
-    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    msgs = message_stream(spark, _stream_path(base_dir, "gps_messages"), options=BACKLOG)
     query = stream_ingest_jobs.start_ingest(
         msgs,
         sub(run, "points"),
@@ -414,7 +420,7 @@ def stream_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_lookup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrichment against the lookup states in force when each message arrived."""
     run = new_run_dir(spark, "stream_lookup_refresh")
-    msgs = message_stream(spark, base_dir, options=_file_options("gps_messages"))
+    msgs = message_stream(spark, _stream_path(base_dir, "gps_messages"), options=BACKLOG)
     query = stream_ingest_jobs.start_ingest(
         msgs,
         sub(run, "points"),
@@ -429,7 +435,7 @@ def stream_lookup_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _run_trip_maintenance(spark: SparkSession, base_dir: str, label: str, with_taxis: bool) -> str:
     run = new_run_dir(spark, label)
-    pts = point_stream(spark, base_dir, options=_file_options("gps_points"))
+    pts = point_stream(spark, _stream_path(base_dir, "gps_points"), options=BACKLOG)
     query = stream_trip_jobs.start_trip_maintenance(
         pts,
         sub(run, "points"),

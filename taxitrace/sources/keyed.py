@@ -2,10 +2,11 @@
 
 Parquet has no ``MERGE``.  A keyed table is therefore a folder of versions,
 ``<path>/version=<n>/``: every write lands in its own version and replaces
-that version only (dynamic partition overwrite), so replaying a write -- a
-retried task, a re-run micro-batch -- rewrites the same files instead of
-adding duplicates.  Readers take, per key, the row that sorts last by the
-table's order columns (the version by default).  A row flagged ``_deleted``
+that version only, so replaying a write -- a re-run micro-batch, say --
+rewrites the same files instead of adding duplicates.  The version only names
+the write; every row also has the time at which its write began.  Readers take,
+per key, the row that sorts last by the table's order columns (the write time
+by default), so batch jobs and streams can write to one table in any order.  A row flagged ``_deleted``
 removes its key.  Rows of keys absent from a write are kept untouched, which
 a plain overwrite of the table would lose.
 
@@ -20,6 +21,7 @@ semi-joins the log with the wanted keys before the reduction.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -30,6 +32,8 @@ from pyspark.sql import types as T
 
 VERSION = "version"
 DELETED = "_deleted"
+# When the row's write began, in microseconds since the epoch.
+WRITTEN = "_written"
 
 
 class KeyedTable:
@@ -41,7 +45,7 @@ class KeyedTable:
         path: str,
         schema: T.StructType,
         keys: Sequence[str],
-        order_by: Sequence[str] = (VERSION,),
+        order_by: Sequence[str] = (WRITTEN,),
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -53,7 +57,7 @@ class KeyedTable:
         self.partition_by = list(partition_by)
         self._stored = T.StructType(
             list(schema.fields)
-            + [T.StructField(DELETED, T.BooleanType()), T.StructField(VERSION, T.LongType())]
+            + [T.StructField(DELETED, T.BooleanType()), T.StructField(WRITTEN, T.LongType()), T.StructField(VERSION, T.LongType())]
         )
 
     def write(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> int:
@@ -71,13 +75,16 @@ class KeyedTable:
             ).withColumn(DELETED, F.lit(True))
             data = data.unionByName(tomb)
         obs = Observation(f"keyed_write_{uuid.uuid4().hex}")
+        data = data.withColumn(WRITTEN, F.lit(time.time_ns() // 1000)).observe(obs, F.count_if(~F.col(DELETED)).alias("rows"))
+        if not self.partition_by:
+            # A plain overwrite also clears the version when there are no rows.
+            data.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/{VERSION}={version}")
+            return int(obs.get["rows"] or 0)
         data = data.withColumn(VERSION, F.lit(version).cast("long"))
-        if self.partition_by:
-            # One file per partition folder and write, with hot partitions
-            # split by adaptive execution, instead of one per task and folder.
-            data = data.hint("rebalance", *self.partition_by)
+        # One file per partition folder and write, with hot partitions split by
+        # adaptive execution, instead of one per task and folder.
         (
-            data.observe(obs, F.count_if(~F.col(DELETED)).alias("rows"))
+            data.hint("rebalance", *self.partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by, VERSION)
@@ -118,7 +125,7 @@ class KeyedTable:
 
     def read(
         self,
-        before_version: int | None = None,
+        without_version: int | None = None,
         *,
         where: Column | None = None,
         restrict: DataFrame | None = None,
@@ -126,8 +133,8 @@ class KeyedTable:
     ) -> DataFrame:
         """The current table: per key the last row by the order columns, deletions applied.
 
-        ``before_version`` reads the table as it stood before that version was
-        written, which keeps a replayed write deterministic.  ``where`` is a
+        ``without_version`` leaves out one version: the latest write, when it is
+        repeated, must not see its own first attempt.  ``where`` is a
         filter on columns the key determines (partition columns prune whole
         folders); ``restrict`` keeps the keys matching its rows, whose columns
         must be key columns or determined by the key.  Nulls match nulls.
@@ -135,14 +142,14 @@ class KeyedTable:
         are shuffled.  ``partition_values`` reads only those partitions (see
         ``log``).
         """
-        log = self.select_log(before_version, where=where, restrict=restrict, partition_values=partition_values)
+        log = self.select_log(without_version, where=where, restrict=restrict, partition_values=partition_values)
         if log is None:
             return self.spark.createDataFrame([], self.schema)
         return self.reduce(log)
 
     def select_log(
         self,
-        before_version: int | None = None,
+        without_version: int | None = None,
         *,
         where: Column | None = None,
         restrict: DataFrame | None = None,
@@ -156,8 +163,8 @@ class KeyedTable:
         log = self.log(partition_values)
         if log is None:
             return None
-        if before_version is not None:
-            log = log.where(F.col(VERSION) < F.lit(before_version))
+        if without_version is not None:
+            log = log.where(F.col(VERSION) != F.lit(without_version))
         if where is not None:
             log = log.where(where)
         if restrict is not None:
@@ -176,3 +183,13 @@ class KeyedTable:
     def compact_into(self, target: KeyedTable, version: int) -> int:
         """Write the current view as a single version of ``target`` (a new location)."""
         return target.write(self.read(), version)
+
+
+def stream_version(batch: DataFrame, batch_id: int) -> int:
+    """The version of a micro-batch: the same when it is replayed, another for every other query.
+
+    A query keeps its id as long as it keeps its checkpoint, while batch ids
+    start from 0 with each new one.  Outside a stream it is the batch id.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return batch_id if query is None else (uuid.UUID(query).int >> 97 << 32) + batch_id

@@ -13,7 +13,7 @@ Every micro-batch runs one ``foreachBatch`` function that
 
 Both tables are ``KeyedTable``s ordered by ``(kafka_ts, kafka_partition,
 kafka_offset)``, so the latest message per key wins whatever the micro-batch
-boundaries, and each batch writes ``version=<batch_id>``: when a batch is
+boundaries, and each batch writes a version of its own: when a batch is
 replayed after a crash (the checkpoint commits only after the function
 returns) both tables are rewritten for that batch, which repairs a half-done
 batch and adds no duplicates.
@@ -31,6 +31,7 @@ from taxitrace import schemas
 from taxitrace.operators import enrich, wire
 from taxitrace.operators.points import latest_by_key
 from taxitrace.sources import KeyedTable, read_lookup, read_table
+from taxitrace.sources.keyed import stream_version
 
 ARRIVAL = schemas.ARRIVAL_COLUMNS
 KEY = ["trip_id", "timestamp_trip_id"]
@@ -91,16 +92,17 @@ class IngestBatch:
         return enrich.enrich_points(parsed, call_type, day_type, columns=STORED_POINT_COLUMNS)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = stream_version(batch, batch_id)
         if self.preview_rows:
             self.show(batch, self.preview_rows)
         parsed = wire.parse_messages(batch, self.dialect, self.on_error, keep=ARRIVAL)
         if self.enriched is None:
-            self.raw.write(_latest(parsed), batch_id)
+            self.raw.write(_latest(parsed), version)
             return
         parsed = parsed.persist()
         try:
-            self.raw.write(_latest(parsed), batch_id)
-            self.enriched.write(_latest(self._enrich(parsed)), batch_id)
+            self.raw.write(_latest(parsed), version)
+            self.enriched.write(_latest(self._enrich(parsed)), version)
         finally:
             parsed.unpersist()
 

@@ -26,9 +26,8 @@ work of a micro-batch grows with what it touched, not with what is stored:
    versions before the batch), so a trip whose first-seen taxi changes leaves
    the old taxi and joins the new.
 
-Every write replaces ``version=<batch_id>`` and every "previous" state is read
-as of the versions before the current batch, so a batch replayed after a
-crash computes and writes exactly the same rows.  Once the stream has caught
+Every batch writes a version of its own and every "previous" state is read
+without that version, so a batch replayed after a crash computes and writes exactly the same rows.  Once the stream has caught
 up, the trip table equals the batch job over the whole point log, independent
 of how the stream was cut into batches.
 """
@@ -43,7 +42,7 @@ from taxitrace import schemas
 from taxitrace.operators import trips
 from taxitrace.operators.points import is_complete, latest_by_key
 from taxitrace.sources import KeyedTable
-from taxitrace.sources.keyed import VERSION
+from taxitrace.sources.keyed import VERSION, stream_version
 
 TS = trips.TS
 KEY = ["trip_id", TS]
@@ -103,6 +102,7 @@ class TripMaintenance:
         self.taxis = taxi_table(spark, taxis_path) if taxis_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = stream_version(batch, batch_id)
         keyed = (
             latest_by_key(batch, KEY, ["seq"], schemas.POINT_LOG_COLUMNS)
             .withColumn("fix_block", _block(self.block_seconds))
@@ -111,7 +111,7 @@ class TripMaintenance:
         )
         arrived = None
         try:
-            self.points.write(keyed, batch_id)
+            self.points.write(keyed, version)
             # Per touched slice: where the batch's points start, in fix time
             # and in arrival order.
             arrived = (
@@ -127,18 +127,18 @@ class TripMaintenance:
             blocks = self._blocks(arrived)
             if not blocks:
                 return
-            self._update(keyed, arrived, blocks, batch_id)
+            self._update(keyed, arrived, blocks, version)
         finally:
             if arrived is not None:
                 arrived.unpersist()
             keyed.unpersist()
 
-    def _update(self, keyed: DataFrame, arrived: DataFrame, blocks: list, batch_id: int) -> None:
+    def _update(self, keyed: DataFrame, arrived: DataFrame, blocks: list, version: int) -> None:
         # A slice's summary lies in the block of its fix time, so the previous
         # summaries are read from the batch's blocks only.
         in_blocks = F.col("fix_block").isin(blocks) if len(blocks) <= MAX_PRUNED_BLOCKS else None
         before = self.slices.read(
-            before_version=batch_id, where=in_blocks, restrict=arrived.select(*SLICE_KEY)
+            without_version=version, where=in_blocks, restrict=arrived.select(*SLICE_KEY)
         ).drop("fix_block")
         after_stored = F.col("max_seq").isNull() | (
             (F.col("_min_seq") > F.col("max_seq"))
@@ -152,7 +152,7 @@ class TripMaintenance:
             if stored is not None:
                 parts.append(self._remeasured(stored))
             fresh_slices = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            self.slices.write(fresh_slices, batch_id)
+            self.slices.write(fresh_slices, version)
 
             # One read of the touched trips' slice log serves both the new
             # trip rows and, for the taxi differences, the previous ones
@@ -163,10 +163,10 @@ class TripMaintenance:
             gone = touched_trips.join(fresh, "trip_id", "left_anti")
             if self.taxis is not None:
                 previous = trips.trips_from_slices(
-                    self.slices.reduce(trip_log.where(F.col(VERSION) < F.lit(batch_id)))
+                    self.slices.reduce(trip_log.where(F.col(VERSION) != F.lit(version)))
                 )
-                self._update_taxis(previous, fresh, batch_id)
-            self.trips.write(fresh, batch_id, deleted_keys=gone)
+                self._update_taxis(previous, fresh, version)
+            self.trips.write(fresh, version, deleted_keys=gone)
         finally:
             plan.unpersist()
             for df in (stored, fresh, trip_log):
@@ -224,7 +224,7 @@ class TripMaintenance:
             "fix_block",
         )
 
-    def _update_taxis(self, previous: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+    def _update_taxis(self, previous: DataFrame, fresh: DataFrame, version: int) -> None:
         """Move each affected taxi's count and total by its trips' previous and new rows."""
         delta = (
             previous.select("taxi_id", (-F.col("distance")).alias("_km"), F.lit(-1).cast("long").alias("_n"))
@@ -232,7 +232,7 @@ class TripMaintenance:
             .groupBy("taxi_id")
             .agg(F.sum("_km").alias("_km"), F.sum("_n").alias("_n"))
         )
-        old = self.taxis.read(before_version=batch_id, restrict=delta.select("taxi_id"))
+        old = self.taxis.read(without_version=version, restrict=delta.select("taxi_id"))
         moved = delta.join(old, delta["taxi_id"].eqNullSafe(old["taxi_id"]), "left").select(
             delta["taxi_id"],
             (F.coalesce(old["trip_count"], F.lit(0)) + F.col("_n")).alias("trip_count"),
@@ -247,7 +247,7 @@ class TripMaintenance:
                 "avg_distance", F.col("total_distance") / F.col("trip_count")
             )
             gone = moved.where(F.col("trip_count") <= 0).select("taxi_id")
-            self.taxis.write(current, batch_id, deleted_keys=gone)
+            self.taxis.write(current, version, deleted_keys=gone)
         finally:
             moved.unpersist()
 

@@ -12,12 +12,19 @@ from taxitrace.plans import reference_sql
 from taxitrace.schemas import TABLES
 
 
+def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and odd; it must be given."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path += "/*.parquet"
+        if os.path.exists(path) or path.endswith("/*.parquet"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

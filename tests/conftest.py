@@ -10,11 +10,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd; it must be given."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -41,4 +36,4 @@ def scratch_dir():
 
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def tables_dir(request):
-    return os.path.join(data_root(), request.param)
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

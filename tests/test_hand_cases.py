@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -374,7 +375,6 @@ def test_daily_distance_ignores_session_time_zone(spark):
 
 
 def test_compacted_keyed_table_sorts_before_a_new_run(spark, scratch_dir):
-    import os
     import uuid
 
     from taxitrace.sources import KeyedTable
@@ -389,4 +389,33 @@ def test_compacted_keyed_table_sorts_before_a_new_run(spark, scratch_dir):
     new.write(spark.createDataFrame([("b", "x2", 2.5)], schemas.TRIPS), 0)
     got = {r.trip_id: (r.taxi_id, r.distance) for r in new.read().collect()}
     assert got == {"a": ("x1", 1.5), "b": ("x2", 2.5)}
-    assert {r.trip_id for r in new.read(before_version=0).collect()} == {"a", "b"}
+    assert {r.trip_id for r in new.read(without_version=0).collect()} == {"a", "b"}
+
+
+def test_a_new_checkpoint_keeps_stored_rows_and_the_latest_write_wins(spark, scratch_dir):
+    """Rows are made up for the test."""
+    from taxitrace.sources import KeyedTable
+    from taxitrace.sources.keyed import stream_version
+
+    base = os.path.join(scratch_dir, "rerun")
+    table = KeyedTable(spark, os.path.join(base, "trips"), schemas.TRIPS, ["trip_id"])
+
+    def stream(name, rows):
+        source = os.path.join(base, f"in-{name}")
+        spark.createDataFrame(rows, schemas.TRIPS).coalesce(1).write.parquet(source)
+        query = (
+            spark.readStream.schema(schemas.TRIPS)
+            .parquet(source)
+            .writeStream.foreachBatch(lambda df, i: table.write(df, stream_version(df, i)) and None)
+            .option("checkpointLocation", os.path.join(base, f"checkpoint-{name}"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    stream("one", [("a", "t", 1.0), ("b", "t", 1.0)])
+    table.write(spark.createDataFrame([("b", "t", 2.0)], schemas.TRIPS), 10**15)
+    stream("two", [("b", "t", 3.0), ("c", "t", 3.0)])
+    assert {(r.trip_id, r.distance) for r in table.read().collect()} == {("a", 1.0), ("b", 3.0), ("c", 3.0)}
+    table.write(spark.createDataFrame([], schemas.TRIPS), 10**15)
+    assert table.read_version(10**15).count() == 0

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from taxitrace.operators import enrich, polyline, trips, wire
 from taxitrace.sources import read_named
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_root
+from compare import data_root
 from taxitrace.functions.geo import great_circle_km
 from taxitrace.operators import fleet, trips
 from taxitrace.sources import read_named

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_root
+from compare import data_root
 from taxitrace import schemas
 from taxitrace.operators import trips
 from taxitrace.plans import reference_sql
