@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -112,8 +113,10 @@ def train_tagger(docs: DataFrame) -> Tagger:
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     """The spans that the tagger sees in each text."""
     starts = [window_starts(t) for t in texts]
-    windows = [_symbols(t, s) for t, at in zip(texts, starts) for s in at]
-    tags = iter([w for i in range(0, len(windows), BLOCK_WINDOWS) for w in tagger.decode(np.stack(windows[i : i + BLOCK_WINDOWS]))])
+    windows = (_symbols(t, s) for t, at in zip(texts, starts) for s in at)
+    # Lazily, so that long texts need no more than one block of windows at a time.
+    blocks = iter(lambda: list(islice(windows, BLOCK_WINDOWS)), [])
+    tags = (w for block in blocks for w in tagger.decode(np.stack(block)))
     room = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1
     out = []
     for text, at in zip(texts, starts):
