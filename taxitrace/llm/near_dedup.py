@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxitrace.llm.components import components
@@ -37,6 +37,8 @@ PERCENT = 80
 CHUNKS, CHUNK_VALUES = 8, 5
 SAMPLE_BINS = 256
 BROADCAST_IDS = 1_000_000
+# Members of a key that are compared at a time; more are split into blocks, and each two blocks meet in a task of their own.
+BLOCK_MEMBERS = 4096
 # Hashes that are sketched at a time (8 MB).
 BLOCK_HASHES = 1 << 20
 
@@ -140,17 +142,20 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _open_pairs(group: pd.DataFrame) -> pd.DataFrame:
     """Pairs of one key in different components that their samples don't rule out.
 
-    A pair is given at the first key that it shares, not at each.
+    ``group`` has one block of the key's members, or two, whose members are then
+    compared with those of the other block only.  A pair is given at the first
+    key that it shares, not at each.
     """
     group = group.sort_values("doc_id", ignore_index=True)
     ids, component, place = group["doc_id"].to_numpy(), group["component"].to_numpy(), group["place"].iloc[0]
     signed = np.stack([np.frombuffer(s, np.uint16) for s in group["signature"]]).reshape(-1, CHUNKS, CHUNK_VALUES)
     sample = np.stack([np.frombuffer(s, np.uint32) for s in group["sample"]])
-    size = group["n_shingles"].to_numpy()
+    size, block = group["n_shingles"].to_numpy(), group["block"].to_numpy()
+    within = group["one"].iloc[0] == group["two"].iloc[0]
     a, b = [], []
     limit = PERCENT / 100
     for i in range(len(ids) - 1):
-        other = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        other = np.flatnonzero((component[i + 1 :] != component[i]) & (within | (block[i + 1 :] != block[i]))) + i + 1
         used = ((sample[other] != 0) | (sample[i] != 0)).sum(1)
         alike = ((sample[other] == sample[i]) & (sample[i] != 0)).sum(1) / used
         union = (size[other] + size[i]) / (1 + limit)
@@ -164,7 +169,7 @@ def _open_pairs(group: pd.DataFrame) -> pd.DataFrame:
         other = other[chunk * CHUNK_VALUES + left_out == place]
         a.append(np.full(len(other), ids[i]))
         b.append(ids[other])
-    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return pd.DataFrame({"a": np.concatenate(a or [ids[:0]]), "b": np.concatenate(b or [ids[:0]])})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -179,16 +184,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stored(
         texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id binary, signature binary"), "sketches"
     )
-    nodes = sketches.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    firsts = sketches.join(nodes, "set_id").filter("doc_id = node").dropDuplicates(["doc_id"])
-    of_key = Window.partitionBy("key")
-    near = stored(
-        firsts.select("doc_id", "signature")
-        .mapInArrow(_keys, "key long, place int, doc_id long")
-        .withColumns({"first": F.min("doc_id").over(of_key), "n": F.count("*").over(of_key)})
-        .filter("n > 1"),
-        "near",
+    # Groups are summed up in stored tables, then joined: Spark can split such a join where one group is very large.
+    nodes = stored(sketches.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node")), "nodes")
+    firsts = stored(
+        sketches.join(nodes.withColumnRenamed("node", "doc_id"), ["doc_id", "set_id"])
+        .select("doc_id", "n_shingles", "signature")
+        .dropDuplicates(["doc_id"]),
+        "firsts",
     )
+    keys = firsts.select("doc_id", "signature").mapInArrow(_keys, "key long, place int, doc_id long")
+    shared = stored(
+        keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "shared-keys"
+    )
+    near = stored(keys.join(shared, "key"), "near")
     members = near.select("doc_id").distinct()
     sets = stored(
         texts.join(broadcast_if_small(members, BROADCAST_IDS), "doc_id", "left_semi")
@@ -203,15 +211,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = (
         near.filter("n > 2")
         .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumns({"low": F.min("component").over(of_key), "high": F.max("component").over(of_key)})
+        .select("key", "place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    )
+    split = stored(
+        labelled.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
         .filter("low <> high")
-        .select("key", "place", "doc_id", "component")
+        .select("key", "blocks"),
+        "split-keys",
     )
     open_pairs = (
-        labelled.join(firsts.select("doc_id", "signature", "n_shingles"), "doc_id")
+        labelled.join(split, "key")
+        .join(firsts, "doc_id")
         .join(sets.select("doc_id", "sample"), "doc_id")
-        .groupBy("key")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+        .groupBy("key", "one", "two")
         .applyInPandas(_open_pairs, "a long, b long")
     )
     more = stored(_links(open_pairs.join(with_first, ["a", "b"], "left_anti"), sets), "links")
