@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from taxitrace.llm import near_dedup
 from taxitrace.llm.components import components
 from taxitrace.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -39,7 +40,9 @@ def test_components_of_chains_and_stars(spark):
     assert got == set(want.items())
 
 
-def test_small_rows_match_brute_force(spark):
+@pytest.mark.parametrize("block_members", [4096, 5])
+def test_small_rows_match_brute_force(spark, monkeypatch, block_members):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block_members)
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdE") for _ in range(5))
     texts = [(0, None), (1, ""), (2, " \n"), (3, "one"), (4, "ONE"), (5, "a b c"), (6, "A\tb c"), (7, "É b"), (8, "é b"), (9, "z " * 30_000)]
