@@ -8,10 +8,13 @@ Nothing is exploded unless the output asks for one row per point.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxitrace.functions.text import parse_decimal, parse_long
+from taxitrace.functions.text import parse_decimal, parse_long, strip_control_edges
+from taxitrace.operators.cells import cell
 from taxitrace.operators.trips import leg_km
 
 # One "[lon,lat]" pair of a polyline; groups 1 and 2 are the two numbers.
@@ -41,21 +44,19 @@ def polyline_pairs(polyline: Column) -> Column:
     )
 
 
-def polyline_points(records: DataFrame) -> DataFrame:
-    """One GPS point per pair of each distinct record, with its fix time."""
-    distinct = records.distinct()
-    start = parse_long(F.col("start_time"))
-    staged = distinct.select(
-        "trip_id", "taxi_id", "call_type", "day_type", "missing_data",
-        start.alias("_start"),
-        polyline_pairs(F.col("polyline")).alias("_pairs"),
-    ).where(F.col("_start").isNotNull())
-    exploded = staged.select(
-        "trip_id", "taxi_id", "call_type", "day_type", "missing_data", "_start",
-        F.posexplode("_pairs").alias("point_no", "_pt"),
+def _fixes(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns``, number, fix time and position texts of each pair of each distinct record."""
+    staged = records.distinct().select(
+        *columns,
+        parse_long(F.col("start_time")).alias("_start"),
+        F.arrays_zip(
+            F.regexp_extract_all("polyline", F.lit(PAIR_PATTERN), 1).alias("lon"),
+            F.regexp_extract_all("polyline", F.lit(PAIR_PATTERN), 2).alias("lat"),
+        ).alias("_pairs"),
     )
+    exploded = staged.where(F.col("_start").isNotNull()).select(*columns, "_start", F.posexplode("_pairs").alias("point_no", "_pt"))
     return exploded.select(
-        "trip_id", "taxi_id", "call_type", "day_type", "missing_data",
+        *columns,
         F.col("point_no").cast("int").alias("point_no"),
         (F.col("_start") + F.lit(FIX_INTERVAL_SECONDS) * F.col("point_no")).alias("timestamp_trip_id"),
         F.col("_pt.lon").alias("lon"),
@@ -63,6 +64,35 @@ def polyline_points(records: DataFrame) -> DataFrame:
     )
 
 
+def polyline_points(records: DataFrame) -> DataFrame:
+    """One GPS point per pair of each distinct record, with its fix time."""
+    fixes = _fixes(records, ["trip_id", "taxi_id", "call_type", "day_type", "missing_data"])
+    return fixes.withColumns({"lon": parse_decimal(F.col("lon")), "lat": parse_decimal(F.col("lat"))})
+
+
+def replay_messages(records: DataFrame) -> DataFrame:
+    """Each fix of the records as the wire line that a taxi would have sent.
+
+    Returns msg_key (the taxi), value (nine comma-separated fields, the position
+    last and in double quotes) and timestamp_trip_id, by which the line is due.
+    Texts are copied as they are; missing ones are empty.
+    """
+    before, after = ["trip_id", "call_type", "origin_call", "origin_stand", "taxi_id"], ["day_type", "missing_data"]
+    fixes = _fixes(records, before + after)
+    position = F.concat(
+        F.lit('"['), strip_control_edges(F.col("lon")), F.lit(", "), strip_control_edges(F.col("lat")), F.lit(']"')
+    )
+
+    def texts(names: Sequence[str]) -> list[Column]:
+        return [F.coalesce(name, F.lit("")) for name in names]
+
+    return fixes.select(
+        F.col("taxi_id").alias("msg_key"),
+        F.concat_ws(",", *texts(before), F.col("timestamp_trip_id").cast("string"), *texts(after), position).alias("value"),
+        "timestamp_trip_id",
+    )
+
+
 def path_km(pairs: Column, **leg_opts) -> Column:
     """Sum of great-circle legs along an ``array<struct<lon, lat>>``, in order; 0.0 for one pair."""
     n = F.size(pairs)
@@ -72,11 +102,16 @@ def path_km(pairs: Column, **leg_opts) -> Column:
     return F.aggregate(legs, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _measurable() -> Column:
+    """Whether a record is complete and has at least one pair."""
+    return (F.col("missing_data") == F.lit("False")) & F.col("polyline").rlike(PAIR_PATTERN)
+
+
 def polyline_trip_distance(records: DataFrame) -> DataFrame:
     """Length of each distinct complete record with at least one pair."""
-    distinct = records.distinct().where(F.col("missing_data") == F.lit("False"))
+    # The search stops at the first pair; all pairs are extracted once, after the filter.
+    distinct = records.where(_measurable()).distinct()
     staged = distinct.select("trip_id", "taxi_id", polyline_pairs(F.col("polyline")).alias("_pairs"))
-    staged = staged.where(F.size("_pairs") >= 1)
     return staged.select(
         "trip_id",
         "taxi_id",
@@ -90,3 +125,27 @@ def polyline_taxi_avg_distance(records: DataFrame) -> DataFrame:
     return polyline_trip_distance(records).groupBy("taxi_id").agg(
         F.count(F.lit(1)).alias("trip_count"), F.avg("distance").alias("avg_distance")
     )
+
+
+def origin_destination_matrix(records: DataFrame) -> DataFrame:
+    """Number, mean duration and mean length of the trips between each two cells of the city.
+
+    A trip that was exported several times counts once, by its record with the
+    most pairs (then the greatest polyline text).  Its cells are those of its
+    first and last pair; an unreadable coordinate gives a null cell.
+    """
+    fullest = F.struct(F.regexp_count("polyline", F.lit(PAIR_PATTERN)).alias("n"), "polyline")
+    longest = records.where(_measurable()).groupBy("trip_id").agg(F.max(fullest).alias("_best"))
+    paths = longest.select(F.col("_best.n").alias("n"), polyline_pairs(F.col("_best.polyline")).alias("pairs"))
+    start, end = F.element_at("pairs", 1), F.element_at("pairs", -1)
+    trips = paths.select(
+        cell(start["lon"]).alias("from_x"),
+        cell(start["lat"]).alias("from_y"),
+        cell(end["lon"]).alias("to_x"),
+        cell(end["lat"]).alias("to_y"),
+        (F.lit(FIX_INTERVAL_SECONDS) * (F.col("n") - 1)).alias("seconds"),
+        path_km(F.col("pairs")).alias("km"),
+    )
+    return trips.groupBy("from_x", "from_y", "to_x", "to_y").agg(
+        F.count("*").alias("n_trips"), F.avg("seconds").alias("mean_duration_s"), F.avg("km").alias("mean_km")
+    )

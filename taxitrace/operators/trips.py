@@ -273,10 +273,37 @@ def keyed_trip_distance(points: DataFrame, **opts) -> DataFrame:
     is incomplete the key is gone (older versions do not come back).
     """
     carry = opts.pop("carry", ("taxi_id",))
+    return measure_trips(keyed_points(points, carry), ties="unique", carry=carry, **opts).select("trip_id", *carry, "distance")
+
+
+def keyed_points(points: DataFrame, carry: Sequence[str] = ("taxi_id",)) -> DataFrame:
+    """The complete points of the keyed view: the last write per (trip_id, timestamp_trip_id), if complete."""
     cols = ["trip_id", TS, "seq", "missing_data", "lon", "lat", *[c for c in carry if c not in ("trip_id", TS, "seq", "lon", "lat")]]
-    latest = latest_by_key(points.select(*cols), ["trip_id", TS], ["seq"], cols)
-    kept = latest.where(is_complete())
-    return measure_trips(kept, ties="unique", carry=carry, **opts).select("trip_id", *carry, "distance")
+    return latest_by_key(points.select(*cols), ["trip_id", TS], ["seq"], cols).where(is_complete())
+
+
+def consecutive_points(points: DataFrame, *, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Each pair of neighbours in a trip's time order: trip_id, before and here (structs of time, lon, lat).
+
+    ``points`` has one row per (trip_id, timestamp_trip_id).  Neighbours within
+    a slice come from a window over the slice; only the first and last point of
+    each slice enter the window over the whole trip that pairs slices.
+    """
+    here = F.struct(TS, "lon", "lat")
+    in_slice = Window.partitionBy("trip_id", "_slice").orderBy("here")
+    placed = (
+        points.select("trip_id", fix_slice(slice_seconds).alias("_slice"), here.alias("here"))
+        .withColumn("before", F.lag("here").over(in_slice))
+        .withColumn("_after", F.lead("here").over(in_slice))
+    )
+    inner = placed.where(F.col("before").isNotNull()).select("trip_id", "before", "here")
+    edges = placed.where(F.col("before").isNull() | F.col("_after").isNull())
+    bridges = (
+        edges.withColumn("_last", F.lag("here").over(Window.partitionBy("trip_id").orderBy("here")))
+        .where(F.col("before").isNull() & F.col("_last").isNotNull())
+        .select("trip_id", F.col("_last").alias("before"), "here")
+    )
+    return inner.unionByName(bridges)
 
 
 def trip_legs(

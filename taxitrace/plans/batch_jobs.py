@@ -63,6 +63,7 @@ def run_trip_distance(
     *,
     semantics: str = "keyed",
     points_format: str = "parquet",
+    points_options: dict[str, str] | None = None,
     version: int | None = None,
 ) -> JobReport:
     """Trip lengths from the point table, upserted into the trip table.
@@ -72,7 +73,7 @@ def run_trip_distance(
     only the latest-arrived one per timestamp.
     """
     version = new_version() if version is None else version
-    pts = read_points(spark, points_path, fmt=points_format)
+    pts = read_points(spark, points_path, fmt=points_format, options=points_options)
     n = trip_table(spark, trips_path).write(_trips(pts, semantics), version)
     log.info("trip table %s: %d trips written (version %d)", trips_path, n, version)
     return JobReport({"trips": trips_path}, {"trips": n}, version)
@@ -86,6 +87,7 @@ def run_taxi_avg_distance(
     trips_path: str | None = None,
     semantics: str = "keyed",
     points_format: str = "parquet",
+    points_options: dict[str, str] | None = None,
     version: int | None = None,
 ) -> JobReport:
     """Mean trip length per taxi; with ``trips_path`` the trips are written too.
@@ -94,7 +96,7 @@ def run_taxi_avg_distance(
     written (read back from their version), so the trip plan runs once.
     """
     version = new_version() if version is None else version
-    pts = read_points(spark, points_path, fmt=points_format)
+    pts = read_points(spark, points_path, fmt=points_format, options=points_options)
     report = JobReport(version=version)
     trip_rows = _trips(pts, semantics)
     if trips_path is not None:

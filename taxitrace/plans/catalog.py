@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from taxitrace import schemas, sources
 from taxitrace.operators import diagnostics, enrich, fleet, points, polyline, trips, wire
-from taxitrace.plans import batch_jobs
-from taxitrace.sources import new_run_dir, read_named, read_table, sub, table_path
+from taxitrace.plans import batch_jobs, report_jobs
+from taxitrace.sources import Table, new_run_dir, read_named, read_table, sub, table_path
 from taxitrace.streaming import ingest as stream_ingest_jobs
+from taxitrace.streaming import positions as stream_position_jobs
 from taxitrace.streaming import trips as stream_trip_jobs
 from taxitrace.streaming.sources import message_stream, point_stream
 
@@ -338,6 +339,48 @@ def end_to_end_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFram
     return batch_jobs.taxi_table(spark, sub(run, "taxis"), schemas.TAXI_COUNT_AVG).read()
 
 
+# ---------------------------------------------------------------- report jobs
+
+
+def _named(base_dir: str, name: str) -> Table:
+    return Table(table_path(base_dir, name))
+
+
+def trip_table_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips on which the stored trip table and the points disagree."""
+    out = Table(new_run_dir(spark, "trip_table_audit"))
+    report_jobs.write_trip_table_audit(spark, _named(base_dir, "gps_points"), _named(base_dir, "stored_trips"), out)
+    return spark.read.parquet(out.path)
+
+
+def speed_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean taxi speed by part of the city and hour of the day."""
+    out = Table(new_run_dir(spark, "speed_map"))
+    report_jobs.write_speed_map(spark, _named(base_dir, "gps_points"), out)
+    return spark.read.parquet(out.path)
+
+
+def origin_destination_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips between each two parts of the city."""
+    out = Table(new_run_dir(spark, "origin_destination_matrix"))
+    report_jobs.write_origin_destination_matrix(spark, _named(base_dir, "trip_records"), out)
+    return spark.read.parquet(out.path)
+
+
+def taxi_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Working shifts of each taxi."""
+    out = Table(new_run_dir(spark, "taxi_shifts"))
+    report_jobs.write_taxi_shifts(spark, _named(base_dir, "gps_points"), out)
+    return spark.read.parquet(out.path)
+
+
+def replay_trip_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole-trip export as wire messages."""
+    out = Table(new_run_dir(spark, "replay_trip_export"))
+    report_jobs.replay_trip_export(spark, _named(base_dir, "trip_records"), out)
+    return spark.read.parquet(out.path)
+
+
 # ---------------------------------------------------------------- streaming jobs
 #
 # Each runs the streaming query over the table file as a file stream with an
@@ -456,3 +499,19 @@ def stream_trip_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _run_trip_maintenance(spark, base_dir, "stream_taxi_avg_distance", with_taxis=True)
     return stream_trip_jobs.taxi_table(spark, sub(run, "taxis")).read().select("taxi_id", "avg_distance")
+
+
+def stream_trip_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly summaries from which streamed trip lengths are kept current."""
+    run = _run_trip_maintenance(spark, base_dir, "stream_trip_hours", with_taxis=False)
+    return stream_trip_jobs.trip_hours(stream_trip_jobs.slice_table(spark, sub(run, "points_slices")).read())
+
+
+def stream_taxi_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest known position of every taxi."""
+    run = new_run_dir(spark, "stream_taxi_positions")
+    msgs = message_stream(spark, _stream_path(base_dir, "gps_messages"), options=BACKLOG)
+    stream_position_jobs.start_taxi_positions(
+        msgs, sub(run, "positions"), sub(run, "_checkpoint"), trigger={"availableNow": True}
+    ).awaitTermination()
+    return stream_position_jobs.position_table(spark, sub(run, "positions")).read()

@@ -52,6 +52,9 @@ STREAM_POINTS = T.StructType(
     ]
 )
 
+# Latest known position of each taxi.
+TAXI_POSITIONS = T.StructType([STREAM_POINTS[name] for name in ("taxi_id", "trip_id", "timestamp_trip_id", "lon", "lat", *ARRIVAL_COLUMNS)])
+
 # Whole-trip export: every field is text.
 TRIP_RECORDS = T.StructType(
     [

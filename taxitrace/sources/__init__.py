@@ -3,6 +3,7 @@
 from taxitrace.sources.keyed import KeyedTable
 from taxitrace.sources.small import broadcast_if_small
 from taxitrace.sources.tables import (
+    Table,
     read_lookup,
     read_messages,
     read_named,
@@ -15,6 +16,7 @@ from taxitrace.sources.workspace import new_run_dir, shared_dir, sub
 
 __all__ = [
     "KeyedTable",
+    "Table",
     "broadcast_if_small",
     "new_run_dir",
     "read_lookup",
