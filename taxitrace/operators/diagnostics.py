@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxitrace.sources.workspace import cut_lineage
 
 TS = "timestamp_trip_id"
 # Width, in seq values, of one window partition of a trip's arrival order.
@@ -61,21 +60,15 @@ def out_of_order_points(points: DataFrame, seq_slice: int = SEQ_SLICE) -> DataFr
     rows = points.where(F.col(TS).isNotNull()).select(
         "trip_id", TS, "seq", F.floor(F.col("seq") / F.lit(float(seq_slice))).cast("long").alias("_s")
     )
-    copies = rows.groupBy("trip_id", "_s", "seq", TS).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("trip_id", "_s").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    # Both the rows and the slice maxima read the windowed copies; stored
-    # once, the scan and its shuffles are not run twice.
-    copies = cut_lineage(copies.withColumn("_before_in", F.max(TS).over(w)))
-    slices = copies.groupBy("trip_id", "_s").agg(F.max(TS).alias("_smax"))
-    w2 = Window.partitionBy("trip_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select("trip_id", "_s", F.max("_smax").over(w2).alias("_before_slices"))
-    joined = copies.join(slices, ["trip_id", "_s"])
+    earlier_slices = Window.partitionBy("trip_id").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy("trip_id", "_s").agg(F.max(TS).alias("_smax"))
+    slices = slices.select("trip_id", "_s", F.max("_smax").over(earlier_slices).alias("_before_slices"))
+    in_slice = Window.partitionBy("trip_id", "_s").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    placed = rows.join(slices, ["trip_id", "_s"]).withColumn("_before_in", F.max(TS).over(in_slice))
     before = F.greatest("_before_in", "_before_slices")
     late = before > F.col(TS)
-    per_trip = joined.groupBy("trip_id").agg(
-        F.sum("_n").alias("n_rows"),
-        F.sum(F.when(late, F.col("_n")).otherwise(F.lit(0))).alias("n_late"),
-        F.max(F.when(late, before - F.col(TS))).alias("max_lag_s"),
+    per_trip = placed.groupBy("trip_id").agg(
+        F.count("*").alias("n_rows"), F.count_if(late).alias("n_late"), F.max(F.when(late, before - F.col(TS))).alias("max_lag_s")
     )
     return per_trip.where(F.col("n_late") > 0).select(
         "trip_id", F.col("n_rows").cast("long"), F.col("n_late").cast("long"), F.col("max_lag_s").cast("long")

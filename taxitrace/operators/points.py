@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,17 +71,9 @@ def upsert_latest(points: DataFrame) -> DataFrame:
 def point_quality_report(points: DataFrame) -> DataFrame:
     """Rows failing each basic check, one row per check (all eight always present).
 
-    Identical rows are first collapsed with their multiplicity (partial
-    aggregation makes copies cheap), then every check is a weighted count in a
-    single global aggregate.
+    A row's failed checks are one number, so rows are counted by (seq, number)
+    and nothing else is shuffled.  Rows equal in seq are copies of one write.
     """
-    cols = schemas.POINT_LOG_COLUMNS
-    distinct = points.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-
-    def weighted(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, n).otherwise(F.lit(0))), F.lit(0)).cast("long")
-
     lon, lat, flag = F.col("lon"), F.col("lat"), F.col("missing_data")
     checks = [
         ("null_timestamp", F.col("timestamp_trip_id").isNull()),
@@ -95,9 +88,14 @@ def point_quality_report(points: DataFrame) -> DataFrame:
             | (lat.isNotNull() & ((lat < -90.0) | (lat > 90.0))),
         ),
     ]
-    totals = distinct.agg(
-        *[weighted(cond).alias(name) for name, cond in checks],
-        F.coalesce(F.sum(n - F.lit(1)), F.lit(0)).cast("long").alias("repeated_row"),
+    failed = reduce(Column.bitwiseOR, [F.when(cond, F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, cond) in enumerate(checks)])
+    n = F.col("_n")
+    totals = points.groupBy("seq", failed.alias("_failed")).agg(F.count("*").alias("_n")).agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("_failed").bitwiseAND(1 << i) != 0, n)), F.lit(0)).alias(name)
+            for i, (name, _) in enumerate(checks)
+        ],
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),
     )
     names = [name for name, _ in checks] + ["repeated_row"]
     return totals.select(

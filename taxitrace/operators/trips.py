@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from taxitrace.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from taxitrace.operators.points import complete_points, is_complete, latest_by_key
-from taxitrace.sources.workspace import cut_lineage
 
 TS = "timestamp_trip_id"
 # Span of fix time, in seconds, handled by one window partition of a trip.
@@ -317,63 +316,39 @@ def trip_legs(
     """Every leg between consecutive complete points of each trip.
 
     Legs are numbered from 1 in (timestamp_trip_id, seq) order; n points give
-    n - 1 legs.  Repeated rows are collapsed before the shuffle and expanded
-    back into their zero-length legs afterwards.
+    n - 1 legs, repeated rows among them.  What a slice needs from earlier ones,
+    their number of points and the last of them, comes from a small aggregate,
+    so the points themselves are shuffled once.
     """
-    opts = dict(fold_obtuse=fold_obtuse, swap_axes=swap_axes, radius_km=radius_km)
-    track = _track(complete_points(points), "all", ("taxi_id",), slice_seconds)
-    w = _slice_window()
     point = F.struct(TS, "seq", "lon", "lat")
-    t = track.withColumn(
-        "_end", F.sum("_copies").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_prev", F.lag(point).over(w))
-    # The numbered rows, the slice offsets and the slice bridges all read t;
-    # stored once, the scan and its two shuffles run once instead of three times.
-    t = cut_lineage(t.select("trip_id", "_slice", TS, "seq", "lon", "lat", "_copies", "_end", "_prev"))
-
-    slices = t.groupBy("trip_id", "_slice").agg(
-        F.max("_end").alias("_n"), F.min(point).alias("_head"), F.max(point).alias("_tail")
+    placed = _with_slice(complete_points(points, ["trip_id", TS, "seq", "lon", "lat"]), slice_seconds)
+    earlier = Window.partitionBy("trip_id").orderBy("_slice")
+    slices = (
+        placed.groupBy("trip_id", "_slice")
+        .agg(F.count("*").alias("_n"), F.max(point).alias("_tail"))
+        .select(
+            "trip_id",
+            "_slice",
+            F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+            F.lag("_tail").over(earlier).alias("_before"),
+        )
     )
-    w2 = Window.partitionBy("trip_id").orderBy("_slice")
-    slices = slices.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("_before", F.lag("_tail").over(w2))
-
-    # Legs that end inside a slice: the entering leg from the previous point,
-    # then one zero-length leg per extra copy of the same row.
-    start = F.col("_end") - F.col("_copies")
-    first_leg = F.when(F.col("_prev").isNull(), start + 1).otherwise(start)
-    last_leg = F.col("_end") - 1
-    # sequence(a, b) counts down when a > b, so an empty range is spelled out.
-    local_legs = F.when(first_leg <= last_leg, F.sequence(first_leg, last_leg)).otherwise(
-        F.array().cast("array<bigint>")
+    w = _slice_window()
+    legs = (
+        placed.join(slices, ["trip_id", "_slice"])
+        .withColumns({"_here": point, "_no": F.row_number().over(w), "_prev": F.lag(point).over(w)})
+        .select("trip_id", (F.col("_offset") + F.col("_no") - 1).cast("int").alias("leg_no"), F.coalesce("_prev", "_before").alias("_from"), "_here")
+        .where(F.col("_from").isNotNull())
     )
-    inner = t.select(
-        "trip_id", "_slice", "_prev", "_copies", "_end",
-        point.alias("_here"),
-        F.explode(local_legs).alias("_local"),
-    ).join(slices.select("trip_id", "_slice", "_offset"), ["trip_id", "_slice"])
-    entering = F.col("_local") == start
-    frm = F.when(entering, F.col("_prev")).otherwise(F.col("_here"))
-    inner_legs = inner.select(
+    return legs.select(
         "trip_id",
-        (F.col("_offset") + F.col("_local")).cast("int").alias("leg_no"),
-        frm[TS].alias("from_ts"),
+        "leg_no",
+        F.col(f"_from.{TS}").alias("from_ts"),
         F.col(f"_here.{TS}").alias("to_ts"),
-        frm["seq"].alias("from_seq"),
+        F.col("_from.seq").alias("from_seq"),
         F.col("_here.seq").alias("to_seq"),
-        leg_km(frm, F.col("_here"), **opts).alias("leg_km"),
-    )
-    bridges = slices.where(F.col("_before").isNotNull()).select(
-        "trip_id",
-        F.col("_offset").cast("int").alias("leg_no"),
-        F.col(f"_before.{TS}").alias("from_ts"),
-        F.col(f"_head.{TS}").alias("to_ts"),
-        F.col("_before.seq").alias("from_seq"),
-        F.col("_head.seq").alias("to_seq"),
-        leg_km(F.col("_before"), F.col("_head"), **opts).alias("leg_km"),
+        leg_km(F.col("_from"), F.col("_here"), fold_obtuse=fold_obtuse, swap_axes=swap_axes, radius_km=radius_km).alias("leg_km"),
     )
-    return inner_legs.unionByName(bridges)
 
 
 # Fastest plausible taxi speed; a leg implying more is a position glitch.
@@ -390,31 +365,10 @@ def speed_outliers(
 
     A leg is flagged when it moves (positive length) with no time elapsed
     (``reason = 'no_time'``) or when its implied speed exceeds ``max_kmh``
-    (``'too_fast'``).  Legs are the ones ``trip_legs`` numbers, found with the
-    same slice windows but without numbering them: repeated rows only add
-    zero-length legs, which are never flagged, so they stay collapsed.
+    (``'too_fast'``).  Repeated rows only add zero-length legs, which are never
+    flagged.
     """
-    track = _track(complete_points(points), "all", ("taxi_id",), slice_seconds)
-    w = _slice_window()
-    point = F.struct(TS, "seq", "lon", "lat")
-    # Inner legs and slice bridges both read the windowed rows: stored once.
-    t = cut_lineage(track.withColumn("_prev", F.lag(point).over(w)).withColumn("_here", point))
-    inner = t.where(F.col("_prev").isNotNull()).select("trip_id", "_prev", "_here")
-    slices = t.groupBy("trip_id", "_slice").agg(F.min(point).alias("_head"), F.max(point).alias("_tail"))
-    w2 = Window.partitionBy("trip_id").orderBy("_slice")
-    bridges = (
-        slices.withColumn("_prev", F.lag("_tail").over(w2))
-        .where(F.col("_prev").isNotNull())
-        .select("trip_id", "_prev", F.col("_head").alias("_here"))
-    )
-    legs = inner.unionByName(bridges).select(
-        "trip_id",
-        F.col(f"_prev.{TS}").alias("from_ts"),
-        F.col(f"_here.{TS}").alias("to_ts"),
-        F.col("_prev.seq").alias("from_seq"),
-        F.col("_here.seq").alias("to_seq"),
-        leg_km(F.col("_prev"), F.col("_here")).alias("leg_km"),
-    )
+    legs = trip_legs(points, slice_seconds=slice_seconds).drop("leg_no")
     seconds = F.col("to_ts") - F.col("from_ts")
     speed = F.when(seconds > 0, F.col("leg_km") * F.lit(3600.0) / seconds)
     flagged = legs.select("*", seconds.alias("seconds"), speed.alias("speed_kmh")).where(

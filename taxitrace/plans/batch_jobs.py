@@ -135,14 +135,15 @@ def trip_distance_incremental(
     """Recompute only trips that received a write after ``cutoff``, using all their points.
 
     The touched trips come from a scan whose ``written_at > cutoff`` filter is
-    pushed into the Parquet reader; the points of those trips are then taken
-    with a left-semi join, which AQE turns into a broadcast when the touched
-    set is measured small at run time.
+    pushed into the Parquet reader.  Their smallest and largest id bound the
+    second scan: ids start with the time of the trip, so files of older trips
+    are skipped.  A left-semi join then takes the points of those trips.
     """
     version = new_version() if version is None else version
     pts = read_points(spark, points_path)
     touched = pts.where(F.col("written_at") > F.lit(cutoff)).select("trip_id").distinct()
-    needed = pts.join(touched, "trip_id", "left_semi")
+    first, last = touched.agg(F.min("trip_id"), F.max("trip_id")).first()
+    needed = pts.where(F.col("trip_id").between(F.lit(first), F.lit(last))).join(touched, "trip_id", "left_semi")
     n = trip_table(spark, trips_path).write(trips.keyed_trip_distance(needed), version)
     return JobReport({"trips": trips_path}, {"trips": n}, version)
 

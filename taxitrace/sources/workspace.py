@@ -36,8 +36,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder.
 
     For an intermediate that several branches of one plan read: without it
-    each branch recomputes the scan and shuffles below.  The stored copy keeps
-    its partitioning, so the branches add no exchange.
+    each branch recomputes the scan and shuffles below.  Worth it only where
+    the copy is much smaller than what it comes from.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -76,21 +76,25 @@ def test_polyline_lengths_need_no_window(tables):
 
 
 @pytest.mark.parametrize("build", ["legs", "outliers", "late"])
-def test_branching_reports_scan_the_points_once(tables, build):
-    """Reports whose plans branch on one windowed intermediate read the points once.
-
-    The single scan runs when the intermediate is stored; every branch of the
-    returned plan then reads the stored copy, never the table.
-    """
+def test_points_are_shuffled_once(spark, tables, build):
+    """Without broadcasts, a single exchange carries points; the others carry one row per slice of a trip."""
     from taxitrace.operators import diagnostics
 
     pts = tables["gps_points"]
-    df = {
-        "legs": lambda: trips.trip_legs(pts),
-        "outliers": lambda: trips.speed_outliers(pts),
-        "late": lambda: diagnostics.out_of_order_points(pts),
-    }[build]()
-    plan = plan_of(df)
-    assert re.findall(r"Scan parquet [^\n]*", plan) == []
-    assert "Scan ExistingRDD" in plan
-    df.count()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = {"legs": trips.trip_legs, "outliers": trips.speed_outliers, "late": diagnostics.out_of_order_points}[build](pts)
+        plan = plan_of(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    carried = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len([columns for columns in carried if re.search(r"\bseq#", columns)]) == 1
+
+
+def test_quality_report_shuffles_two_columns_and_a_count(tables):
+    from taxitrace.operators.points import point_quality_report
+
+    plan = plan_of(point_quality_report(tables["gps_points"]))
+    carried = re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]: \[seq#", plan)
+    assert carried == ["3"]
