@@ -16,6 +16,7 @@ QUERIES = [
     "speed_map",
     "origin_destination_matrix",
     "taxi_shifts",
+    "replay_trip_export",
     "stream_taxi_positions",
     "stream_trip_hours",
 ]
