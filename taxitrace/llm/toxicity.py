@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxitrace.llm.labels import held_out, training_texts
+from taxitrace.llm.lookup import Lookup, lookup_table, places
 from taxitrace.llm.stored import stored
 from taxitrace.llm.text import as_long, texts_of
 
@@ -33,8 +34,6 @@ SIZE = 6
 DISCOUNT = 0.75
 # An expression in fewer labelled documents is left to the shared distribution.
 MIN_DOCUMENTS = 8
-# Expressions that the scoring model holds: those with the largest difference between the classes.
-MAX_EXPRESSIONS = 50_000
 # A smaller difference of log-likelihoods is noise.
 MIN_DIFFERENCE = 1.0
 # Labelled documents that the logistic curve is fitted on, by a hash of their ids.
@@ -130,9 +129,8 @@ class Expressions:
         for at in range(0, len(words), BLOCK_WORDS):
             part = words[at : at + BLOCK_WORDS]
             packed, word = _expressions(part, SIZE)
-            place = np.minimum(np.searchsorted(self.packed, packed), len(self.packed) - 1)
-            known = self.packed[place] == packed
-            by_word = np.bincount(word[known], difference[place[known]], len(part))
+            known, place = places(self.packed, packed.view(np.int64))
+            by_word = np.bincount(word[known], difference[place], len(part))
             total += by_word.sum()
             top = np.sort(np.concatenate((top, by_word)))[-TOP_WORDS:]
         return total / max(1, len(words)), float(top.mean())
@@ -150,8 +148,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndar
     return w
 
 
-def _gather(model: Expressions, passed: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _gather(table: Lookup, passed: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Expressions(*table.open())
         for batch in batches:
             counted = batch.column("label").to_pylist() if passed == "label" else [None] * len(batch)
             found = np.array([model.evidence(t, c) for t, c in zip(texts_of(batch, "text"), counted)]).reshape(-1, 2)
@@ -169,19 +168,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows that repeat or lack a doc_id (held_out is then null).
     """
     training = training_texts(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD)
-    telling = (
-        expression_differences(training)
-        .filter("difference <> 0")
-        .orderBy(F.desc(F.abs("difference")), "expression")
-        .limit(MAX_EXPRESSIONS)
-        .toPandas()
-        .sort_values("expression")
-    )
-    # The last entry matches no expression, so the arrays are never empty.
-    model = Expressions(
-        np.append(telling["expression"].to_numpy(np.uint64), np.uint64(2**63)),
-        np.vstack((telling[["difference", "less_toxic", "less_ordinary"]].to_numpy(float), np.zeros(3))),
-    )
+    model = lookup_table(expression_differences(training).filter("difference <> 0 or less_toxic <> 0 or less_ordinary <> 0"))
     sample = training_texts(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD, MAX_TRAINING)
     rows = sample.select("text", "label").mapInArrow(_gather(model, "label"), "label int, overall double, strongest double").toPandas()
     weights = fit_logistic(rows[["overall", "strongest"]].to_numpy(float), rows["label"].to_numpy(float))
