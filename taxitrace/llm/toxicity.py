@@ -1,18 +1,21 @@
 """Toxic texts by two Kneser-Ney models, one of toxic and one of ordinary texts.
 
 The models' events are expressions: six bytes of a word, lower-cased, the space
-before or after it included.  That is short enough for inflected forms of an
-insult to share expressions, and long enough to tell insults from other words.
-Each model takes a discount from its own counts and gives the freed probability
-to a distribution that both share, in which an expression counts by the number
-of different characters seen before it, not by how often it occurs.  An
-expression that neither class knows well is thus about equally likely in both.
+before or after it included, or a whole word of up to three bytes with both
+spaces.  That is short enough for inflected forms of an insult to share
+expressions, and long enough to tell insults from other words.  Each model takes
+discounts for one, two and more documents from its own counts and gives the freed probability to a distribution
+that both share, in which an expression counts by the number of different
+characters seen before it, not by how often it occurs.  Both give it the same
+weight, that of the model that knows less, so an expression that neither has
+seen is equally likely in both, and a rare one tells as much as its counts allow.
 
 A text is judged by the difference of its two log-likelihoods per word, and by
 that of its three most telling words, since a single insult is lost in the
-average of a long text.  A logistic curve turns both into a probability.  It is
-fitted on labelled texts as if each were new: a text's own expressions count
-one document less in its class.
+average of a long text.  The longer a text, the more telling its three words are
+by chance, so its length counts too.  A logistic curve turns all three into a
+probability.  It is fitted on labelled texts as if each were new: a text's own
+expressions count one document less in its class.
 """
 
 from __future__ import annotations
@@ -28,36 +31,39 @@ from pyspark.sql import functions as F
 from taxitrace.llm.labels import held_out, training_texts
 from taxitrace.llm.lookup import Lookup, lookup_table, places
 from taxitrace.llm.stored import stored
-from taxitrace.llm.text import as_long, texts_of
+from taxitrace.llm.text import texts_of
 
 SIZE = 6
-DISCOUNT = 0.75
-# An expression in fewer labelled documents is left to the shared distribution.
-MIN_DOCUMENTS = 8
-# A smaller difference of log-likelihoods is noise.
-MIN_DIFFERENCE = 1.0
 # Labelled documents that the logistic curve is fitted on, by a hash of their ids.
 MAX_TRAINING = 20_000
 TOP_WORDS = 3
+EVIDENCE = ("overall", "strongest", "length")
 THRESHOLD = 0.7
 FOLDS, HELD_OUT_FOLD = 3, 1
 BLOCK_WORDS = 1 << 18
 
 
-def _expressions(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Expressions with ``size - SIZE`` bytes before them, packed into longs, and the number of each one's word."""
-    data = np.frombuffer(b" " * (size - SIZE + 1) + b" ".join(words) + b" ", np.uint8)
-    n = len(data) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    packed = np.zeros(n, np.uint64)
-    for i in range(size):
-        packed = packed << np.uint64(8) | data[i : i + n]
+def _expressions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expressions packed into longs, the byte before each one, and the number of each one's word."""
+    if not words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    data = np.frombuffer(b" " * SIZE + b" ".join(words) + b" ", np.uint8)
+    n = len(data) - SIZE + 1
+    packed = np.zeros(n, np.int64)
+    for i in range(SIZE):
+        packed = packed << 8 | data[i : i + n]
     spaces = np.cumsum(np.append(0, data == 32))
-    first = size - SIZE
-    inner = spaces[first + SIZE - 1 : first + SIZE - 1 + n] - spaces[first + 1 : first + 1 + n]
-    whole = np.flatnonzero(inner == 0)
-    return packed[whole], spaces[first + 1 : first + 1 + n][whole] - (first + 1)
+    whole = np.flatnonzero(spaces[SIZE - 1 : SIZE - 1 + n] == spaces[1 : 1 + n])
+    ends = np.flatnonzero(data == 32)[SIZE:]
+    lengths = np.diff(ends, prepend=SIZE - 1) - 1
+    short = np.flatnonzero(lengths < SIZE - 2)
+    # The zero bytes in front keep a short word apart from every six bytes of a longer one.
+    short_packed = packed[ends[short] - SIZE + 1] & ((1 << 8 * (lengths[short] + 2)) - 1)
+    return (
+        np.concatenate((packed[whole], short_packed)),
+        data[np.concatenate((whole - 1, ends[short] - lengths[short] - 2))].astype(np.int64),
+        np.concatenate((spaces[whole + 1] - SIZE, short)),
+    )
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,22 +71,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {0: [], 1: []}
         for label, text in zip(batch.column("label").to_pylist(), texts_of(batch, "text")):
-            found[label].append(np.unique(_expressions(text.lower().split(), SIZE + 1)[0]))
+            expressions, before, _ = _expressions(text.lower().split())
+            found[label].append(np.unique(before << 8 * SIZE | expressions))
         for label, parts in found.items():
             if parts:
                 packed, n = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [as_long(packed), pa.array(n * label), pa.array(n * (1 - label))], ["packed", "toxic", "ordinary"]
+                    [pa.array(packed), pa.array(n * label), pa.array(n * (1 - label))], ["packed", "toxic", "ordinary"]
                 )
 
 
+def discounts(kinds: list[int]) -> tuple[float, float, float]:
+    """What to take off counts of one, two and more, given how many expressions have counts of one to four."""
+    one, two, three, four = (max(n, 1) for n in kinds)
+    share = one / (one + 2 * two)
+    return tuple(min(max(n - (n + 1) * share * after / now, 0.1), n - 0.1) for n, now, after in ((1, one, two), (2, two, three), (3, three, four)))
+
+
 def expression_differences(training: DataFrame) -> DataFrame:
     """Per expression, how much likelier its logarithm is among toxic than among ordinary texts.
 
     ``training`` has text and label.  Counts cover all of its rows.  Returns
     expression, difference, and the difference without one toxic
-    (less_toxic) or ordinary (less_ordinary) document that has it; 0 where the
-    rest says too little.
+    (less_toxic) or ordinary (less_ordinary) document that has it.
     """
     before = training.select("text", "label").mapInArrow(_count, "packed long, toxic long, ordinary long").groupBy("packed").agg(
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
@@ -92,21 +105,25 @@ def expression_differences(training: DataFrame) -> DataFrame:
         "expressions",
     )
     totals = counts.agg(
-        *(F.sum(c).alias(f"all_{c}") for c in ("toxic", "ordinary", "befores")),
-        *(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in ("toxic", "ordinary")),
-    )
+        F.sum("befores").alias("befores"),
+        *(F.sum(c).alias(c) for c in ("toxic", "ordinary")),
+        *(F.count(F.when(F.col(c) == n, 1)).alias(f"{c}_{n}") for c in ("toxic", "ordinary") for n in range(1, 5)),
+        *(F.count(F.when(F.col(c) > 2, 1)).alias(f"{c}_more") for c in ("toxic", "ordinary")),
+    ).first()
+    discount = {c: discounts([totals[f"{c}_{n}"] for n in range(1, 5)]) for c in ("toxic", "ordinary")}
+    own = {c: (totals[c] or 0) - float(np.dot(discount[c], [totals[f"{c}_1"], totals[f"{c}_2"], totals[f"{c}_more"]])) for c in discount}
+    freed = max(1 - own[c] / max(1, totals[c] or 0) for c in own)
 
     def log_likelihood(c: str, less: int) -> Column:
-        own = F.greatest(F.col(c) - less - DISCOUNT, F.lit(0.0))
-        shared = DISCOUNT * F.greatest(f"kinds_{c}", F.lit(1)) * F.col("befores") / F.col("all_befores")
-        return F.log((own + shared) / F.greatest(f"all_{c}", F.lit(1)))
+        n = F.col(c) - less
+        one, two, more = discount[c]
+        left = F.greatest(n - F.when(n > 2, more).when(n == 2, two).otherwise(one), F.lit(0.0))
+        return F.log((1 - freed) / max(own[c], 1e-9) * left + freed / (totals["befores"] or 1) * F.col("befores"))
 
     def difference(less_toxic: int, less_ordinary: int) -> Column:
-        d = log_likelihood("toxic", less_toxic) - log_likelihood("ordinary", less_ordinary)
-        enough = F.col("toxic") + F.col("ordinary") - less_toxic - less_ordinary >= MIN_DOCUMENTS
-        return F.when(enough & (F.abs(d) >= MIN_DIFFERENCE), d).otherwise(0.0)
+        return log_likelihood("toxic", less_toxic) - log_likelihood("ordinary", less_ordinary)
 
-    return counts.join(F.broadcast(totals)).select(
+    return counts.select(
         "expression", difference(0, 0).alias("difference"), difference(1, 0).alias("less_toxic"), difference(0, 1).alias("less_ordinary")
     )
 
@@ -118,8 +135,8 @@ class Expressions:
     packed: np.ndarray
     differences: np.ndarray
 
-    def evidence(self, text: bytes, label: int | None = None) -> tuple[float, float]:
-        """Difference of the log-likelihoods per word, and the mean of the most telling words.
+    def evidence(self, text: bytes, label: int | None = None) -> tuple[float, float, float]:
+        """Difference of the log-likelihoods per word, the mean of the most telling words, and the length on a logarithmic scale.
 
         ``label`` is the class in which the text itself was counted, if any.
         """
@@ -128,12 +145,13 @@ class Expressions:
         total, top = 0.0, np.zeros(TOP_WORDS)
         for at in range(0, len(words), BLOCK_WORDS):
             part = words[at : at + BLOCK_WORDS]
-            packed, word = _expressions(part, SIZE)
-            known, place = places(self.packed, packed.view(np.int64))
-            by_word = np.bincount(word[known], difference[place], len(part))
+            packed, _, word = _expressions(part)
+            known, place = places(self.packed, packed)
+            # Expressions of one word overlap, so they don't add up as independent ones would.
+            by_word = np.bincount(word[known], difference[place], len(part)) / np.sqrt(np.maximum(np.bincount(word, minlength=len(part)), 1))
             total += by_word.sum()
             top = np.sort(np.concatenate((top, by_word)))[-TOP_WORDS:]
-        return total / max(1, len(words)), float(top.mean())
+        return total / max(1, len(words)), float(top.mean()), float(np.log1p(len(words)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -153,8 +171,8 @@ def _gather(table: Lookup, passed: str) -> Callable[[Iterator[pa.RecordBatch]],
         model = Expressions(*table.open())
         for batch in batches:
             counted = batch.column("label").to_pylist() if passed == "label" else [None] * len(batch)
-            found = np.array([model.evidence(t, c) for t, c in zip(texts_of(batch, "text"), counted)]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([batch.column(passed), pa.array(found[:, 0]), pa.array(found[:, 1])], [passed, "overall", "strongest"])
+            found = np.array([model.evidence(t, c) for t, c in zip(texts_of(batch, "text"), counted)]).reshape(-1, len(EVIDENCE))
+            yield pa.RecordBatch.from_arrays([batch.column(passed), *(pa.array(c) for c in found.T)], [passed, *EVIDENCE])
 
     return run
 
@@ -168,14 +186,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows that repeat or lack a doc_id (held_out is then null).
     """
     training = training_texts(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD)
-    model = lookup_table(expression_differences(training).filter("difference <> 0 or less_toxic <> 0 or less_ordinary <> 0"))
+    model = lookup_table(expression_differences(training))
     sample = training_texts(docs, labels, "toxic", FOLDS, HELD_OUT_FOLD, MAX_TRAINING)
-    rows = sample.select("text", "label").mapInArrow(_gather(model, "label"), "label int, overall double, strongest double").toPandas()
-    weights = fit_logistic(rows[["overall", "strongest"]].to_numpy(float), rows["label"].to_numpy(float))
-    margin = F.lit(float(weights[2])) + F.col("overall") * float(weights[0]) + F.col("strongest") * float(weights[1])
+    rows = sample.select("text", "label").mapInArrow(_gather(model, "label"), "label int, overall double, strongest double, length double").toPandas()
+    weights = fit_logistic(rows[list(EVIDENCE)].to_numpy(float), rows["label"].to_numpy(float))
+    margin = sum((F.col(c) * float(w) for c, w in zip(EVIDENCE, weights)), F.lit(float(weights[-1])))
     return (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_gather(model, "doc_id"), "doc_id long, overall double, strongest double")
+        .mapInArrow(_gather(model, "doc_id"), "doc_id long, overall double, strongest double, length double")
         .withColumn("score", 1 / (1 + F.exp(-margin)))
         .select("doc_id", held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
     )

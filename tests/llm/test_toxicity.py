@@ -25,3 +25,10 @@ def test_ordinary_expressions_never_push_out_toxic_ones(spark):
     ordinary = [often] * 35 + [f"{often} grumblewort"] * 25
     insult, neutral = learnt(spark, ordinary, [f"{rarely} grumblewort"] * 60, ["grumblewort", "morning"])
     assert insult > neutral
+
+
+def test_rare_and_short_insults_count(spark):
+    ordinary = [f"we saw {w} by the river and went home" for w in ("ducks", "boats", "swans", "reeds")] * 10
+    toxic = ["you utter grumblewort"] * 3 + ["you are a zug"] * 12
+    rare, short, neutral = learnt(spark, ordinary, toxic, ["grumblewort", "zug", "morning"])
+    assert rare > neutral and short > neutral
