@@ -71,8 +71,9 @@ def upsert_latest(points: DataFrame) -> DataFrame:
 def point_quality_report(points: DataFrame) -> DataFrame:
     """Rows failing each basic check, one row per check (all eight always present).
 
-    A row's failed checks are one number, so rows are counted by (seq, number)
-    and nothing else is shuffled.  Rows equal in seq are copies of one write.
+    Only rows equal in every column are repeats.  Rows are counted by seq and a
+    digest (failed checks as one number, hash of all columns), and nothing else
+    is shuffled.
     """
     lon, lat, flag = F.col("lon"), F.col("lat"), F.col("missing_data")
     checks = [
@@ -89,10 +90,13 @@ def point_quality_report(points: DataFrame) -> DataFrame:
         ),
     ]
     failed = reduce(Column.bitwiseOR, [F.when(cond, F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, cond) in enumerate(checks)])
+    # A hash passes over nulls, so it also takes which columns are null.
+    columns = [F.col(c) for c in schemas.POINT_LOG_COLUMNS]
+    digest = F.struct(failed.alias("failed"), F.xxhash64(*columns, *(c.isNull() for c in columns)).alias("hash"))
     n = F.col("_n")
-    totals = points.groupBy("seq", failed.alias("_failed")).agg(F.count("*").alias("_n")).agg(
+    totals = points.groupBy("seq", digest.alias("_digest")).agg(F.count("*").alias("_n")).agg(
         *[
-            F.coalesce(F.sum(F.when(F.col("_failed").bitwiseAND(1 << i) != 0, n)), F.lit(0)).alias(name)
+            F.coalesce(F.sum(F.when(F.col("_digest.failed").bitwiseAND(1 << i) != 0, n)), F.lit(0)).alias(name)
             for i, (name, _) in enumerate(checks)
         ],
         F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),

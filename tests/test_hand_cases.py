@@ -314,6 +314,16 @@ def test_quality_report_has_every_check(spark):
     assert got["null_timestamp"] == 2 and got["repeated_row"] == 1 and got["flag_true"] == 0
 
 
+def test_different_rows_with_one_seq_are_not_repeats(spark):
+    def row(seq, lon, lat):
+        point = {"trip_id": "t", "timestamp_trip_id": 1, "missing_data": "False", "lon": lon, "lat": lat, "seq": seq}
+        return tuple(point.get(c) for c in schemas.POINT_LOG_COLUMNS)
+
+    rows = [row(seq, *at) for seq in (1, None) for at in ((1.0, 2.0), (2.0, 1.0), (3.0, None), (None, 3.0), (None, 3.0))]
+    got = {r.check_name: r.n_rows for r in points.point_quality_report(spark.createDataFrame(rows, schemas.POINT_LOG)).collect()}
+    assert got["repeated_row"] == 2 and got["null_position"] == 6
+
+
 def test_trip_table_columns(trip_points):
     assert trips.trip_distance(trip_points).columns == ["trip_id", "taxi_id", "distance"]
 
