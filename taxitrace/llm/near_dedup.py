@@ -1,4 +1,4 @@
-"""Near-duplicate documents: 4-word shingle sets with a Jaccard similarity of 0.8 or more.
+"""Near-duplicate documents: sets of word shingles with a Jaccard similarity of 0.8 or more.
 
 Each set is sketched by 40 min-wise hashes of 16 bits.  Two sets with similarity
 s differ in about 40 (1 - s) of them, and all pairs that differ in at most 15
@@ -31,7 +31,8 @@ from taxitrace.llm.stored import stored
 from taxitrace.llm.text import as_long, mix, phrase_hashes, texts_of
 from taxitrace.sources import broadcast_if_small
 
-SHINGLE_WORDS = 4
+# Words in a shingle unless the caller asks for another length.
+SHINGLE_WORDS = 5
 # Linked when PERCENT * union <= 100 * intersection.
 PERCENT = 80
 CHUNKS, CHUNK_VALUES = 8, 5
@@ -46,10 +47,10 @@ _FACTORS = np.random.default_rng(7).integers(0, 2**63, CHUNKS * CHUNK_VALUES, dt
 _PLACES = mix(np.arange(1, CHUNKS * CHUNK_VALUES + 1, dtype=np.uint64))
 
 
-def shingle_set(text: bytes) -> np.ndarray:
+def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     """Sorted distinct hashes of the shingles; A-Z count as a-z, shorter texts are one shingle."""
     words = text.lower().split()
-    return np.unique(phrase_hashes(words, min(SHINGLE_WORDS, len(words)))) if words else np.zeros(0, np.uint64)
+    return np.unique(phrase_hashes(words, min(shingle_words, len(words)))) if words else np.zeros(0, np.uint64)
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -62,7 +63,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     def rows(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         signed = iter(signatures([s for s in sets if len(s)]))
         return pa.RecordBatch.from_arrays(
@@ -79,7 +80,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sets, size = [], [], 0
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
             ids.append(doc_id)
-            sets.append(shingle_set(text))
+            sets.append(shingle_set(text, shingle_words))
             size += len(sets[-1])
             if size > BLOCK_HASHES:
                 yield rows(ids, sets)
@@ -104,11 +105,11 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """The set, and of each of 256 equal ranges of hashes the smallest hash in the set."""
     edges = np.arange(SAMPLE_BINS, dtype=np.uint64) << np.uint64(56)
     for batch in batches:
-        sets = [shingle_set(t) for t in texts_of(batch, "text")]
+        sets = [shingle_set(t, shingle_words) for t in texts_of(batch, "text")]
         samples = []
         for s in sets:
             at = np.searchsorted(s, edges)
@@ -172,7 +173,7 @@ def _open_pairs(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate(a or [ids[:0]]), "b": np.concatenate(b or [ids[:0]])})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: the number of its shingles, its component's smallest id, and whether it is that one.
 
     Returns doc_id, n_shingles, component_id and kept.  Documents are in one
@@ -182,7 +183,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(
-        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id binary, signature binary"), "sketches"
+        texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), "doc_id long, n_shingles long, set_id binary, signature binary"), "sketches"
     )
     # Groups are summed up in stored tables, then joined: Spark can split such a join where one group is very large.
     nodes = stored(sketches.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("node")), "nodes")
@@ -201,7 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(
         texts.join(broadcast_if_small(members, BROADCAST_IDS), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .mapInArrow(_full_sets, "doc_id long, shingles binary, sample binary"),
+        .mapInArrow(lambda batches: _full_sets(batches, shingle_words), "doc_id long, shingles binary, sample binary"),
         "shingles",
     )
     with_first = near.filter("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -241,10 +242,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row per group of near duplicates: the smallest doc_id; columns unchanged.
 
     Rows without a doc_id go; of rows that repeat a doc_id one stays.
     """
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    kept = near_duplicates(docs, shingle_words).filter("kept").select("doc_id").distinct()
     return docs.join(broadcast_if_small(kept, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"])

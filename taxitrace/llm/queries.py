@@ -31,8 +31,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The group of near-duplicate documents that each document belongs to."""
-    return near_dedup.near_duplicates(read_documents(spark, base_dir))
+    """The group of near-duplicate documents, by 4-word shingles, that each document belongs to."""
+    return near_dedup.near_duplicates(read_documents(spark, base_dir), shingle_words=4)
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

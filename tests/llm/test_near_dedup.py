@@ -57,12 +57,20 @@ def test_small_rows_match_brute_force(spark, monkeypatch, block_members):
             at += 1
     frame = spark.createDataFrame([(i, t, "x", 1) for i, t in texts], "doc_id long, text string, key string, component int").repartition(4)
     want = brute(texts)
-    assert {tuple(r) for r in near_duplicates(frame).collect()} == want
-    assert sorted(r.doc_id for r in drop_near_duplicates(frame).collect()) == sorted(i for i, _, _, kept in want if kept)
-    assert near_duplicates(frame.limit(0)).count() == 0
+    assert {tuple(r) for r in near_duplicates(frame, 4).collect()} == want
+    assert sorted(r.doc_id for r in drop_near_duplicates(frame, 4).collect()) == sorted(i for i, _, _, kept in want if kept)
+    assert near_duplicates(frame.limit(0), 4).count() == 0
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
 def test_documents_match_brute_force(spark, name):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], name, "documents.parquet"))
-    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
+    assert {tuple(r) for r in near_duplicates(docs, 4).collect()} == brute([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
+
+
+def test_five_words_by_default_and_four_on_request(spark):
+    words = [f"w{i}" for i in range(47)]
+    # One word in the middle differs: similarity 40 / 48 on four words, 38 / 48 on five.
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:20], "x", *words[21:]]))], "doc_id long, text string")
+    assert drop_near_duplicates(frame).count() == 2
+    assert drop_near_duplicates(frame, 4).count() == 1
