@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxitrace.llm import exact_dedup, mixing, near_dedup, packing, passages, personal_data, quality, toxicity
+from taxitrace.llm import (
+    exact_dedup,
+    filter_audit,
+    mixing,
+    near_dedup,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    repeated_strings,
+    toxicity,
+    whitening,
+)
 from taxitrace.sources import table_path
 
 
@@ -79,3 +91,20 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(listed("sure"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source, step by step in every order."""
+    return filter_audit.filter_audit(read_documents(spark, base_dir), read_labels(spark, base_dir))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The embeddings' four leading components, scaled to variance 1."""
+    return whitening.whiten(spark.read.parquet(table_path(base_dir, "embeddings")))
+
+
+def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes removed from each document because an earlier one has the same 50, with a digest of the rest."""
+    return repeated_strings.remove_repeated_strings(read_documents(spark, base_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
