@@ -4,11 +4,13 @@ Every byte covered by a string of 50 bytes that also occurs in a document with
 a smaller id is removed.  Such strings are the maximal repeats of the corpus,
 found by enhanced suffix arrays (see ``suffixes``).  One array of all texts
 would not fit anywhere, so the strings are dealt to many small ones by their
-content: of the hashes of all 16 bytes in a row inside a string of 50, the
+content: of the hashes of all 20 bytes in a row inside a string of 50, the
 smallest names the array that the string belongs to.  Neighbouring strings
 mostly have the same one and travel together, as one piece of text.
 
-Only pieces whose key occurs in several places travel at all.  A piece that
+A document whose whole text an earlier one has needs no array: all of it goes,
+and for all others the earlier one stands for both.  Of the rest, only pieces
+whose key occurs in several documents travel at all.  A piece that
 repeats inside a batch of documents is settled there, and only its first
 document's copy goes on, so a text that millions of documents share does not
 meet in one task.  Keys of very common phrases, whose surroundings differ, are
@@ -25,12 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxitrace.llm.rows import PLACES, given_id, numbered_texts
+from taxitrace.llm.rows import PLACES, given_id, packed_texts, unpacked
 from taxitrace.llm.suffixes import byte_hashes, repeats_of_earlier
 from taxitrace.llm.text import as_long, mix, texts_of
 
 LENGTH = 50
-KEY_BYTES = 16
+KEY_BYTES = 20
+# Keys have 48 bits: few enough to travel cheaply, enough for 10**14 pieces.
+_KEY_SHIFT = np.uint64(16)
 # Strings in a piece; a piece has LENGTH - 1 bytes more.
 PIECE_STRINGS = 64
 BLOCK_BYTES = 1 << 20
@@ -48,7 +52,7 @@ def _pieces(text: bytes, length: int, common: np.ndarray) -> tuple[np.ndarray, n
     whole = np.frombuffer(text, np.uint8)
     for begin in range(0, len(text) - length + 1, BLOCK_BYTES):
         data = whole[begin : begin + BLOCK_BYTES + length - 1]
-        keys, width, span = byte_hashes(data, KEY_BYTES), length - KEY_BYTES + 1, 1
+        keys, width, span = byte_hashes(data, KEY_BYTES) >> _KEY_SHIFT, length - KEY_BYTES + 1, 1
         while 2 * span <= width:
             keys = np.minimum(keys[:-span], keys[span:])
             span *= 2
@@ -58,7 +62,7 @@ def _pieces(text: bytes, length: int, common: np.ndarray) -> tuple[np.ndarray, n
         if len(common):
             split = common[np.minimum(np.searchsorted(common, keys), len(common) - 1)] == keys
             if split.any():
-                keys = np.where(split, byte_hashes(data, length), keys)
+                keys = np.where(split, byte_hashes(data, length) >> _KEY_SHIFT, keys)
                 change |= split
         place = np.arange(len(keys))
         run = np.maximum.accumulate(np.where(change, place, 0))
@@ -68,6 +72,13 @@ def _pieces(text: bytes, length: int, common: np.ndarray) -> tuple[np.ndarray, n
     return starts, counts, keys
 
 
+def _marked_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``again``: whether a smaller id has the same text.  The texts don't move."""
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    copies = texts.select("doc_id", "digest").join(firsts, "digest").filter("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
+    return texts.join(copies, "doc_id", "left").withColumn("again", F.coalesce(F.array_contains("digests", F.col("digest")), F.lit(False))).drop("digests", "digest")
+
+
 def _common_keys(texts: DataFrame, length: int, least: int) -> np.ndarray:
     """The keys that stand for very many pieces, in order: 100,000 at most."""
 
@@ -85,34 +96,31 @@ def _common_keys(texts: DataFrame, length: int, least: int) -> np.ndarray:
 
 
 def _keyed(length: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The key of every piece.  Of those that repeat in a batch one keeps it; the others are known to repeat."""
+    """The keys of each document's pieces.
+
+    Of the documents in a batch that have a key, only one shows it to other
+    batches.  The rest know already that it is shared; they travel under keys of their own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_pieces(t, length, common) for t in texts_of(batch, "text")]
+            found = [np.unique(_pieces(t, length, common)[2]) for t in unpacked(batch)]
             if not found:
                 continue
-            sizes = [len(f[0]) for f in found]
-            doc = np.repeat(batch.column("doc_id").to_numpy(), sizes)
-            place = np.concatenate([f[0] for f in found]) + np.repeat(batch.column("copy").to_numpy().astype(np.int64) * PLACES, sizes)
-            key = np.concatenate([f[2] for f in found])
-            del found
-            order = np.argsort(key, kind="stable")
-            again = np.zeros(len(key), bool)
+            doc, key = np.repeat(batch.column("doc_id").to_numpy(), list(map(len, found))), np.concatenate(found)
+            order = np.argsort(key)
             same = key[order[1:]] == key[order[:-1]]
-            again[order[1:][same]] = True
-            repeated = again.copy()
-            repeated[order[:-1][same]] = True
-            own = mix(doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + place.view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [as_long(np.where(again, own, key)), pa.array(doc), pa.array(place), pa.array(repeated)], ["key", "doc_id", "place", "repeated"]
-            )
+            later, shared = np.zeros(len(key), bool), np.zeros(len(key), bool)
+            later[order[1:][same]] = shared[order[1:][same]] = shared[order[:-1][same]] = True
+            own = mix(key + mix(doc.view(np.uint64))) >> _KEY_SHIFT
+            columns = [as_long(np.where(later, own, key)), pa.array(doc), as_long(np.where(shared, key, np.uint64(0)))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "shared"])
 
     return run
 
 
 def _cut_out(length: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text of the pieces at ``places``, or only its size if a smaller id in the batch has the same piece."""
+    """The text of the pieces with shared ``keys``, or only its size if a smaller id in the batch has the same piece."""
 
     def rows(pieces: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         first: dict[bytes, int] = {}
@@ -121,7 +129,7 @@ def _cut_out(length: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBat
         key, doc, place, piece = zip(*pieces)
         settled = np.fromiter((first[p] < d for p, d in zip(piece, doc)), bool, len(piece))
         key, place = np.array(key, np.uint64), np.array(place, np.int64)
-        own = mix(key + mix(place.view(np.uint64)))
+        own = mix(key + mix(place.view(np.uint64))) >> _KEY_SHIFT
         return pa.RecordBatch.from_arrays(
             [
                 as_long(np.where(settled, own, key)),
@@ -136,10 +144,9 @@ def _cut_out(length: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces: list[tuple[int, int, int, bytes]] = []
-            for doc, copy, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("copy").to_pylist(), texts_of(batch, "text"), batch.column("places")):
+            for doc, copy, text, shared in zip(batch.column("doc_id").to_pylist(), batch.column("copy").to_pylist(), unpacked(batch), batch.column("keys")):
                 starts, counts, keys = _pieces(text, length, common)
-                places = places.values.to_numpy()
-                wanted = np.isin(starts, places[places // PLACES == copy] % PLACES)
+                wanted = np.isin(keys, shared.values.to_numpy().view(np.uint64))
                 for start, count, key in zip(starts[wanted].tolist(), counts[wanted].tolist(), keys[wanted].tolist()):
                     pieces.append((key, doc, copy * PLACES + start, text[start : start + count + length - 1]))
                 if len(pieces) > 4 * ARRAY_PIECES:
@@ -179,26 +186,35 @@ def _spans(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = batch.column("doc_id"), batch.column("copy"), texts_of(batch, "text"), batch.column("spans")
-        removed, runs, kept = [], [], []
-        for _, copy, text, spans in zip(*columns):
-            gone = np.zeros(len(text) + 1, np.int32)
-            if spans.is_valid:
-                place, size = (spans.values.field(i).to_numpy() for i in (0, 1))
-                here = place // PLACES == copy.as_py()
-                start = place[here] % PLACES
-                np.add.at(gone, start, 1)
-                np.add.at(gone, start + size[here], -1)
-            covered = np.cumsum(gone[:-1]) > 0
-            removed.append(int(covered.sum()))
-            runs.append(int(np.count_nonzero(covered[1:] & ~covered[:-1])) + bool(covered[:1].any()))
-            kept.append(np.frombuffer(text, np.uint8)[~covered].tobytes() if removed[-1] else text)
-        yield pa.RecordBatch.from_arrays(
-            [columns[0], pa.array(map(len, columns[2]), pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+def _without(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The texts without the spans to remove, and without anything where all of a text repeats."""
+
+    def covered(text: bytes, copy: int, again: bool, spans: pa.Scalar) -> np.ndarray:
+        if again:
+            return np.full(len(text), len(text) >= length)
+        steps = np.zeros(len(text) + 1, np.int32)
+        if spans.is_valid:
+            place, size = (spans.values.field(i).to_numpy() for i in (0, 1))
+            here = place // PLACES == copy
+            start = place[here] % PLACES
+            np.add.at(steps, start, 1)
+            np.add.at(steps, start + size[here], -1)
+        return np.cumsum(steps[:-1]) > 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed, runs, kept = [], [], []
+            for text, copy, again, spans in zip(unpacked(batch), batch.column("copy").to_pylist(), batch.column("again").to_pylist(), batch.column("spans")):
+                gone = covered(text, copy, again, spans)
+                removed.append(int(gone.sum()))
+                runs.append(int(np.count_nonzero(np.diff(gone, prepend=False) & gone)))
+                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if removed[-1] else text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("size"), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            )
+
+    return run
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, common_least: int = COMMON_LEAST) -> DataFrame:
@@ -213,18 +229,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, common_least:
     """
     if length < 2 * KEY_BYTES:
         raise ValueError(f"strings need at least {2 * KEY_BYTES} bytes")
-    texts = numbered_texts(docs)
+    texts = _marked_copies(packed_texts(docs))
+    firsts = texts.filter("not again").drop("again")
     common = _common_keys(docs.select("doc_id", F.col("text").cast("string")), length, common_least)
+    of_key = Window.partitionBy("key")
     shared = (
-        texts.mapInArrow(_keyed(length, common), "key long, doc_id long, place long, repeated boolean")
-        .withColumn("n", F.count("*").over(Window.partitionBy("key")))
-        .filter("repeated or n > 1")
+        firsts.mapInArrow(_keyed(length, common), "key long, doc_id long, shared long")
+        .withColumns({"first_id": F.min("doc_id").over(of_key), "last_id": F.max("doc_id").over(of_key)})
+        .filter("shared <> 0 or first_id < last_id")
         .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list(F.when(F.col("shared") != 0, F.col("shared")).otherwise(F.col("key"))).alias("keys"))
     )
     spans = (
-        texts.join(shared, "doc_id")
-        .select("doc_id", "copy", "text", "places")
+        firsts.join(shared, "doc_id")
         .mapInArrow(_cut_out(length, common), "key long, doc_id long, place long, size long, piece binary")
         .repartition("key")
         .sortWithinPartitions("key")
@@ -234,7 +251,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, common_least:
     )
     return (
         texts.join(spans, "doc_id", "left")
-        .select("doc_id", "copy", "text", "spans")
-        .mapInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .mapInArrow(_without(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumn("doc_id", given_id(F.col("doc_id")))
     )
