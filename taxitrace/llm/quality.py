@@ -1,140 +1,146 @@
-"""Text quality by random indexing and a small neural network.
-
-A word counts by its form: the runs of lower case, upper case and digits and
-the other characters in it, and whether it repeats the word before.  So words
-never seen before still say whether a text is prose, a table, shouting or
-noise.  Random indexing gives each form a fixed sparse random vector and adds
-up, over all documents, the vectors of the forms that stand beside it.  The
-mean over a document's words feeds a network with one hidden layer, trained on
-labelled documents; a temperature fitted on a part kept from training
-calibrates its probabilities.
+"""Text quality by random indexing of words and a small neural network.
+
+Random indexing gives each word a fixed sparse random vector and, as what it
+learns, the sum of the vectors of all words that stand beside it anywhere in
+the corpus.  Every word takes part: the sums are kept in a table of a fixed
+number of rows that words are hashed to, so neither the table nor what a task
+holds grows with the vocabulary.
+
+A document is described by the mean of its words' vectors; by how well each
+word fits the one after it, which tells prose from words in any order; and by
+the forms of its words (runs of lower case, upper case and digits, and the
+characters between them), which say something about words never seen before.
+A network with one hidden layer, trained on labelled documents, judges that; a
+temperature fitted on a part kept from training calibrates its probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from taxitrace.llm.labels import held_out, training_texts
-from taxitrace.llm.text import as_long, mix, phrase_hashes, texts_of
-from taxitrace.sources import broadcast_if_small
+from taxitrace.llm.text import mix, phrase_hashes, texts_of
 
 DIMENSIONS = 64
+# Rows of the table of neighbour sums (a power of two).
+ROW_BITS = 18
 HIDDEN = 32
-# Word forms with vectors of their own, the most frequent; rarer ones keep their random vectors.
-MAX_FORMS = 50_000
 # Labelled documents that the network is trained on, by a hash of their ids.
 MAX_TRAINING = 20_000
 THRESHOLD = 0.3
 FOLDS, HELD_OUT_FOLD = 5, 0
-BLOCK_WORDS = 1 << 18
-BROADCAST_IDS = 1_000_000
+# Words looked at together; bounds the memory that a very long text takes.
+BLOCK_WORDS = 1 << 15
 
 # Lower case (also every byte of other letters), upper case, digits; other characters stand for themselves.
 _KINDS = np.arange(256, dtype=np.uint64)
 _KINDS[97:123] = _KINDS[128:] = 97
 _KINDS[65:91] = 65
 _KINDS[48:58] = 48
-_REPEATED = np.uint64(0x5851F42D4C957F2D)
 
 
 def word_forms(words: list[bytes]) -> np.ndarray:
-    """A hash of each word's form."""
-    out = []
-    for at in range(0, len(words), BLOCK_WORDS):
-        data = np.frombuffer(b" ".join(words[at : at + BLOCK_WORDS]), np.uint8)
-        kinds = _KINDS[data]
-        runs = kinds[np.append(True, kinds[1:] != kinds[:-1])]
-        gaps = np.flatnonzero(runs == 32)
-        starts = np.append(0, gaps + 1)
-        place = np.arange(len(runs)) - np.repeat(starts, np.diff(np.append(starts, len(runs))))
-        parts = mix(runs + (np.minimum(place, 15).astype(np.uint64) << np.uint64(8)))
-        parts[gaps] = 0
-        out.append(np.add.reduceat(parts, starts))
-    forms = np.concatenate(out)
-    same = phrase_hashes(words, 1)
-    forms[1:][same[1:] == same[:-1]] ^= _REPEATED
-    return forms
-
-
-def index_vectors(forms: np.ndarray) -> np.ndarray:
-    """The fixed random vector of each form: four places of +1 or -1."""
-    out = np.zeros((len(forms), DIMENSIONS), np.float32)
-    for i in range(4):
-        h = mix(forms + np.uint64(i + 1))
-        out[np.arange(len(forms)), (h % np.uint64(DIMENSIONS)).astype(np.int64)] += np.where(h >> np.uint64(63), 1, -1)
-    return out
+    """A hash of each word's form, the same for all words of lower-case letters."""
+    kinds = _KINDS[np.frombuffer(b" ".join(words), np.uint8)]
+    runs = kinds[np.append(True, kinds[1:] != kinds[:-1])]
+    gaps = np.flatnonzero(runs == 32)
+    starts = np.append(0, gaps + 1)
+    place = np.arange(len(runs)) - np.repeat(starts, np.diff(np.append(starts, len(runs))))
+    parts = mix(runs + (np.minimum(place, 15).astype(np.uint64) << np.uint64(8)))
+    parts[gaps] = 0
+    return np.add.reduceat(parts, starts)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each form stands before each other form in a batch."""
-    for batch in batches:
-        pairs = [np.stack((f[:-1], f[1:]), 1) for t in texts_of(batch, "text") if len(w := t.split()) > 1 for f in [word_forms(w)]]
-        if pairs:
-            joined = np.concatenate(pairs)
-            forms, codes = np.unique(joined, return_inverse=True)
-            codes = codes.reshape(-1, 2)
-            both, n = np.unique(codes[:, 0] * len(forms) + codes[:, 1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([as_long(forms[both // len(forms)]), as_long(forms[both % len(forms)]), pa.array(n)], ["a", "b", "n"])
+def index_places(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fixed random vector of each hash: four places, and +1 or -1 at each."""
+    parts = mix(h[:, None] + np.arange(1, 5, dtype=np.uint64))
+    return (parts % np.uint64(DIMENSIONS)).astype(np.int64), np.where(parts >> np.uint64(63), 1, -1).astype(np.int32)
 
 
-@dataclass(frozen=True)
-class Forms:
-    """Vectors of the frequent forms, ordered by form."""
-
-    forms: np.ndarray
-    vectors: np.ndarray
-
-    def pooled(self, text: bytes) -> np.ndarray:
-        """Mean vector of a text's words, and its length on a logarithmic scale; zeros without words."""
-        words = text.split()
-        out = np.zeros(DIMENSIONS + 1, np.float32)
-        if words:
-            forms, n = np.unique(word_forms(words), return_counts=True)
-            at = np.minimum(np.searchsorted(self.forms, forms), len(self.forms) - 1)
-            known = self.forms[at] == forms
-            vectors = np.where(known[:, None], self.vectors[at], index_vectors(forms))
-            out[:-1] = n @ vectors / n.sum()
-            out[-1] = np.log1p(len(words)) / 10
-        return out
-
-
-def form_vectors(docs: DataFrame) -> Forms:
-    """Random-indexing vectors learned from the neighbours of every word of ``docs``."""
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(_neighbours, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    # Adding up a neighbour's vector for each form, one row for each place of the neighbour's vector.
-    both = counts.union(counts.select("b", "a", "n")).groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            forms, code = np.unique(batch.column("a").to_numpy(), return_inverse=True)
-            n = batch.column("n").to_numpy().astype(np.float64)
-            sums = np.zeros((len(forms), DIMENSIONS + 1))
-            np.add.at(sums, code, np.column_stack((index_vectors(batch.column("b").to_numpy().view(np.uint64)) * n[:, None], n)))
-            yield pa.RecordBatch.from_arrays([pa.array(forms), *(pa.array(c) for c in sums.T)], ["form", *(f"v{i}" for i in range(DIMENSIONS)), "n"])
+def table_rows(h: np.ndarray) -> np.ndarray:
+    """The row of the table that each word's hash belongs to."""
+    return (h >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+
+
+def _blocks(text: bytes) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """A text's words and their hashes, block by block; each block begins with the last word of the one before."""
+    words = text.split()
+    for at in range(0, max(len(words) - 1, min(len(words), 1)), BLOCK_WORDS):
+        block = words[at : at + BLOCK_WORDS + 1]
+        yield block, phrase_hashes(block, 1)
 
+
+def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's part of the table: rows in use only."""
+    total = np.zeros(DIMENSIONS << ROW_BITS, np.int32)
+    for batch in batches:
+        for text in texts_of(batch, "text"):
+            for _, h in _blocks(text):
+                row = table_rows(h)[:, None] * DIMENSIONS
+                place, sign = index_places(h)
+                np.add.at(total, (row[:-1] + place[1:]).ravel(), sign[1:].ravel())
+                np.add.at(total, (row[1:] + place[:-1]).ravel(), sign[:-1].ravel())
+    total = total.reshape(-1, DIMENSIONS)
+    used = np.flatnonzero(total.any(1))
+    for at in range(0, len(used), 10_000):
+        some = used[at : at + 10_000]
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c) for c in total[some].T)], ["row", *(f"v{i}" for i in range(DIMENSIONS))])
+
+
+def neighbour_table(docs: DataFrame) -> np.ndarray:
+    """The sums of all words' neighbours over ``docs``, each row scaled to length 1."""
     places = [f"v{i}" for i in range(DIMENSIONS)]
-    rows = (
-        both.mapInArrow(summed, "form long, " + ", ".join(f"{p} double" for p in places) + ", n double")
-        .groupBy("form")
-        .agg(F.sum("n").alias("n"), *(F.sum(p).alias(p) for p in places))
-        .orderBy(F.desc("n"), "form")
-        .limit(MAX_FORMS)
-        .toPandas()
+    sums = (
+        docs.select(F.col("text").cast("string"))
+        .mapInArrow(_neighbour_sums, "row long, " + ", ".join(f"{p} int" for p in places))
+        .groupBy("row")
+        .agg(*(F.sum(p).alias(p) for p in places))
     )
-    forms = rows["form"].to_numpy(np.int64).view(np.uint64)
-    around = rows[places].to_numpy(np.float64)
-    around /= np.maximum(np.linalg.norm(around, axis=1, keepdims=True), 1e-9)
-    vectors = index_vectors(forms) + around.astype(np.float32)
-    order = np.argsort(forms)
-    if not len(order):
-        return Forms(np.zeros(1, np.uint64), np.zeros((1, DIMENSIONS), np.float32))
-    return Forms(forms[order], vectors[order])
+    # Half precision on the way: 2**18 rows of 64 numbers at most, whatever the size of the corpus.
+
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            v = np.column_stack([c.to_numpy() for c in batch.columns[1:]]).astype(np.float64).reshape(-1, DIMENSIONS)
+            v /= np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array([x.tobytes() for x in v.astype(np.float16)], pa.binary())], ["row", "v"])
+
+    rows = sums.mapInArrow(scaled, "row long, v binary").toPandas()
+    table = np.zeros((1 << ROW_BITS, DIMENSIONS), np.float16)
+    table[rows["row"].to_numpy(np.int64)] = np.frombuffer(b"".join(rows["v"]), np.float16).reshape(-1, DIMENSIONS)
+    return table
+
+
+# Word vectors, form vectors, length, how well words fit the next one, and how many don't at all.
+FEATURES = 2 * DIMENSIONS + 3
+
+
+def described(text: bytes, table: np.ndarray) -> np.ndarray:
+    """What the network sees of a text; zeros without words."""
+    out, n, pairs = np.zeros(FEATURES), 0, 0
+    for words, h in _blocks(text):
+        # The first word of a later block was counted with the block before.
+        new = slice(1 if n else 0, None)
+        row, (place, sign) = table_rows(h), index_places(h)
+        out[:DIMENSIONS] += table[row[new]].sum(0, dtype=np.float32) + np.bincount(place[new].ravel(), sign[new].ravel(), DIMENSIONS)
+        forms, signs = index_places(word_forms(words)[new])
+        out[DIMENSIONS:-3] += np.bincount(forms.ravel(), signs.ravel(), DIMENSIONS)
+        fit = (table[row[:-1, None], place[1:]] * sign[1:]).sum(1, dtype=np.float32)
+        out[-2] += fit.sum()
+        out[-1] += np.count_nonzero(fit < 0.1)
+        n += len(h[new])
+        pairs += len(fit)
+    if n:
+        out[:-3] /= n
+        out[-3] = np.log1p(n) / 10
+        out[-2:] /= max(pairs, 1)
+    return out
 
 
 @dataclass(frozen=True)
@@ -192,13 +198,25 @@ def train_network(x: np.ndarray, y: np.ndarray, steps: int = 1500, rate: float =
     return Network(net.mean, net.scale, net.w1, net.b1, net.w2, net.b2, min(np.geomspace(1, 10, 40), key=loss))
 
 
-def _pool(forms: Forms) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scored(docs: DataFrame, labels: DataFrame, score: str) -> DataFrame:
+    """``docs`` with a column ``score``; every row is judged by itself."""
+    table = neighbour_table(docs)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = [forms.pooled(t).tobytes() for t in texts_of(batch, "text")]
+            vectors = [described(t, table).tobytes() for t in texts_of(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(vectors, pa.binary())], ["label", "vector"])
 
-    return run
+    sample = training_texts(docs, labels, "quality", FOLDS, HELD_OUT_FOLD, MAX_TRAINING)
+    rows = sample.select("text", "label").mapInArrow(describe, "label int, vector binary").toPandas()
+    network = train_network(np.frombuffer(b"".join(rows["vector"])).reshape(-1, FEATURES), rows["label"].to_numpy(np.float64))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = np.array([described(t, table) for t in texts_of(batch, "text")]).reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(network.probabilities(seen))], [*batch.schema.names, score])
+
+    return docs.mapInArrow(judge, StructType([*docs.schema.fields, StructField(score, DoubleType())]))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -209,28 +227,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored like any other, by a zero vector.  Every row gets a score, also rows
     that repeat or lack a doc_id (held_out is then null).
     """
-    forms = form_vectors(docs)
-    sample = training_texts(docs, labels, "quality", FOLDS, HELD_OUT_FOLD, MAX_TRAINING)
-    rows = sample.select("text", "label").mapInArrow(_pool(forms), "label int, vector binary").toPandas()
-    x = np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, DIMENSIONS + 1).astype(np.float64)
-    network = train_network(x, rows["label"].to_numpy(np.float64))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pooled = np.stack([forms.pooled(t) for t in texts_of(batch, "text")]) if len(batch) else np.zeros((0, DIMENSIONS + 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(network.probabilities(pooled))], ["doc_id", "score"])
-
-    return (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(score, "doc_id long, score double")
-        .select("doc_id", held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
-    )
+    scored = _scored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), labels, "score")
+    return scored.select("doc_id", held_out(F.col("doc_id"), FOLDS, HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects; columns and texts unchanged.
 
-    Rows without a doc_id go with the rejected ones.
+    Each row is judged by its own text, so missing and repeated ids don't matter.
     """
-    good = quality_scores(docs, labels).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(good, BROADCAST_IDS), "doc_id", "left_semi")
+    score = "score_" + "_".join(docs.columns)
+    return _scored(docs, labels, score).filter(F.col(score) >= THRESHOLD).select(*docs.columns)
