@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxitrace.llm.rows import by_unique_id
 from taxitrace.llm.stored import stored
 from taxitrace.sources import broadcast_if_small
 
@@ -154,8 +155,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per text: the first by doc_id; columns and texts unchanged.
 
-    A document without an id cannot be chosen and is dropped only with a null
-    id; of rows that repeat both id and text, one stays.
+    Rows are told apart even if they share an id or have none; those without come last.
     """
-    kept = exact_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(kept, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def first_ones(rows: DataFrame) -> DataFrame:
+        kept = exact_duplicates(rows).filter("kept").select("doc_id")
+        return rows.join(broadcast_if_small(kept, BROADCAST_IDS), "doc_id", "left_semi")
+
+    return by_unique_id(docs, first_ones)

@@ -1,7 +1,8 @@
 """Document fingerprints by winnowing, entirely in built-in column functions.
 
-A text's words, in parts of at most 16 characters, are hashed four at a time.
-Of every eight consecutive hashes the smallest is kept, of equal ones the
+A text's words are hashed four at a time.  Of words of more than 16 characters,
+such as whole sentences in scripts without spaces, each character counts as a
+word, so a character added in front of a text moves nothing else.  Of every eight consecutive hashes the smallest is kept, of equal ones the
 rightmost, with its position.  So whenever two texts share eleven consecutive
 words, they share a fingerprint hash.  Rolling values are built by doubling:
 pairs, then pairs of pairs.
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 GRAM_WORDS = 4
 WINDOW_GRAMS = 8
+# A word of up to 16 characters, or a character of a longer one.
+WORDS = r"(?<![^ \t-\r])[^ \t-\r]{1,16}(?![^ \t-\r])|[^ \t-\r]"
 _LOW = 2**31 - 1
 
 
@@ -39,7 +42,7 @@ def _rolling(values: Column, width: int, combine: Callable[[Column, Column], Col
 
 def winnowed(text: Column) -> Column:
     """The kept hashes of a text in order, each as hash * 2**32 + (2**31 - 1 - position)."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^ \t-\r]{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(0))
     grams = _rolling(F.transform(words, lambda w: F.xxhash64(w)), GRAM_WORDS, lambda a, b: F.xxhash64(a, b))
     # The smallest number is the smallest hash and, of equal ones, the last.
     ranked = F.transform(grams, lambda h, i: F.shiftleft(h.bitwiseAND(F.lit(_LOW)), 32) + (_LOW - i))

@@ -12,7 +12,7 @@ Equal sets are one node from the start.  The sets that share a key are first
 compared with the smallest id among them only; that joins most groups with as
 many comparisons as they have members.  Pairs that share a key but are still in
 different components are then compared as well, unless a sample of both sets
-proves them too different.  Every link is confirmed on the full sets.
+shows them to be far too different (see ``_open_pairs``).  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxitrace.llm.components import components
+from taxitrace.llm.rows import by_unique_id
 from taxitrace.llm.stored import stored
 from taxitrace.llm.text import as_long, mix, phrase_hashes, texts_of
 from taxitrace.sources import broadcast_if_small
@@ -160,8 +161,8 @@ def _open_pairs(group: pd.DataFrame) -> pd.DataFrame:
         used = ((sample[other] != 0) | (sample[i] != 0)).sum(1)
         alike = ((sample[other] == sample[i]) & (sample[i] != 0)).sum(1) / used
         union = (size[other] + size[i]) / (1 + limit)
-        # Four standard deviations of a sample drawn without replacement.
-        slack = 4 * np.sqrt(limit * (1 - limit) / used * np.clip((union - used) / union, 0.05, 1))
+        # Seven standard deviations of a sample drawn without replacement: a link is lost once in 10**11.
+        slack = 7 * np.sqrt(limit * (1 - limit) / used * np.clip((union - used) / union, 0.05, 1))
         other = other[alike >= limit - slack]
         same = signed[other] == signed[i]
         near = same.sum(2) >= CHUNK_VALUES - 1
@@ -245,7 +246,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row per group of near duplicates: the smallest doc_id; columns unchanged.
 
-    Rows without a doc_id go; of rows that repeat a doc_id one stays.
+    Rows are told apart even if they share an id or have none; those without come last.
     """
-    kept = near_duplicates(docs, shingle_words).filter("kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(kept, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def first_ones(rows: DataFrame) -> DataFrame:
+        kept = near_duplicates(rows, shingle_words).filter("kept").select("doc_id")
+        return rows.join(broadcast_if_small(kept, BROADCAST_IDS), "doc_id", "left_semi")
+
+    return by_unique_id(docs, first_ones)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxitrace.llm.rows import by_unique_id
 from taxitrace.llm.text import as_long, mix, phrase_hashes, texts_of
 
 WINDOW_WORDS = 50
@@ -126,17 +127,7 @@ def _by_document(phrases: DataFrame) -> DataFrame:
     return phrases.groupBy("doc_id").agg(F.collect_list("word").alias("words"))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Each document without the passages that a document with a smaller id also has.
-
-    Returns doc_id, n_words (before), n_removed and text: the words that stay,
-    joined by one space.  What is removed depends only on the given texts, not
-    on what remains of them.  A null or blank text has no words and gives an
-    empty text.  Documents with fewer words than a window lose nothing.  Rows
-    without a doc_id are left out.  An empty table gives no rows.
-    """
-    if window < PERIOD + 1:
-        raise ValueError(f"a window needs more than {PERIOD} words")
+def _remove(docs: DataFrame, window: int) -> DataFrame:
     # Both joins below read the texts dealt by doc_id; alike to the last filter, they share one shuffle.
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     of_phrase = Window.partitionBy("key")
@@ -155,3 +146,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     return texts.join(_by_document(repeated), "doc_id", "left").mapInArrow(
         _without(window), "doc_id long, n_words long, n_removed long, text string"
     )
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Each document without the passages that a document with a smaller id also has.
+
+    Returns doc_id, n_words (before), n_removed and text: the words that stay,
+    joined by one space.  What is removed depends only on the given texts, not
+    on what remains of them.  A null or blank text has no words and gives an
+    empty text.  Documents with fewer words than a window lose nothing.  Every row
+    gives one row: of rows that share an id, the one with the smaller text
+    counts as the earlier, and rows without an id come last.  An empty table
+    gives no rows.
+    """
+    if window < PERIOD + 1:
+        raise ValueError(f"a window needs more than {PERIOD} words")
+    return by_unique_id(docs, lambda rows: _remove(rows, window))

@@ -1,14 +1,15 @@
-"""Texts on their way through several joins: small, and told apart even where ids repeat or are missing."""
+"""Documents on their way through several joins: small, and told apart even where ids repeat or are missing."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxitrace.llm.stored import stored
 from taxitrace.llm.text import texts_of
 
 # Rows without an id count as the last ones.
@@ -56,3 +57,22 @@ def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
 def given_id(doc_id: Column) -> Column:
     """The id as the table has it."""
     return F.when(doc_id != NO_ID, doc_id)
+
+
+def by_unique_id(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``operator(docs)``, for an operator that tells documents apart by doc_id.
+
+    Where ids repeat or are missing, it gets numbers in the order of the ids
+    instead (of equal ids, in that of their texts; missing ones last), and its
+    result gets the given ids back.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return operator(docs)
+    given = "given_" + "_".join(docs.columns)
+    order = F.col("doc_id").asc_nulls_last(), F.col("text").asc_nulls_last()
+    numbered = stored(
+        docs.withColumn(given, F.col("doc_id")).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("doc_id", F.monotonically_increasing_id()),
+        "numbered",
+    )
+    out = operator(numbered.drop(given))
+    return out.join(numbered.select("doc_id", given), "doc_id").withColumn("doc_id", F.col(given)).select(*out.columns)

@@ -67,3 +67,10 @@ def test_likeness(spark):
         likeness(F.array().cast("array<int>"), F.array().cast("array<int>")).alias("empty"),
     ).first()
     assert (row.half, row.empty) == (0.5, 1.0)
+
+
+def test_text_without_spaces_keeps_its_hashes_when_a_character_is_added(spark):
+    rng = random.Random(2)
+    text = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(2000))
+    a, b = (set(r.hashes) for r in fingerprints(spark.createDataFrame([(1, text), (2, "的" + text)], "doc_id long, text string")).collect())
+    assert len(a) > 200 and len(a & b) >= 0.99 * len(a)
