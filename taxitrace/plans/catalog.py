@@ -19,6 +19,7 @@ from taxitrace.plans import batch_jobs, report_jobs
 from taxitrace.sources import Table, new_run_dir, read_named, read_table, sub, table_path
 from taxitrace.streaming import ingest as stream_ingest_jobs
 from taxitrace.streaming import positions as stream_position_jobs
+from taxitrace.streaming import trip_hours as stream_hour_jobs
 from taxitrace.streaming import trips as stream_trip_jobs
 from taxitrace.streaming.sources import message_stream, point_stream
 
@@ -503,8 +504,12 @@ def stream_taxi_avg_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_trip_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly summaries from which streamed trip lengths are kept current."""
-    run = _run_trip_maintenance(spark, base_dir, "stream_trip_hours", with_taxis=False)
-    return stream_trip_jobs.trip_hours(stream_trip_jobs.slice_table(spark, sub(run, "points_slices")).read())
+    run = new_run_dir(spark, "stream_trip_hours")
+    pts = point_stream(spark, _stream_path(base_dir, "gps_points"), options=BACKLOG)
+    stream_hour_jobs.start_trip_hours(
+        pts, sub(run, "hours"), sub(run, "trips"), sub(run, "_checkpoint"), trigger={"availableNow": True}
+    ).awaitTermination()
+    return stream_hour_jobs.hour_table(spark, sub(run, "hours")).read()
 
 
 def stream_taxi_positions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -81,6 +81,23 @@ TRIPS = T.StructType(
     ]
 )
 
+TRIP_HOURS = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("hour_start", T.LongType()),
+        T.StructField("n_points", T.LongType()),
+        T.StructField("first_ts", T.LongType()),
+        T.StructField("first_lon", T.DoubleType()),
+        T.StructField("first_lat", T.DoubleType()),
+        T.StructField("last_ts", T.LongType()),
+        T.StructField("last_lon", T.DoubleType()),
+        T.StructField("last_lat", T.DoubleType()),
+        T.StructField("km", T.DoubleType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("taxi_id", T.StringType()),
+    ]
+)
+
 TAXI_AVG = T.StructType(
     [
         T.StructField("taxi_id", T.StringType()),

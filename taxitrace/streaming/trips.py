@@ -74,20 +74,6 @@ def taxi_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.TAXI_TOTALS, ["taxi_id"])
 
 
-def trip_hours(slices: DataFrame) -> DataFrame:
-    """Slice summaries of an hour each as plain columns: extent, length and first-seen taxi; empty hours left out."""
-    ends = [F.col(f"{end}.{c}").alias(f"{name}_{short}") for end, name in (("head", "first"), ("tail", "last")) for c, short in ((TS, "ts"), ("lon", "lon"), ("lat", "lat"))]
-    return slices.where(F.col("n_points") > 0).select(
-        "trip_id",
-        (F.col("fix_slice") * trips.SLICE_SECONDS).alias("hour_start"),
-        "n_points",
-        *ends,
-        F.coalesce("km", F.lit(0.0)).alias("km"),
-        F.col("first.seq").alias("first_seq"),
-        F.col("first.taxi_id").alias("taxi_id"),
-    )
-
-
 def _block(seconds: int):
     return F.floor(F.col(TS) / F.lit(float(seconds))).cast("long")
 

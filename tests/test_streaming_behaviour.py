@@ -273,9 +273,10 @@ def test_trip_maintenance_survives_a_crash_before_the_trip_write(spark, run_dir)
     paths = [os.path.join(run_dir, t) for t in ("points", "trips", "taxis")]
 
     class CrashOnce(stream_trips.TripMaintenance):
-        def _update_taxis(self, touched_trips, fresh, batch_id):
-            super()._update_taxis(touched_trips, fresh, batch_id)
-            if batch_id == 2 and not os.path.exists(marker):
+        def _update_taxis(self, touched_trips, fresh, version):
+            super()._update_taxis(touched_trips, fresh, version)
+            # The low half of a stream's version is the batch's number.
+            if version % 2**32 == 2 and not os.path.exists(marker):
                 open(marker, "w").close()
                 raise RuntimeError("simulated crash before the trip write")
 
