@@ -30,7 +30,7 @@ from taxitrace.llm.text import mix, phrase_hashes, texts_of
 
 DIMENSIONS = 64
 # Rows of the table of neighbour sums (a power of two).
-ROW_BITS = 18
+ROW_BITS = 16
 HIDDEN = 32
 # Labelled documents that the network is trained on, by a hash of their ids.
 MAX_TRAINING = 20_000
@@ -103,7 +103,7 @@ def neighbour_table(docs: DataFrame) -> np.ndarray:
         .groupBy("row")
         .agg(*(F.sum(p).alias(p) for p in places))
     )
-    # Half precision on the way: 2**18 rows of 64 numbers at most, whatever the size of the corpus.
+    # Half precision on the way: 2**16 rows of 64 numbers at most, whatever the size of the corpus.
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
