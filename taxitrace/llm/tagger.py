@@ -1,15 +1,23 @@
-"""A character tagger in numpy: bidirectional LSTM with CRF transitions."""
+"""A character tagger in numpy: bidirectional LSTM with CRF transitions.
+
+Gates and cells use x / (1 + |x|) where others take the logistic function and
+the hyperbolic tangent: the shape is the same and it is several times faster,
+which lets whole texts be tagged.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-CELLS = 16
+CELLS = 8
 SYMBOLS = 129  # ASCII, and one for every other character
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+def _bend(x: np.ndarray) -> np.ndarray:
+    """From -1 to 1."""
+    return x / (1 + np.abs(x))
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -35,11 +43,11 @@ class Tagger:
         states = []
         for symbols in x.T:
             gates = w_in[symbols] + out @ w_cell
-            gates[:, : 3 * CELLS] = _sigmoid(gates[:, : 3 * CELLS])
-            gates[:, 3 * CELLS :] = np.tanh(gates[:, 3 * CELLS :])
+            gates = _bend(gates)
+            gates[:, : 3 * CELLS] = (1 + gates[:, : 3 * CELLS]) / 2
             keep, new, show, value = np.split(gates, 4, 1)
             after = keep * cell + new * value
-            states.append((gates, cell, after, out, show * np.tanh(after)))
+            states.append((gates, cell, after, out, show * _bend(after)))
             cell, out = after, states[-1][-1]
         return states
 
@@ -50,15 +58,60 @@ class Tagger:
         back = np.stack([s[-1] for s in states["back"]])[::-1]
         return ahead @ self.weights["ahead_out"] + back @ self.weights["back_out"] + self.weights["bias"], states
 
+    def _outputs(self, way: str, x: np.ndarray) -> Iterator[np.ndarray]:
+        """What one direction adds to each tag's score (tag, window), place by place in its own order."""
+        w_in, w_cell, w_out = (self.weights[f"{way}_{part}"].T.astype(np.float32) for part in ("in", "cell", "out"))
+        w_in = np.ascontiguousarray(w_in.T)
+        out = cell = np.zeros((CELLS, len(x)), np.float32)
+        for symbols in x.T:
+            gates = w_cell @ out
+            gates += np.take(w_in, symbols, axis=0, mode="clip").T
+            size = np.abs(gates)
+            size += 1
+            gates /= size
+            opened = gates[: 3 * CELLS]
+            opened += 1
+            opened *= 0.5
+            keep, new, show, value = np.split(gates, 4)
+            cell = keep * cell + new * value
+            out = show * _bend(cell)
+            yield w_out @ out
+
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The likeliest sequence of tags for each window."""
-        scores, _ = self.scores(x)
+        scores = np.stack([*self._outputs("ahead", x)])
+        for place, more in zip(reversed(range(len(scores))), self._outputs("back", x[:, ::-1])):
+            scores[place] += more
+        scores += self.weights["bias"].astype(np.float32)[:, None]
+        tags = np.zeros(x.shape, np.uint8)
+        open_ = np.flatnonzero(self._may_have_tags(scores))
+        tags[open_] = self._best_paths(scores[:, :, open_].transpose(0, 2, 1))
+        return tags
+
+    def _may_have_tags(self, scores: np.ndarray) -> np.ndarray:
+        """Windows whose likeliest sequence may have a tag besides 0; the others surely have none.
+
+        All other tags are taken as one that has the best score and the best
+        transition of any of them, so its lead over tag 0 is never too small.
+        """
+        cross = self.weights["cross"] - self.weights["cross"][0, 0]
+        enter, stay, leave = cross[0, 1:].max(), cross[1:, 1:].max(), cross[1:, 0].max()
+        leads = scores[:, 1:].max(1) - scores[:, 0]
+        lead = leads[0]
+        found = lead + leave >= 0
+        for now in leads[1:]:
+            lead = np.maximum(lead + stay, enter) + now
+            found |= lead + leave >= 0
+        return found | (lead >= 0)
+
+    def _best_paths(self, scores: np.ndarray) -> np.ndarray:
+        """Viterbi's algorithm over scores (place, window, tag)."""
         best, choices = scores[0], []
         for now in scores[1:]:
             steps = best[:, :, None] + self.weights["cross"]
             choices.append(steps.argmax(1))
             best = steps.max(1) + now
-        tags, rows = [best.argmax(1)], np.arange(len(x))
+        tags, rows = [best.argmax(1)], np.arange(scores.shape[1])
         for choice in reversed(choices):
             tags.append(choice[rows, tags[-1]])
         return np.stack(tags[::-1], 1)
@@ -85,22 +138,25 @@ class Tagger:
         for way, order, symbols in (("ahead", error, x), ("back", error[::-1], x[:, ::-1])):
             w_cell, w_out = self.weights[f"{way}_cell"], self.weights[f"{way}_out"]
             d_out = d_cell = np.zeros((n, CELLS))
+            by_place = []
             for t in reversed(range(length)):
                 gates, before, after, out_before, out = states[way][t]
                 keep, new, show, value = np.split(gates, 4, 1)
                 g[f"{way}_out"] += out.T @ order[t]
                 d_out = d_out + order[t] @ w_out.T
-                squashed = np.tanh(after)
-                d_cell = d_cell + d_out * show * (1 - squashed**2)
-                d = np.concatenate(
-                    (d_cell * before * keep * (1 - keep), d_cell * value * new * (1 - new), d_out * squashed * show * (1 - show), d_cell * new * (1 - value**2)), 1
-                )
-                np.add.at(g[f"{way}_in"], symbols[:, t], d)
+                bent = _bend(after)
+                d_cell = d_cell + d_out * show * (1 - np.abs(bent)) ** 2
+                d = np.concatenate((d_cell * before, d_cell * value, d_out * bent, d_cell * new), 1)
+                # The slope of x / (1 + |x|) is (1 - |y|)**2 at its value y; a gate is (1 + y) / 2.
+                d[:, : 3 * CELLS] *= (1 - np.abs(2 * gates[:, : 3 * CELLS] - 1)) ** 2 / 2
+                d[:, 3 * CELLS :] *= (1 - np.abs(value)) ** 2
+                by_place.append(d)
                 g[f"{way}_cell"] += out_before.T @ d
                 d_out, d_cell = d @ w_cell.T, d_cell * keep
+            g[f"{way}_in"] = (symbols.T[::-1].ravel() == np.arange(SYMBOLS)[:, None]).astype(float) @ np.concatenate(by_place)
         return g
 
-    def train(self, x: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.02) -> None:
+    def train(self, x: np.ndarray, tags: np.ndarray, steps: int = 500, batch: int = 64, rate: float = 0.02) -> None:
         """Adam over random batches."""
         rng = np.random.default_rng(5)
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
