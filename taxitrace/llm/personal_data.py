@@ -91,17 +91,25 @@ def _symbols(text: str, start: int, length: int) -> np.ndarray:
     return np.minimum(codes, SYMBOLS - 1).astype(np.int64)
 
 
+def _training_starts(text: str, spans: list[Span]) -> Iterator[int]:
+    """Three windows around each span, and about four at equal distances that depend on the text alone."""
+    for _, start, _ in spans:
+        yield from (max(0, start - before) for before in (4, 16, 28))
+    step = max(len(text) // 4, TRAINING_WINDOW)
+    yield from range(zlib.crc32(text.encode("utf-8", "replace")) % step, len(text), step)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each batch, the windows with the smallest hashes: those with a span, and three times as many without."""
     for batch in batches:
         found: dict[bool, dict[str, tuple[int, bytes]]] = {True: {}, False: {}}
         for text in batch.column("text").to_pylist():
-            marked = np.zeros(len(text) + TRAINING_WINDOW, np.uint8)
-            for kind, a, b in reversed(pattern_spans(text)):
+            marked, spans = np.zeros(len(text) + TRAINING_WINDOW, np.uint8), pattern_spans(text)
+            for kind, a, b in reversed(spans):
                 marked[a:b] = KINDS.index(kind) + 1
-            for start in range(0, len(text), TRAINING_WINDOW // 2):
-                window, tags = text[start : start + TRAINING_WINDOW], marked[start : start + TRAINING_WINDOW]
-                found[bool(tags.any())][window] = zlib.crc32(window.encode("utf-8", "replace")), tags.tobytes()
+            for start in _training_starts(text, spans):
+                window, tags = text[start : start + TRAINING_WINDOW], marked[start : start + TRAINING_WINDOW].tobytes()
+                found[any(tags)][window] = zlib.crc32(window.encode("utf-8", "replace")), tags
         few = min(MAX_TRAINING, len(found[True]))
         rows = [(h, w, t) for some, most in ((True, few), (False, 3 * few + 8)) for w, (h, t) in sorted(found[some].items(), key=lambda x: x[1])[:most]]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.string(), pa.binary()))], ["hash", "window", "tags"])
