@@ -60,6 +60,9 @@ BATCH_JOBS: dict[str, tuple[Callable[..., dict[str, int]], tuple[str, ...]]] = {
     "speed-map": (report_jobs.write_speed_map, ("points", "speeds")),
     "od-matrix": (report_jobs.write_origin_destination_matrix, ("records", "matrix")),
     "taxi-shifts": (report_jobs.write_taxi_shifts, ("points", "shifts")),
+    "rank-demand": (report_jobs.write_rank_demand, ("records", "demand")),
+    "resample-trips": (report_jobs.write_resampled_trips, ("points", "tracks")),
+    "detour-review": (report_jobs.write_detour_review, ("records", "review")),
     "replay-trip-export": (report_jobs.replay_trip_export, ("records", "messages")),
 }
 STREAM_JOBS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {

@@ -127,6 +127,33 @@ def polyline_taxi_avg_distance(records: DataFrame) -> DataFrame:
     )
 
 
+def _measured(fullest: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, cells of the first and last pair, seconds and km of each record (polyline and its number of pairs, n)."""
+    paths = fullest.select(*columns, "n", polyline_pairs(F.col("polyline")).alias("pairs"))
+    start, end = F.element_at("pairs", 1), F.element_at("pairs", -1)
+    return paths.select(
+        *columns,
+        cell(start["lon"]).alias("from_x"),
+        cell(start["lat"]).alias("from_y"),
+        cell(end["lon"]).alias("to_x"),
+        cell(end["lat"]).alias("to_y"),
+        (F.lit(FIX_INTERVAL_SECONDS) * (F.col("n") - 1)).alias("seconds"),
+        path_km(F.col("pairs")).alias("km"),
+    )
+
+
+def exported_trips(records: DataFrame) -> DataFrame:
+    """One row per trip with a complete record: trip_id, taxi_id, the cells of its first and last pair, seconds and km.
+
+    A trip that was exported several times counts once, by its record with the
+    most pairs (then the greatest polyline text; of equal ones, the smallest
+    taxi_id).  An unreadable coordinate gives a null cell.
+    """
+    tracks = records.where(_measurable()).groupBy("trip_id", "polyline").agg(F.min("taxi_id").alias("taxi_id"))
+    fullest = F.struct(F.regexp_count("polyline", F.lit(PAIR_PATTERN)).alias("n"), "polyline", "taxi_id")
+    return _measured(tracks.groupBy("trip_id").agg(F.max(fullest).alias("_best")).select("trip_id", "_best.*"), "trip_id", "taxi_id")
+
+
 def origin_destination_matrix(records: DataFrame) -> DataFrame:
     """Number, mean duration and mean length of the trips between each two cells of the city.
 
@@ -136,16 +163,6 @@ def origin_destination_matrix(records: DataFrame) -> DataFrame:
     """
     fullest = F.struct(F.regexp_count("polyline", F.lit(PAIR_PATTERN)).alias("n"), "polyline")
     longest = records.where(_measurable()).groupBy("trip_id").agg(F.max(fullest).alias("_best"))
-    paths = longest.select(F.col("_best.n").alias("n"), polyline_pairs(F.col("_best.polyline")).alias("pairs"))
-    start, end = F.element_at("pairs", 1), F.element_at("pairs", -1)
-    trips = paths.select(
-        cell(start["lon"]).alias("from_x"),
-        cell(start["lat"]).alias("from_y"),
-        cell(end["lon"]).alias("to_x"),
-        cell(end["lat"]).alias("to_y"),
-        (F.lit(FIX_INTERVAL_SECONDS) * (F.col("n") - 1)).alias("seconds"),
-        path_km(F.col("pairs")).alias("km"),
-    )
-    return trips.groupBy("from_x", "from_y", "to_x", "to_y").agg(
+    return _measured(longest.select("_best.*")).groupBy("from_x", "from_y", "to_x", "to_y").agg(
         F.count("*").alias("n_trips"), F.avg("seconds").alias("mean_duration_s"), F.avg("km").alias("mean_km")
     )

@@ -375,6 +375,27 @@ def taxi_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out.path)
 
 
+def rank_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly departures from each taxi rank, expected and counted, and the coming week's forecast."""
+    out = Table(new_run_dir(spark, "rank_demand"))
+    report_jobs.write_rank_demand(spark, _named(base_dir, "trip_records"), out)
+    return spark.read.parquet(out.path)
+
+
+def resampled_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every trip as an even 15-second track."""
+    out = Table(new_run_dir(spark, "resampled_trips"))
+    report_jobs.write_resampled_trips(spark, _named(base_dir, "gps_points"), out)
+    return spark.read.parquet(out.path)
+
+
+def detour_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips that were far longer than usual between the same two parts of the city."""
+    out = Table(new_run_dir(spark, "detour_review"))
+    report_jobs.write_detour_review(spark, _named(base_dir, "trip_records"), out)
+    return spark.read.parquet(out.path)
+
+
 def replay_trip_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole-trip export as wire messages."""
     out = Table(new_run_dir(spark, "replay_trip_export"))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from taxitrace import schemas
-from taxitrace.operators import audit, polyline, shifts, traffic
+from taxitrace.operators import audit, detours, polyline, ranks, shifts, tracks, traffic
 from taxitrace.sources import Table
 
 
@@ -35,6 +35,21 @@ def write_taxi_shifts(spark: SparkSession, points: Table, shifts_table: Table) -
     return shifts_table.write(shifts.taxi_shifts(points.read(spark, schemas.POINT_LOG)))
 
 
+def write_rank_demand(spark: SparkSession, records: Table, demand: Table) -> dict[str, int]:
+    """Hourly departures from each taxi rank, with a forecast for the coming week."""
+    return demand.write(ranks.rank_demand(records.read(spark, schemas.TRIP_RECORDS)))
+
+
+def write_resampled_trips(spark: SparkSession, points: Table, tracks_table: Table) -> dict[str, int]:
+    """Every trip as an even track; also counts its measured positions."""
+    return tracks_table.write(tracks.resample_trips(points.read(spark, schemas.POINT_LOG)), measured=F.col("measured"))
+
+
+def write_detour_review(spark: SparkSession, records: Table, review: Table) -> dict[str, int]:
+    """Trips far longer than usual between the same two parts of the city."""
+    return review.write(detours.detours(records.read(spark, schemas.TRIP_RECORDS)))
+
+
 def replay_trip_export(spark: SparkSession, records: Table, messages: Table) -> dict[str, int]:
     """The whole-trip export as wire messages, those of one taxi in order of fix time.
 

@@ -1,6 +1,7 @@
 """Report tables, message replay, live positions and the command line."""
 
 import os
+import statistics
 import tempfile
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from compare import assert_same, spark_rows
 from taxitrace import schemas
 from taxitrace.__main__ import main
-from taxitrace.operators import polyline, shifts, traffic, wire
+from taxitrace.operators import detours, polyline, ranks, shifts, tracks, traffic, wire
 from taxitrace.plans import catalog
 
 QUERIES = [
@@ -16,6 +17,9 @@ QUERIES = [
     "speed_map",
     "origin_destination_matrix",
     "taxi_shifts",
+    "rank_demand",
+    "resampled_trips",
+    "detour_review",
     "replay_trip_export",
     "stream_taxi_positions",
     "stream_trip_hours",
@@ -53,6 +57,41 @@ def test_speed_map_pairs_points_across_hours_and_drops_glitches(spark):
     assert spark_rows(traffic.speed_map(_points(spark, rows))) == [(0, 0, 0, 1, 0.0, 0.0), (500, 500, 1, 1, 0.0, 0.0)]
 
 
+def _records(spark, rows):
+    """Complete records (trip, rank, start, polyline) of one taxi, made up for the tests."""
+    names = ["trip_id", "origin_stand", "start_time", "polyline"]
+    rest = {"call_type": "B", "origin_call": "", "taxi_id": "3", "day_type": "A", "missing_data": "False"}
+    return spark.createDataFrame([dict(zip(names, r)) | rest for r in rows], schemas.TRIP_RECORDS)
+
+
+def test_rank_demand_forecasts_the_week_after_the_last_departure(spark):
+    week = 604_800
+    rows = [("t1", "7", "10", "[]"), ("t1", "7", "20", "[]"), ("t2", "7", "3599", "[]"), ("t3", "7", str(4 * week), "[]"), ("t4", "", "5", "[]"), ("t5", "7", "x", "[]")]
+    assert spark_rows(ranks.rank_demand(_records(spark, rows))) == [
+        ("7", 0, 2, None), ("7", week, 0, None), ("7", 2 * week, 0, None), ("7", 3 * week, 0, None), ("7", 4 * week, 1, 0.5), ("7", 5 * week, None, 0.25),
+    ]
+    assert ranks.rank_demand(_records(spark, rows[4:])).count() == 0
+
+
+def test_resampled_trip_skips_glitches_and_leaves_long_gaps_open(spark):
+    rows = [
+        ("t", "x", 3590, 1.0, 1.0), ("t", "x", 3600, 50.0, 1.0),  # thousands of km away for a moment
+        ("t", "x", 3620, 1.003, 1.0), ("t", "x", 4221, 1.0, 1.1), ("t", "x", 4235, 1.0, 1.1),
+        ("one", "x", 7, 1.0, 1.0),
+    ]
+    got = spark_rows(tracks.resample_trips(_points(spark, rows)))
+    assert [(r[0], r[1], round(r[2], 6), r[3], r[4]) for r in got] == [
+        ("one", 7, 1.0, 1.0, True), ("t", 3590, 1.0, 1.0, True), ("t", 3605, 1.0015, 1.0, False), ("t", 3620, 1.003, 1.0, True),
+        ("t", 4235, 1.0, 1.1, True),
+    ]
+
+
+@pytest.mark.parametrize("lengths", [[1, 1, 1, 3, 9], [1, 2, 3, 4], [0, 0, 0, 0, 0, 0.001], [5, 1, 4, 2, 30, 3], [2.001, 2.002, 2.003, 2.004]])
+def test_usual_km_is_the_exact_median(spark, lengths):
+    trips = spark.createDataFrame([(1, 2, 3, 4, float(km)) for km in lengths], "from_x long, from_y long, to_x long, to_y long, km double")
+    assert spark_rows(detours.usual_km(trips)) == [(1, 2, 3, 4, len(lengths), statistics.median(lengths))]
+
+
 def test_replayed_messages_parse_back_to_the_fixes(spark, tables_dir):
     plain = "concat(trip_id, call_type, taxi_id, day_type, missing_data, origin_call, origin_stand) not rlike '[,\"]'"
     records = catalog._records(spark, tables_dir).where(plain)
