@@ -1,38 +1,62 @@
 """Tables of any length that tasks look up by key.
 
-The rows, in order of their keys, are written to files that Spark copies to each
-executor.  Workers map the files into memory instead of loading them, so a
-table may be larger than a worker's memory, and all workers of a machine share
-the pages they read.  The driver holds a few thousand rows at a time.
+Tasks write the rows, in order of their keys, to files in the cluster's shared
+folder, a range of keys each.  Workers map those files into memory instead of
+loading them, so a table may be larger than a worker's memory.  (A folder that
+can't be mapped, such as one in HDFS, is read instead.)  The driver only learns
+the files' names and first keys.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from taxitrace.sources.workspace import new_run_dir
+
+
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    found, path = fs.FileSystem.from_uri(folder)
+    return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), path
 
 
 @dataclass(frozen=True)
 class Lookup:
     """Rows of ``width`` numbers by key; what ``lookup_table`` returns."""
 
-    name: str
-    rows: int
+    folder: str
+    # Names and first keys of the files, in order of the keys.
+    names: tuple[str, ...]
+    firsts: tuple[int, ...]
     width: int
 
-    def open(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys in ascending order, and the numbers of each."""
-        if not self.rows:
-            return np.zeros(0, np.int64), np.zeros((0, self.width), np.float32)
-        keys = np.memmap(SparkFiles.get(f"{self.name}.keys"), np.int64, "r")
-        return keys, np.memmap(SparkFiles.get(f"{self.name}.values"), np.float32, "r", shape=(self.rows, self.width))
+    def open(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function that finds the rows of some ascending keys: those that exist, and the numbers of each."""
+        files, path = _file_system(self.folder)
+
+        def numbers(name: str, dtype: type) -> np.ndarray:
+            with files.open_input_file(f"{path}/{name}") as file:
+                return np.frombuffer(file.read_buffer(), dtype)
+
+        parts = [(numbers(f"{n}.keys", np.int64), numbers(f"{n}.values", np.float32).reshape(-1, self.width)) for n in self.names]
+
+        def rows(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found, values = [wanted[:0]], [np.zeros((0, self.width), np.float32)]
+            edges = np.append(np.searchsorted(wanted, np.array(self.firsts, np.int64)), len(wanted))
+            for (keys, numbers_of), start, end in zip(parts, edges, edges[1:]):
+                known, place = places(keys, wanted[start:end])
+                found.append(wanted[start:end][known])
+                values.append(numbers_of[place])
+            return np.concatenate(found), np.concatenate(values)
+
+        return rows
 
 
 def places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,26 +68,30 @@ def places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return known, at[known]
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            keys, *values = (c.to_numpy() for c in batch.columns)
-            rows = np.column_stack(values).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([keys.astype(np.int64).tobytes()]), pa.array([rows.tobytes()])], ["keys", "values"])
+def _written(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes a task's rows to two files of their own, so a repeated task never touches those of its first try."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = _file_system(folder)
+        files.create_dir(path, recursive=True)
+        name, first = uuid.uuid4().hex, None
+        with files.open_output_stream(f"{path}/{name}.keys") as keys, files.open_output_stream(f"{path}/{name}.values") as values:
+            for batch in batches:
+                if len(batch):
+                    key, *numbers = (c.to_numpy() for c in batch.columns)
+                    first = int(key[0]) if first is None else first
+                    keys.write(key.astype(np.int64).tobytes())
+                    values.write(np.column_stack(numbers).astype(np.float32).tobytes())
+        if first is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([first])], ["name", "first"])
+
+    return run
 
 
 def lookup_table(df: DataFrame) -> Lookup:
     """All rows of ``df``: a long key that doesn't repeat, then numbers."""
-    context = df.sparkSession.sparkContext
-    name, rows = f"lookup-{uuid.uuid4().hex}", 0
-    # Spark clears this folder when the session ends.
-    paths = [os.path.join(SparkFiles.getRootDirectory(), f"{name}.{part}") for part in ("keys", "values")]
-    with open(paths[0], "wb") as keys, open(paths[1], "wb") as values:
-        for row in df.orderBy(df.columns[0]).mapInArrow(_packed, "keys binary, values binary").toLocalIterator():
-            keys.write(row["keys"])
-            values.write(row["values"])
-            rows += len(row["keys"]) // 8
-    if rows:
-        for path in paths:
-            context.addFile(path)
-    return Lookup(name, rows, len(df.columns) - 1)
+    folder = new_run_dir(df.sparkSession, "lookup")
+    key, *numbers = df.columns
+    ordered = df.select(F.col(key).cast("long"), *numbers).orderBy(key)
+    parts = sorted(ordered.mapInArrow(_written(folder), "name string, first long").collect(), key=lambda part: part["first"])
+    return Lookup(folder, tuple(p["name"] for p in parts), tuple(p["first"] for p in parts), len(numbers))

@@ -20,7 +20,7 @@ expressions count one document less in its class.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,15 @@ EVIDENCE = ("overall", "strongest", "length")
 THRESHOLD = 0.7
 FOLDS, HELD_OUT_FOLD = 3, 1
 BLOCK_WORDS = 1 << 18
+# Texts whose expressions are looked up at a time.
+BLOCK_BYTES = 1 << 21
+
+
+def _word_blocks(text: bytes) -> Iterator[list[bytes]]:
+    """The lower-cased words of a text, a bounded number at a time."""
+    words = text.lower().split()
+    for at in range(0, len(words), BLOCK_WORDS):
+        yield words[at : at + BLOCK_WORDS]
 
 
 def _expressions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,17 +150,16 @@ class Expressions:
         ``label`` is the class in which the text itself was counted, if any.
         """
         difference = self.differences[:, {None: 0, 1: 1, 0: 2}[label]]
-        words = text.lower().split()
-        total, top = 0.0, np.zeros(TOP_WORDS)
-        for at in range(0, len(words), BLOCK_WORDS):
-            part = words[at : at + BLOCK_WORDS]
+        n_words, total, top = 0, 0.0, np.zeros(TOP_WORDS)
+        for part in _word_blocks(text):
             packed, _, word = _expressions(part)
             known, place = places(self.packed, packed)
             # Expressions of one word overlap, so they don't add up as independent ones would.
             by_word = np.bincount(word[known], difference[place], len(part)) / np.sqrt(np.maximum(np.bincount(word, minlength=len(part)), 1))
+            n_words += len(part)
             total += by_word.sum()
             top = np.sort(np.concatenate((top, by_word)))[-TOP_WORDS:]
-        return total / max(1, len(words)), float(top.mean()), float(np.log1p(len(words)))
+        return total / max(1, n_words), float(top.mean()), float(np.log1p(n_words))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -166,13 +174,33 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndar
     return w
 
 
+def _text_blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive texts of together ``BLOCK_BYTES`` or little more; a longer text ends its block."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _gather(table: Lookup, passed: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Evidence of each text; the expressions of a block of texts are looked up together."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Expressions(*table.open())
+        rows = table.open()
         for batch in batches:
-            counted = batch.column("label").to_pylist() if passed == "label" else [None] * len(batch)
-            found = np.array([model.evidence(t, c) for t, c in zip(texts_of(batch, "text"), counted)]).reshape(-1, len(EVIDENCE))
-            yield pa.RecordBatch.from_arrays([batch.column(passed), *(pa.array(c) for c in found.T)], [passed, *EVIDENCE])
+            counted = iter(batch.column("label").to_pylist() if passed == "label" else [None] * len(batch))
+            found = []
+            for texts in _text_blocks(texts_of(batch, "text")):
+                wanted = [np.unique(_expressions(words)[0]) for text in texts for words in _word_blocks(text)]
+                model = Expressions(*rows(np.unique(np.concatenate([np.zeros(0, np.int64), *wanted]))))
+                found += [model.evidence(text, next(counted)) for text in texts]
+            evidence = np.array(found).reshape(-1, len(EVIDENCE))
+            yield pa.RecordBatch.from_arrays([batch.column(passed), *(pa.array(c) for c in evidence.T)], [passed, *EVIDENCE])
 
     return run
 
