@@ -37,8 +37,8 @@ class Lookup:
     firsts: tuple[int, ...]
     width: int
 
-    def open(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """A function that finds the rows of some ascending keys: those that exist, and the numbers of each."""
+    def open(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives the numbers of each of some keys, zeros where the table lacks the key."""
         files, path = _file_system(self.folder)
 
         def numbers(name: str, dtype: type) -> np.ndarray:
@@ -47,14 +47,16 @@ class Lookup:
 
         parts = [(numbers(f"{n}.keys", np.int64), numbers(f"{n}.values", np.float32).reshape(-1, self.width)) for n in self.names]
 
-        def rows(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            found, values = [wanted[:0]], [np.zeros((0, self.width), np.float32)]
-            edges = np.append(np.searchsorted(wanted, np.array(self.firsts, np.int64)), len(wanted))
+        def rows(wanted: np.ndarray) -> np.ndarray:
+            values = np.zeros((len(wanted), self.width), np.float32)
+            part = np.searchsorted(np.array(self.firsts, np.int64), wanted, "right").astype(np.min_scalar_type(len(parts)))
+            # Numbers this small are sorted in linear time; keys before the first part come first.
+            order, edges = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=len(parts) + 1))
             for (keys, numbers_of), start, end in zip(parts, edges, edges[1:]):
-                known, place = places(keys, wanted[start:end])
-                found.append(wanted[start:end][known])
-                values.append(numbers_of[place])
-            return np.concatenate(found), np.concatenate(values)
+                at = order[start:end]
+                known, place = places(keys, wanted[at])
+                values[at[known]] = numbers_of[place]
+            return values
 
         return rows
 

@@ -20,8 +20,7 @@ expressions count one document less in its class.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxitrace.llm.labels import held_out, training_texts
-from taxitrace.llm.lookup import Lookup, lookup_table, places
+from taxitrace.llm.lookup import Lookup, lookup_table
 from taxitrace.llm.stored import stored
 from taxitrace.llm.text import texts_of
 
@@ -40,16 +39,23 @@ TOP_WORDS = 3
 EVIDENCE = ("overall", "strongest", "length")
 THRESHOLD = 0.7
 FOLDS, HELD_OUT_FOLD = 3, 1
-BLOCK_WORDS = 1 << 18
-# Texts whose expressions are looked up at a time.
-BLOCK_BYTES = 1 << 21
-
-
-def _word_blocks(text: bytes) -> Iterator[list[bytes]]:
-    """The lower-cased words of a text, a bounded number at a time."""
-    words = text.lower().split()
-    for at in range(0, len(words), BLOCK_WORDS):
-        yield words[at : at + BLOCK_WORDS]
+BLOCK_WORDS = 1 << 16
+
+
+def _word_blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The lower-cased words of all texts, a bounded number at a time, and the number of each one's text."""
+    block, sources = [], []
+    for source, text in enumerate(texts):
+        words = text.lower().split()
+        while words:
+            part, words = words[: BLOCK_WORDS - len(block)], words[BLOCK_WORDS - len(block) :]
+            block += part
+            sources.append(np.full(len(part), source))
+            if len(block) == BLOCK_WORDS:
+                yield block, np.concatenate(sources)
+                block, sources = [], []
+    if block:
+        yield block, np.concatenate(sources)
 
 
 def _expressions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,29 +143,25 @@ def expression_differences(training: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Expressions:
-    """Expressions in order, and the three differences of each."""
-
-    packed: np.ndarray
-    differences: np.ndarray
-
-    def evidence(self, text: bytes, label: int | None = None) -> tuple[float, float, float]:
-        """Difference of the log-likelihoods per word, the mean of the most telling words, and the length on a logarithmic scale.
+def evidence(texts: list[bytes], labels: list[int | None], differences: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per text: difference of the log-likelihoods per word, mean of the most telling words, length on a logarithmic scale.
 
-        ``label`` is the class in which the text itself was counted, if any.
-        """
-        difference = self.differences[:, {None: 0, 1: 1, 0: 2}[label]]
-        n_words, total, top = 0, 0.0, np.zeros(TOP_WORDS)
-        for part in _word_blocks(text):
-            packed, _, word = _expressions(part)
-            known, place = places(self.packed, packed)
-            # Expressions of one word overlap, so they don't add up as independent ones would.
-            by_word = np.bincount(word[known], difference[place], len(part)) / np.sqrt(np.maximum(np.bincount(word, minlength=len(part)), 1))
-            n_words += len(part)
-            total += by_word.sum()
-            top = np.sort(np.concatenate((top, by_word)))[-TOP_WORDS:]
-        return total / max(1, n_words), float(top.mean()), float(np.log1p(n_words))
+    ``labels`` has the class in which each text itself was counted, if any;
+    ``differences`` gives the three differences of each expression.
+    """
+    column = np.array([{None: 0, 1: 1, 0: 2}[label] for label in labels], np.int64)
+    n_words, total, top = np.zeros(len(texts)), np.zeros(len(texts)), np.zeros((len(texts), TOP_WORDS))
+    for words, source in _word_blocks(texts):
+        packed, _, word = _expressions(words)
+        difference = differences(packed)[np.arange(len(packed)), column[source[word]]]
+        # Expressions of one word overlap, so they don't add up as independent ones would.
+        by_word = np.bincount(word, difference, len(words)) / np.sqrt(np.maximum(np.bincount(word, minlength=len(words)), 1))
+        total += np.bincount(source, by_word, len(texts))
+        n_words += np.bincount(source, minlength=len(texts))
+        there, starts = np.unique(source, return_index=True)
+        for i, start, end in zip(there, starts, [*starts[1:], len(words)]):
+            top[i] = np.sort(np.concatenate((top[i], by_word[start:end])))[-TOP_WORDS:]
+    return np.column_stack((total / np.maximum(1, n_words), top.mean(1), np.log1p(n_words)))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -174,33 +176,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndar
     return w
 
 
-def _text_blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """Consecutive texts of together ``BLOCK_BYTES`` or little more; a longer text ends its block."""
-    block, size = [], 0
-    for text in texts:
-        block.append(text)
-        size += len(text)
-        if size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def _gather(table: Lookup, passed: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Evidence of each text; the expressions of a block of texts are looked up together."""
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = table.open()
+        differences = table.open()
         for batch in batches:
-            counted = iter(batch.column("label").to_pylist() if passed == "label" else [None] * len(batch))
-            found = []
-            for texts in _text_blocks(texts_of(batch, "text")):
-                wanted = [np.unique(_expressions(words)[0]) for text in texts for words in _word_blocks(text)]
-                model = Expressions(*rows(np.unique(np.concatenate([np.zeros(0, np.int64), *wanted]))))
-                found += [model.evidence(text, next(counted)) for text in texts]
-            evidence = np.array(found).reshape(-1, len(EVIDENCE))
-            yield pa.RecordBatch.from_arrays([batch.column(passed), *(pa.array(c) for c in evidence.T)], [passed, *EVIDENCE])
+            counted = batch.column("label").to_pylist() if passed == "label" else [None] * len(batch)
+            found = evidence(texts_of(batch, "text"), counted, differences)
+            yield pa.RecordBatch.from_arrays([batch.column(passed), *(pa.array(c) for c in found.T)], [passed, *EVIDENCE])
 
     return run
 

@@ -15,7 +15,6 @@ def test_finds_the_rows_of_all_known_keys(spark, n):
     table = {k: (float(i), float(-i)) for i, k in enumerate(keys)}
     rows = spark.createDataFrame([(k, *v) for k, v in table.items()], "key long, a double, b double").repartition(5)
     found = lookup_table(rows).open()
-    wanted = sorted({*keys[::3], *range(-50, 50), -10**7, 10**7})
-    got, values = found(np.array(wanted, np.int64))
-    assert [(k, tuple(v)) for k, v in zip(got.tolist(), values.tolist())] == [(k, table[k]) for k in wanted if k in table]
-    assert len(found(np.zeros(0, np.int64))[0]) == 0
+    wanted = [*keys[::3], *keys[:9], *range(-50, 50), -10**7, 10**7]
+    assert [tuple(v) for v in found(np.array(wanted, np.int64)).tolist()] == [table.get(k, (0.0, 0.0)) for k in wanted]
+    assert found(np.zeros(0, np.int64)).shape == (0, 2)
