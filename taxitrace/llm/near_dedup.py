@@ -9,10 +9,19 @@ turn, so such a pair shares one of 40 keys.  (A pair of similarity 0.8 has no
 such chunk with a probability of about 2 in 100,000.)
 
 Equal sets are one node from the start.  The sets that share a key are first
-compared with the smallest id among them only; that joins most groups with as
-many comparisons as they have members.  Pairs that share a key but are still in
-different components are then compared as well, unless a sample of both sets
-shows them to be far too different (see ``_open_pairs``).  Every link is confirmed on the full sets.
+compared with the smallest id among them only, their group's first; that joins
+most groups with as many comparisons as they have members.
+
+In groups that are still in several components, each set is described by its
+differences from a centre, the shingles that most members have.  Let d be the
+number of a set's differences, n its size and w = 180 d - 20 n.  Then x and y
+are linked exactly if w(x) + w(y) <= 360 times the number of differences they
+share.  So links that need no shared difference all lead to the member with
+the smallest w as well, and comparing with that one is enough.  Every other
+link shares several differences, hence one of the rarest of each set (see
+``_rarest``), and only such pairs are compared.  Neither step can miss a link
+between components, whatever the centre is; a good one saves comparisons.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -23,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxitrace.llm.components import components
@@ -37,10 +46,9 @@ SHINGLE_WORDS = 5
 # Linked when PERCENT * union <= 100 * intersection.
 PERCENT = 80
 CHUNKS, CHUNK_VALUES = 8, 5
-SAMPLE_BINS = 256
 BROADCAST_IDS = 1_000_000
-# Members of a key that are compared at a time; more are split into blocks, and each two blocks meet in a task of their own.
-BLOCK_MEMBERS = 4096
+# A large group's centre is taken from a block of about as many members; the result doesn't depend on it.
+BLOCK_MEMBERS = 64
 # Hashes that are sketched at a time (8 MB).
 BLOCK_HASHES = 1 << 20
 
@@ -107,20 +115,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    """The set, and of each of 256 equal ranges of hashes the smallest hash in the set."""
-    edges = np.arange(SAMPLE_BINS, dtype=np.uint64) << np.uint64(56)
     for batch in batches:
-        sets = [shingle_set(t, shingle_words) for t in texts_of(batch, "text")]
-        samples = []
-        for s in sets:
-            at = np.searchsorted(s, edges)
-            there = np.append(at[1:], len(s)) > at
-            # The lowest bit marks a range that has a hash, so 0 is an empty one.
-            samples.append(np.where(there, s[np.minimum(at, len(s) - 1)].astype(np.uint32) | np.uint32(1), np.uint32(0)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in samples], pa.binary())],
-            ["doc_id", "shingles", "sample"],
-        )
+        sets = [shingle_set(t, shingle_words).tobytes() for t in texts_of(batch, "text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,37 +138,152 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_confirmed, "a long, b long")
 
 
-def _open_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one key in different components that their samples don't rule out.
+def _centre(members: pd.DataFrame) -> pd.DataFrame:
+    """The shingles that several of the members have, and how many have each."""
+    hashes, counts = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in members["shingles"]]), return_counts=True)
+    several = counts > 1
+    return pd.DataFrame(
+        {
+            "group": members["group"].iloc[:1],
+            "common": [hashes[several].tobytes()],
+            "counts": [counts[several].astype(np.int32).tobytes()],
+            "asked": [len(members)],
+        }
+    )
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set's differences from its group's centre, those that few members have first."""
+    for batch in batches:
+        weights, numbers, differences = [], [], []
+        columns = (batch.column(c).to_pylist() for c in ("shingles", "common", "counts", "asked"))
+        for shingles, common, counts, asked in zip(*columns):
+            shingles, common = np.frombuffer(shingles, np.uint64), np.frombuffer(common or b"", np.uint64)
+            counts = np.frombuffer(counts or b"", np.int32)
+            central = 2 * counts > (asked or 0)
+            differs = np.setxor1d(shingles, common[central], assume_unique=True)
+            rank = np.zeros(len(differs), np.int32)
+            _, here, there = np.intersect1d(differs, common, assume_unique=True, return_indices=True)
+            rank[here] = np.where(central, (asked or 0) - counts, counts)[there]
+            weights.append((100 + PERCENT) * len(differs) - (100 - PERCENT) * len(shingles))
+            numbers.append(len(differs))
+            differences.append(differs[np.lexsort((differs, rank))].tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(c) for c in ("group", "doc_id", "component")),
+                pa.array(weights, pa.int64()),
+                pa.array(numbers, pa.int64()),
+                pa.array(differences, pa.binary()),
+            ],
+            ["group", "doc_id", "component", "weight", "n", "differences"],
+        )
 
-    ``group`` has one block of the key's members, or two, whose members are then
-    compared with those of the other block only.  A pair is given at the first
-    key that it shares, not at each.
+
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The differences by which a set's links are found, one a row.
+
+    Of two sets in different components, one is not linked with the group's
+    middle, the member of the smallest weight: it is ``apart``.  Two sets that
+    must share t of their differences share one even without the last t - 1 of
+    each.  The least t of a set follows from its weight: as the one that is
+    apart (``apart``), and as the other one (``other``).
     """
-    group = group.sort_values("doc_id", ignore_index=True)
-    ids, component, place = group["doc_id"].to_numpy(), group["component"].to_numpy(), group["place"].iloc[0]
-    signed = np.stack([np.frombuffer(s, np.uint16) for s in group["signature"]]).reshape(-1, CHUNKS, CHUNK_VALUES)
-    sample = np.stack([np.frombuffer(s, np.uint32) for s in group["sample"]])
-    size, block = group["n_shingles"].to_numpy(), group["block"].to_numpy()
-    within = group["one"].iloc[0] == group["two"].iloc[0]
-    a, b = [], []
-    limit = PERCENT / 100
-    for i in range(len(ids) - 1):
-        other = np.flatnonzero((component[i + 1 :] != component[i]) & (within | (block[i + 1 :] != block[i]))) + i + 1
-        used = ((sample[other] != 0) | (sample[i] != 0)).sum(1)
-        alike = ((sample[other] == sample[i]) & (sample[i] != 0)).sum(1) / used
-        union = (size[other] + size[i]) / (1 + limit)
-        # Seven standard deviations of a sample drawn without replacement: a link is lost once in 10**11.
-        slack = 7 * np.sqrt(limit * (1 - limit) / used * np.clip((union - used) / union, 0.05, 1))
-        other = other[alike >= limit - slack]
-        same = signed[other] == signed[i]
-        near = same.sum(2) >= CHUNK_VALUES - 1
-        chunk = near.argmax(1)
-        left_out = np.where(same[np.arange(len(other)), chunk].all(1), 0, same[np.arange(len(other)), chunk].argmin(1))
-        other = other[chunk * CHUNK_VALUES + left_out == place]
-        a.append(np.full(len(other), ids[i]))
-        b.append(ids[other])
-    return pd.DataFrame({"a": np.concatenate(a or [ids[:0]]), "b": np.concatenate(b or [ids[:0]])})
+    twice = 2 * (100 + PERCENT)
+    for batch in batches:
+        column = {c: batch.column(c).to_numpy() for c in ("group", "doc_id", "component", "weight", "n", "middle_weight", "middle_component")}
+        above = column["weight"] + column["middle_weight"]
+        # Rounded up: -(-above // twice).
+        apart = np.where((column["component"] != column["middle_component"]) & (above > 0), np.maximum(column["n"] + 1 + -above // twice, 0), 0)
+        other = np.maximum(column["n"] - (column["weight"] - column["middle_weight"]) // twice, 0)
+        taken = np.maximum(apart, other)
+        row = np.repeat(np.arange(len(taken)), taken)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(taken) - taken, taken)
+        rare = [np.frombuffer(d, np.uint64)[:k] for d, k in zip(batch.column("differences").to_pylist(), taken)]
+        keys = mix(np.concatenate([np.zeros(0, np.uint64), *rare]) ^ mix(column["group"].astype(np.uint64))[row])
+        yield pa.RecordBatch.from_arrays(
+            [
+                as_long(keys),
+                *(pa.array(column[c][row]) for c in ("doc_id", "component", "weight")),
+                pa.array(column["n"][row] - place),
+                pa.array(place < apart[row]),
+                pa.array(place < other[row]),
+            ],
+            ["key", "doc_id", "component", "weight", "left", "apart", "other"],
+        )
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` with the present component of each doc_id."""
+    return rows.drop("component").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _open_groups(with_first: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of each first one's group, itself included, where the group has three or more in several components."""
+    members = stored(
+        _labelled(
+            with_first.select(F.col("a").alias("group"), F.col("b").alias("doc_id")).union(with_first.select("a", "a").distinct()), labels
+        ),
+        "groups",
+    )
+    several = stored(
+        members.groupBy("group")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+        .filter("low <> high and members > 2")
+        .select("group", "members"),
+        "open-groups",
+    )
+    return members.join(several, "group")
+
+
+def _described(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members by their differences from their group's centre, beside the group's middle."""
+    members = stored(members.join(sets, "doc_id"), "open-members")
+    centres = stored(
+        members.filter(F.pmod(F.xxhash64("group", "doc_id"), "members") < BLOCK_MEMBERS)
+        .select("group", "shingles")
+        .groupBy("group")
+        .applyInPandas(_centre, "group long, common binary, counts binary, asked int"),
+        "centres",
+    )
+    differences = stored(
+        members.join(centres, "group", "left").mapInArrow(
+            _differences, "group long, doc_id long, component long, weight long, n long, differences binary"
+        ),
+        "differences",
+    )
+    middles = stored(
+        differences.groupBy("group")
+        .agg(F.min(F.struct("weight", "doc_id", "component")).alias("middle"))
+        .select("group", *(F.col(f"middle.{c}").alias(f"middle_{c}") for c in ("weight", "doc_id", "component"))),
+        "middles",
+    )
+    return differences.join(middles, "group")
+
+
+def _shared_differences(described: DataFrame) -> DataFrame:
+    """The rows of ``_rarest`` whose key leads from one component to another, each with the first row of its key."""
+    rare = stored(
+        described.mapInArrow(_rarest, "key long, doc_id long, component long, weight long, left long, apart boolean, other boolean"), "rare"
+    )
+    shared = stored(
+        rare.groupBy("key")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.max("apart").alias("any_apart"),
+            F.min(F.struct("doc_id", "component", "weight", "left")).alias("first"),
+        )
+        .filter("low <> high and any_apart")
+        .select("key", "first"),
+        "shared-differences",
+    )
+    return stored(rare.join(shared, "key"), "shared-rare")
+
+
+def _may_link(x: str, y: str) -> Column:
+    """Whether two rows of one key are in different components and have enough differences left to share."""
+    shared = 2 * (100 + PERCENT) * F.least(f"{x}.left", f"{y}.left")
+    return (F.col(f"{x}.component") != F.col(f"{y}.component")) & (shared >= F.col(f"{x}.weight") + F.col(f"{y}.weight"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -203,36 +315,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     sets = stored(
         texts.join(broadcast_if_small(members, BROADCAST_IDS), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .mapInArrow(lambda batches: _full_sets(batches, shingle_words), "doc_id long, shingles binary, sample binary"),
+        .mapInArrow(lambda batches: _full_sets(batches, shingle_words), "doc_id long, shingles binary"),
         "shingles",
     )
     with_first = near.filter("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_links(with_first, sets), "links")
     labels = components(links)
-
-    labelled = (
-        near.filter("n > 2")
-        .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("key", "place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    described = _described(_open_groups(with_first, labels), sets)
+    rare = _shared_differences(described)
+    with_middle = described.filter("weight + middle_weight <= 0 and component <> middle_component").select(
+        F.col("middle_doc_id").alias("a"), F.col("doc_id").alias("b")
     )
-    split = stored(
-        labelled.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
-        .filter("low <> high")
-        .select("key", "blocks"),
-        "split-keys",
-    )
-    open_pairs = (
-        labelled.join(split, "key")
-        .join(firsts, "doc_id")
-        .join(sets.select("doc_id", "sample"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
-        .groupBy("key", "one", "two")
-        .applyInPandas(_open_pairs, "a long, b long")
+    # As with the keys: first with one document of each shared difference, then between what is still apart.
+    with_sharer = rare.alias("x").filter(_may_link("first", "x")).select(F.col("first.doc_id").alias("a"), F.col("x.doc_id").alias("b"))
+    more = stored(_links(with_middle.union(with_sharer).distinct(), sets), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        labels = components(links)
+    rare = stored(_labelled(rare.drop("first"), labels), "rare")
+    apart = (
+        rare.filter("apart").alias("x")
+        .join(rare.filter("other").alias("y"), (F.col("x.key") == F.col("y.key")) & _may_link("x", "y"))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     )
-    more = stored(_links(open_pairs.join(with_first, ["a", "b"], "left_anti"), sets), "links")
+    more = stored(_links(apart.distinct(), sets), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
     return (

@@ -62,6 +62,31 @@ def test_small_rows_match_brute_force(spark, monkeypatch, block_members):
     assert near_duplicates(frame.limit(0), 4).count() == 0
 
 
+def test_comparisons_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    """Edited copies of two made-up texts, most of them a little too different from each other to be linked."""
+    compared = []
+    links = near_dedup._links
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return links(pairs, sets)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    second = [f"v{i}" if i % 30 == 0 else w for i, w in enumerate(base)]
+    texts = []
+    for at in range(400):
+        copy = list(second if at % 4 == 0 else base)
+        for _ in range(rng.randint(2, 7)):
+            copy[rng.randrange(150)] = f"x{rng.randrange(10**9)}"
+        texts.append((at, " ".join(copy)))
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    assert {tuple(r) for r in near_duplicates(frame, 4).collect()} == brute(texts)
+    # Each text meets the first ones of its keys, and few others; there are 79,800 pairs.
+    assert sum(compared) < 20 * len(texts)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
 def test_documents_match_brute_force(spark, name):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], name, "documents.parquet"))
